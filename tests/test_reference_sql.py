@@ -7,7 +7,7 @@ import pytest
 
 from conftest import sf_dir
 from oracle import assert_same
-from rollcall.plans import reach, reasons
+from rollcall.plans import reach, reasons, subscriptions
 
 CASES = [
     (reach, "active_members"),
@@ -31,6 +31,26 @@ CASES = [
     (reasons, "cleanup_candidates_by_group"),
     (reasons, "counted_and_removable"),
     (reasons, "unreachable_unflagged_members"),
+    (subscriptions, "added_history"),
+    (subscriptions, "petition_contacts"),
+    (subscriptions, "distinct_subscribers"),
+    (subscriptions, "source_activities"),
+    (subscriptions, "covered_contacts"),
+    (subscriptions, "pending_contacts"),
+    (subscriptions, "history_exact_matches"),
+    (subscriptions, "first_added"),
+    (subscriptions, "attribute_campaign"),
+    (subscriptions, "backfill_batch"),
+    (subscriptions, "nearest_join_offset"),
+    (subscriptions, "members_without_added_history"),
+    (subscriptions, "subscribers_not_members"),
+    (subscriptions, "monthly_new_subscribers"),
+    (subscriptions, "pending_with_existing_join"),
+    (subscriptions, "history_exact_match_counts"),
+    (subscriptions, "pending_count_by_group"),
+    (subscriptions, "backfill_preview"),
+    (subscriptions, "campaign_attribution_counts"),
+    (subscriptions, "ambiguous_campaigns"),
 ]
 
 
