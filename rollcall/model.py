@@ -148,8 +148,9 @@ class RunResult:
     ``tables`` is the new state, ``changed`` names the tables that differ from
     the input, ``count`` is the number of contacts the run handled and
     ``seconds`` its elapsed wall time.  ``batch`` is the frozen batch the run
-    worked on, and ``first_new_ids`` maps each appended table to the smallest id
-    an appended row may carry, so new rows can be told apart after a reload.
+    worked on, ``first_new_ids`` maps each appended table to the smallest id an
+    appended row may carry, and ``appended`` holds the frozen new rows of each
+    appended table together with the contact (and group) they belong to.
     """
 
     tables: Tables
@@ -158,3 +159,4 @@ class RunResult:
     seconds: float
     batch: DataFrame
     first_new_ids: dict[str, int]
+    appended: dict[str, DataFrame]

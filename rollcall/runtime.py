@@ -10,6 +10,8 @@ with it.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,3 +72,18 @@ def scalar(df: DataFrame, default=None):
     row = df.first()
     value = None if row is None else row[0]
     return default if value is None else value
+
+
+def run_timestamp(spark: SparkSession, run_ts=None) -> str:
+    """The run time of a job as zone-less ``YYYY-MM-DD HH:MM:SS`` text.
+
+    ``None`` reads the wall clock once, in the session time zone, truncated to
+    whole seconds; a ``datetime`` or text is taken as written.  Text avoids any
+    zone conversion on the way into Spark.
+    """
+    if run_ts is None:
+        zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone", "UTC"))
+        run_ts = datetime.now(zone).replace(tzinfo=None)
+    if isinstance(run_ts, datetime):
+        return run_ts.replace(microsecond=0, tzinfo=None).strftime("%Y-%m-%d %H:%M:%S")
+    return datetime.fromisoformat(str(run_ts)).strftime("%Y-%m-%d %H:%M:%S")

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import sf_dir
 from oracle import assert_same
-from rollcall.plans import reach, reasons, subscriptions
+from rollcall.plans import cleanup, reach, reasons, subscriptions
 
 CASES = [
     (reach, "active_members"),
@@ -51,13 +51,25 @@ CASES = [
     (subscriptions, "backfill_preview"),
     (subscriptions, "campaign_attribution_counts"),
     (subscriptions, "ambiguous_campaigns"),
+    (cleanup, "mark_removed"),
+    (cleanup, "append_removal_history"),
+    (cleanup, "ensure_activity_types"),
+    (cleanup, "append_leave_activities"),
+    (cleanup, "cleanup_job"),
+    (cleanup, "cleanup_all_groups"),
+    (cleanup, "reachable_after_cleanup"),
+    (cleanup, "leave_activity_audit"),
+    (cleanup, "cleanup_until_done"),
+    (cleanup, "publish_changes_report", "PUBLISH_CHANGES_SQL"),
 ]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, module, name, dataset):
+@pytest.mark.parametrize("case", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference_sql(spark, case, dataset):
+    module, name = case[0], case[1]
+    sql_name = case[2] if len(case) > 2 else name.upper() + "_SQL"
     location = sf_dir(dataset)
     df = getattr(module, name)(spark, location)
-    sql = getattr(module, name.upper() + "_SQL")
+    sql = getattr(module, sql_name)
     assert_same(df, sql, location)
