@@ -58,3 +58,12 @@ def assign_ids(
         (F.lit(first_id) + F.col("_before") + local).cast("long").alias(id_column),
         *rows.columns,
     )
+
+
+def next_activity_id(activity: DataFrame, activity_contact: DataFrame) -> int:
+    """First activity id that neither an activity nor any link (even a dangling one) uses.
+
+    A link that names a missing activity would otherwise attach itself to a new
+    activity that happens to take that id.
+    """
+    return max(next_id(activity), next_id(activity_contact, "activity_id"))

@@ -39,7 +39,7 @@ from rollcall.model import (
 )
 from rollcall.operators import reasons as reason_ops
 from rollcall.operators import writes
-from rollcall.operators.ids import next_id
+from rollcall.operators.ids import next_activity_id, next_id
 from rollcall.operators.reach import reachable_count as count_reachable
 from rollcall.plans.reasons import REASONS_CTE, ALL_GROUP_REASONS_CTE, subjects
 from rollcall.runtime import fresh_location, freeze, run_timestamp, scalar
@@ -91,7 +91,7 @@ def cleanup(
         tables.subscription_history, batch, group_id, ts, first_history
     )
     option_value, type_id = leave_type(tables.option_value, activity_type_name)
-    first_activity = next_id(tables.activity)
+    first_activity = next_activity_id(tables.activity, tables.activity_contact)
     new_activities = writes.append_leave_activities(batch, type_id, ts, first_activity)
     links = writes.link_activity_contacts(new_activities)
     new_tables = tables.with_changes(
@@ -272,7 +272,7 @@ def append_leave_activities(
     batch = freeze(subjects(t, group_id))
     _, type_id = leave_type(t.option_value, activity_type_name)
     rows = writes.append_leave_activities(
-        batch, type_id, run_timestamp(spark, run_ts), next_id(t.activity)
+        batch, type_id, run_timestamp(spark, run_ts), next_activity_id(t.activity, t.activity_contact)
     )
     return rows.select(
         "contact_id",
@@ -402,7 +402,7 @@ ENSURE_ACTIVITY_TYPES_SQL = "WITH " + LEAVE_TYPE_CTE + " SELECT 'Leave' AS name,
 APPEND_LEAVE_ACTIVITIES_SQL = (
     "WITH " + REASONS_CTE + ", " + LEAVE_TYPE_CTE
     + """ SELECT contact_id,
-       (SELECT max(id) FROM activity) + row_number() OVER (ORDER BY contact_id) AS activity_id,
+       (SELECT greatest(max(a.id), (SELECT max(activity_id) FROM activity_contact)) FROM activity a) + row_number() OVER (ORDER BY contact_id) AS activity_id,
        (SELECT value FROM leave_type) AS activity_type_id, subject,
        TIMESTAMP '2024-06-01 12:00:00' AS activity_date_time, 2 AS status_id,
        CAST(NULL AS BIGINT) AS campaign_id
@@ -415,7 +415,7 @@ CLEANUP_JOB_SQL = (
        (SELECT count(*) FROM group_contact g WHERE g.group_id = 42 AND g.contact_id = s.contact_id)
          AS removed_rows,
        TIMESTAMP '2024-06-01 12:00:00' AS history_date,
-       (SELECT max(id) FROM activity) + row_number() OVER (ORDER BY s.contact_id) AS activity_id,
+       (SELECT greatest(max(a.id), (SELECT max(activity_id) FROM activity_contact)) FROM activity a) + row_number() OVER (ORDER BY s.contact_id) AS activity_id,
        TIMESTAMP '2024-06-01 12:00:00' AS activity_date_time
 FROM subjects s"""
 )
@@ -425,7 +425,7 @@ CLEANUP_ALL_GROUPS_SQL = (
     + """ SELECT s.group_id, s.contact_id, s.subject,
        (SELECT count(*) FROM group_contact g
         WHERE g.group_id = s.group_id AND g.contact_id = s.contact_id) AS removed_rows,
-       (SELECT max(id) FROM activity)
+       (SELECT greatest(max(a.id), (SELECT max(activity_id) FROM activity_contact)) FROM activity a)
          + row_number() OVER (ORDER BY s.group_id, s.contact_id) AS activity_id
 FROM subjects s"""
 )

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import sf_dir
 from oracle import assert_same
-from rollcall.plans import cleanup, reach, reasons, subscriptions
+from rollcall.plans import backfill, cleanup, reach, reasons, subscriptions
 
 CASES = [
     (reach, "active_members"),
@@ -61,6 +61,10 @@ CASES = [
     (cleanup, "leave_activity_audit"),
     (cleanup, "cleanup_until_done"),
     (cleanup, "publish_changes_report", "PUBLISH_CHANGES_SQL"),
+    (backfill, "append_join_activities"),
+    (backfill, "link_activity_contacts"),
+    (backfill, "join_backfill_job"),
+    (backfill, "backfill_until_done"),
 ]
 
 
