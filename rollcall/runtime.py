@@ -9,6 +9,7 @@ with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime
 from zoneinfo import ZoneInfo
@@ -24,10 +25,18 @@ class MissingCheckpointDir(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (or one set on the context)."""
+    """The shared folder from ``spark.checkpoint.dir`` (or one set on the context).
+
+    A cluster must name it.  Only a local-mode session, whose executors all run
+    on this machine, gets a fresh folder of its own when none is set.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="rollcall-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise MissingCheckpointDir(
             "set spark.checkpoint.dir to a folder every executor can reach"

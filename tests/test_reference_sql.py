@@ -7,7 +7,7 @@ import pytest
 
 from conftest import sf_dir
 from oracle import assert_same
-from rollcall.plans import backfill, cleanup, reach, reasons, subscriptions
+from rollcall.plans import backfill, cleanup, quality, reach, reasons, subscriptions
 
 CASES = [
     (reach, "active_members"),
@@ -65,6 +65,10 @@ CASES = [
     (backfill, "link_activity_contacts"),
     (backfill, "join_backfill_job"),
     (backfill, "backfill_until_done"),
+    (quality, "load_tables"),
+    (quality, "quarantine_history_rows"),
+    (quality, "table_quality_report"),
+    (quality, "duplicate_memberships"),
 ]
 
 
