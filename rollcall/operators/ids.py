@@ -66,4 +66,7 @@ def next_activity_id(activity: DataFrame, activity_contact: DataFrame) -> int:
     A link that names a missing activity would otherwise attach itself to a new
     activity that happens to take that id.
     """
-    return max(next_id(activity), next_id(activity_contact, "activity_id"))
+    ids = activity.select(F.col("id").alias("_id")).unionByName(
+        activity_contact.select(F.col("activity_id").alias("_id"))
+    )
+    return next_id(ids, "_id")

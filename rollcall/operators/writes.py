@@ -19,10 +19,12 @@ from rollcall.model import (
     SOURCE_ROLE,
 )
 from rollcall.operators.ids import assign_ids, next_id
-from rollcall.runtime import bounded_broadcast, scalar
+from rollcall.runtime import bounded_broadcast
 
 # Largest batch of removed contacts broadcast to the membership rewrite.
 BATCH_BROADCAST_ROWS = 2_000_000
+# Column of a frozen batch holding each row's 0-based rank in key order.
+RANK = "_rank"
 
 
 def _columns(table: str) -> list[str]:
@@ -67,16 +69,35 @@ def mark_removed(group_contact: DataFrame, batch: DataFrame, group_id: int | Non
     return untouched.unionByName(touched)
 
 
+def rank_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Freeze a batch with a dense, 0-based ``_rank`` in ``keys`` order.
+
+    Every table a run appends to numbers its new rows from this one rank, so
+    the batch is placed and frozen once however many tables it feeds.
+    """
+    return assign_ids(batch, keys, 0, RANK)
+
+
+def _numbered(rows: DataFrame, keys: list[str], first_id: int) -> DataFrame:
+    """``rows`` with ``id`` from ``first_id`` in key order, reusing a frozen rank if present."""
+    if RANK in rows.columns:
+        return rows.withColumn("id", (F.lit(first_id) + F.col(RANK)).cast("long"))
+    return assign_ids(rows, keys, first_id)
+
+
 def append_removal_history(
     history: DataFrame, batch: DataFrame, group_id: int | None, run_ts, first_id: int | None = None
 ) -> DataFrame:
-    """One history row per batch contact (and group): run time, method Admin, status Removed."""
+    """One history row per batch contact (and group): run time, method Admin, status Removed.
+
+    ``batch`` holds one row per contact (per group with ``group_id=None``).
+    """
     start = next_id(history) if first_id is None else first_id
     keys = ["contact_id"] if group_id is not None else ["group_id", "contact_id"]
-    rows = batch.select(*keys).distinct()
+    rows = batch.select(*keys, *([RANK] if RANK in batch.columns else []))
     if group_id is not None:
         rows = rows.withColumn("group_id", F.lit(group_id).cast("long"))
-    numbered = assign_ids(rows, keys if group_id is None else ["contact_id"], start)
+    numbered = _numbered(rows, keys, start)
     return numbered.select(
         "id",
         "contact_id",
@@ -93,31 +114,42 @@ def ensure_activity_types(option_value: DataFrame, names: list[str]) -> tuple[Da
     Returns ``(new option_value, found)`` where ``found`` has one row per name:
     ``name``, ``value`` and ``created``.  An existing type, active or not, is
     reused (the lowest value when several); a new one takes the next value of
-    the activity-type option group and the next row id.
+    the activity-type option group and the next row id.  Only one row per
+    requested name ever reaches the driver.
     """
     spark = option_value.sparkSession
-    types = option_value.where(F.col("option_group_id") == ACTIVITY_TYPE_GROUP)
-    wanted = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name STRING")
-    existing = (
-        types.join(wanted, "name", "left_semi")
+    wanted = list(dict.fromkeys(names))
+    in_group = F.col("option_group_id") == ACTIVITY_TYPE_GROUP
+    existing = {
+        r["name"]: r["value"]
+        for r in option_value.where(in_group & F.col("name").isin(wanted))
         .groupBy("name")
         .agg(F.min("value").alias("value"))
-    )
-    missing = wanted.join(existing, "name", "left_anti")
-    next_value = int(scalar(types.agg(F.max("value")), 0)) + 1
-    next_row = next_id(option_value)
-    next_weight = int(scalar(types.agg(F.max("weight")), 0)) + 1
-    added = assign_ids(missing, ["name"], next_row).select(
-        "id",
-        F.lit(ACTIVITY_TYPE_GROUP).alias("option_group_id"),
-        "name",
-        F.col("name").alias("label"),
-        (F.col("id") - F.lit(next_row) + F.lit(next_value)).cast("long").alias("value"),
-        F.lit(1).alias("is_active"),
-        (F.col("id") - F.lit(next_row) + F.lit(next_weight)).cast("int").alias("weight"),
-    )
-    found = existing.select("name", "value", F.lit(False).alias("created")).unionByName(
-        added.select("name", "value", F.lit(True).alias("created"))
+        .collect()
+    }
+    top = option_value.agg(
+        F.max("id").alias("id"),
+        F.max(F.when(in_group, F.col("value"))).alias("value"),
+        F.max(F.when(in_group, F.col("weight"))).alias("weight"),
+    ).first()
+    missing = [n for n in wanted if n not in existing]
+    rows = [
+        (
+            (top["id"] or 0) + 1 + i,
+            ACTIVITY_TYPE_GROUP,
+            name,
+            name,
+            (top["value"] or 0) + 1 + i,
+            1,
+            (top["weight"] or 0) + 1 + i,
+        )
+        for i, name in enumerate(missing)
+    ]
+    added = spark.createDataFrame(rows, SCHEMAS["option_value"])
+    found = spark.createDataFrame(
+        [(n, int(existing[n]), False) for n in wanted if n in existing]
+        + [(r[2], int(r[4]), True) for r in rows],
+        "name STRING, value BIGINT, created BOOLEAN",
     )
     return option_value.unionByName(added), found
 
@@ -132,7 +164,8 @@ def append_leave_activities(
     linking.
     """
     keys = ["group_id", "contact_id"] if "group_id" in batch.columns else ["contact_id"]
-    numbered = assign_ids(batch.select(*keys, "subject"), keys, first_id)
+    ranked = [RANK] if RANK in batch.columns else []
+    numbered = _numbered(batch.select(*keys, "subject", *ranked), keys, first_id)
     return numbered.select(
         "id",
         F.lit(type_id).cast("long").alias("activity_type_id"),
@@ -152,7 +185,8 @@ def append_join_activities(batch: DataFrame, type_id: int, first_id: int) -> Dat
     optionally ``group_id``.  Returns activity columns plus the keys.
     """
     keys = ["group_id", "contact_id"] if "group_id" in batch.columns else ["contact_id"]
-    numbered = assign_ids(batch.select(*keys, "joined_at", "campaign_id"), keys, first_id)
+    ranked = [RANK] if RANK in batch.columns else []
+    numbered = _numbered(batch.select(*keys, "joined_at", "campaign_id", *ranked), keys, first_id)
     return numbered.select(
         "id",
         F.lit(type_id).cast("long").alias("activity_type_id"),

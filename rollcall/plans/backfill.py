@@ -81,10 +81,11 @@ def join_backfill(
     added = ops.added_events(tables.subscription_history, group_id)
     picked = ops.backfill_batch(pending_of(tables, group_id, activity_type_id, tolerance), limit)
     dated = picked.join(ops.first_added(added), "contact_id", "inner")
-    batch = freeze(
+    batch = writes.rank_batch(
         ops.attribute_campaign(dated, tables.contact, tables.campaign, prefix).select(
             "contact_id", "joined_at", "campaign_id"
-        )
+        ),
+        ["contact_id"],
     )
     return _append(tables, batch, activity_type_id, started)
 
@@ -147,10 +148,11 @@ def join_backfill_every_group(
         _suppressed_groups, "contact_id long, group_id long"
     )
     created = candidates.join(skipped, ["group_id", "contact_id"], "left_anti")
-    batch = freeze(
+    batch = writes.rank_batch(
         ops.attribute_campaign(created, tables.contact, tables.campaign, prefix).select(
             "group_id", "contact_id", "joined_at", "campaign_id"
-        )
+        ),
+        ["group_id", "contact_id"],
     )
     return _append(tables, batch, activity_type_id, started)
 

@@ -84,7 +84,8 @@ def cleanup(
     reason_ops.cleanup_limit(limit)
     spark = tables.contact.sparkSession
     ts = run_timestamp(spark, run_ts)
-    batch = freeze(reason_ops.cleanup_batch(subjects(tables, group_id), limit))
+    keys = ["contact_id"] if group_id is not None else ["group_id", "contact_id"]
+    batch = writes.rank_batch(reason_ops.cleanup_batch(subjects(tables, group_id), limit), keys)
     group_contact = writes.mark_removed(tables.group_contact, batch, group_id)
     first_history = next_id(tables.subscription_history)
     new_history = writes.append_removal_history(

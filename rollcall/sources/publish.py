@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -92,10 +93,17 @@ def publish_changes(
         raise AlreadyExists(f"{out_dir} exists; a publish never overwrites")
     paths = dict(source_paths(spark, parent))
     frames = tables.as_dict()
-    for name in changed:
-        target = f"{out_dir}/{name}"
-        frames[name].write.mode("errorifexists").parquet(target)
-        paths[name] = target
+    targets = {name: f"{out_dir}/{name}" for name in changed}
+
+    def write(name: str) -> None:
+        frames[name].write.mode("errorifexists").parquet(targets[name])
+
+    # The tables are independent jobs; submitting them together lets the
+    # scheduler overlap them.  Any failure propagates before the marker.
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        for done in [pool.submit(write, name) for name in targets]:
+            done.result()
+    paths.update(targets)
     marker = spark.createDataFrame(
         [
             (
