@@ -17,8 +17,6 @@ from rollcall.model import (
     SUBJECT_MAX_CHARS,
 )
 
-_EPOCH_TEXT = "1970-01-01 00:00:00"
-
 
 def is_added(status: str = "status") -> Column:
     """Status exactly ``Added``; NULL, other case or stray spaces never match."""
@@ -57,16 +55,19 @@ def subject_of(reasons: Column) -> Column:
 
 
 def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 of a zone-less timestamp, as written."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), col)
-
+    """Whole seconds since 1970-01-01 of a zone-less timestamp, as written.
 
-def seconds_between(earlier: str | Column, later: str | Column) -> Column:
-    """Signed whole seconds from ``earlier`` to ``later``."""
-    a = F.col(earlier) if isinstance(earlier, str) else earlier
-    b = F.col(later) if isinstance(later, str) else later
-    return F.timestamp_diff("SECOND", a, b)
+    Built from the calendar fields, which never pass through the session time
+    zone: a zone with daylight saving would otherwise stretch or fold the hour
+    around a change and put two close times an hour apart.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return (
+        F.unix_date(F.to_date(col)).cast("long") * 86_400
+        + F.hour(col) * 3_600
+        + F.minute(col) * 60
+        + F.second(col)
+    )
 
 
 def within(a: str | Column, b: str | Column, seconds: int) -> Column:

@@ -167,3 +167,29 @@ def test_large_contact_ids_pass_through(spark):
     history = [{"id": 1, "contact_id": big, "group_id": 42, "status": "Added", "date": at(0)}]
     t = make_tables(spark, subscription_history=history, option_value=OPTION_VALUES)
     assert preview_of(t, 42, 57).first().contact_id == big
+
+
+def test_time_matching_ignores_daylight_saving(spark):
+    """Times around a daylight-saving change match by wall clock, whatever the session zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        fall = dt.datetime(2024, 11, 3, 1, 59, 50)
+        spring = dt.datetime(2024, 3, 10, 1, 59, 50)
+        history = [{"id": 1, "contact_id": 1, "group_id": 42, "status": "Added", "date": fall},
+                   {"id": 2, "contact_id": 2, "group_id": 42, "status": "Added", "date": spring}]
+        activity = [{"id": 10, "activity_type_id": 57, "activity_date_time": fall + dt.timedelta(seconds=20)},
+                    {"id": 11, "activity_type_id": 57, "activity_date_time": spring + dt.timedelta(seconds=20)}]
+        links = [{"activity_id": 10, "contact_id": 1, "record_type_id": 2},
+                 {"activity_id": 11, "contact_id": 2, "record_type_id": 2}]
+        t = make_tables(spark, subscription_history=history, activity=activity,
+                        activity_contact=links, option_value=OPTION_VALUES)
+        assert preview_of(t, 42, 57).count() == 0
+        from rollcall.operators import history as hops
+        near = hops.nearest_activity_seconds(
+            hops.added_history(t.subscription_history, 42),
+            hops.source_activities(t.activity, t.activity_contact, 57),
+        )
+        assert sorted(r.nearest_seconds for r in near.collect()) == [20, 20]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
