@@ -60,6 +60,23 @@ def assign_ids(
     )
 
 
+def next_ids(columns: dict[str, tuple[DataFrame, list[str]]]) -> dict[str, int]:
+    """The next free id of several tables in one job.
+
+    ``columns`` maps a name to a table and the id columns that share one id
+    space (an activity's ``id`` and a link's ``activity_id``, say).
+    """
+    parts = []
+    for name, (table, cols) in columns.items():
+        for col in cols:
+            parts.append(table.select(F.lit(name).alias("_name"), F.col(col).alias("_id")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {r["_name"]: r["_max"] for r in union.groupBy("_name").agg(F.max("_id").alias("_max")).collect()}
+    return {name: int(found.get(name) or 0) + 1 for name in columns}
+
+
 def next_activity_id(activity: DataFrame, activity_contact: DataFrame) -> int:
     """First activity id that neither an activity nor any link (even a dangling one) uses.
 

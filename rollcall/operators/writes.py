@@ -31,7 +31,9 @@ def _columns(table: str) -> list[str]:
     return [f.name for f in SCHEMAS[table].fields]
 
 
-def mark_removed(group_contact: DataFrame, batch: DataFrame, group_id: int | None) -> DataFrame:
+def mark_removed(
+    group_contact: DataFrame, batch: DataFrame, group_id: int | None, batch_rows: int | None = None
+) -> DataFrame:
     """Every membership row of a batch contact in the group becomes ``Removed``.
 
     Whatever the old status, all of the contact's rows in that group change;
@@ -43,7 +45,7 @@ def mark_removed(group_contact: DataFrame, batch: DataFrame, group_id: int | Non
     if group_id is None:
         hits = batch.select("group_id", "contact_id").distinct().withColumn("_hit", F.lit(True))
         joined = group_contact.join(
-            bounded_broadcast(hits, BATCH_BROADCAST_ROWS), ["group_id", "contact_id"], "left"
+            bounded_broadcast(hits, BATCH_BROADCAST_ROWS, batch_rows), ["group_id", "contact_id"], "left"
         )
         return joined.select(
             *[
@@ -56,7 +58,7 @@ def mark_removed(group_contact: DataFrame, batch: DataFrame, group_id: int | Non
     in_group = F.col("group_id") == F.lit(group_id)
     hits = batch.select("contact_id").distinct().withColumn("_hit", F.lit(True))
     touched = group_contact.where(in_group).join(
-        bounded_broadcast(hits, BATCH_BROADCAST_ROWS), "contact_id", "left"
+        bounded_broadcast(hits, BATCH_BROADCAST_ROWS, batch_rows), "contact_id", "left"
     ).select(
         *[
             F.when(F.col("_hit"), F.lit(REMOVED)).otherwise(F.col("status")).alias("status")

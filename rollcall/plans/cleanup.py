@@ -39,7 +39,7 @@ from rollcall.model import (
 )
 from rollcall.operators import reasons as reason_ops
 from rollcall.operators import writes
-from rollcall.operators.ids import next_activity_id, next_id
+from rollcall.operators.ids import next_activity_id, next_id, next_ids
 from rollcall.operators.reach import reachable_count as count_reachable
 from rollcall.plans.reasons import REASONS_CTE, ALL_GROUP_REASONS_CTE, subjects
 from rollcall.runtime import fresh_location, freeze, run_timestamp, scalar
@@ -86,13 +86,21 @@ def cleanup(
     ts = run_timestamp(spark, run_ts)
     keys = ["contact_id"] if group_id is not None else ["group_id", "contact_id"]
     batch = writes.rank_batch(reason_ops.cleanup_batch(subjects(tables, group_id), limit), keys)
-    group_contact = writes.mark_removed(tables.group_contact, batch, group_id)
-    first_history = next_id(tables.subscription_history)
+    count = batch.count()
+    group_contact = writes.mark_removed(tables.group_contact, batch, group_id, count)
+    firsts = next_ids(
+        {
+            "subscription_history": (tables.subscription_history, ["id"]),
+            "activity": (tables.activity, ["id"]),
+            "activity_link": (tables.activity_contact, ["activity_id"]),
+        }
+    )
+    first_history = firsts["subscription_history"]
+    first_activity = max(firsts["activity"], firsts["activity_link"])
     new_history = writes.append_removal_history(
         tables.subscription_history, batch, group_id, ts, first_history
     )
     option_value, type_id = leave_type(tables.option_value, activity_type_name)
-    first_activity = next_activity_id(tables.activity, tables.activity_contact)
     new_activities = writes.append_leave_activities(batch, type_id, ts, first_activity)
     links = writes.link_activity_contacts(new_activities)
     new_tables = tables.with_changes(
@@ -105,7 +113,7 @@ def cleanup(
     return RunResult(
         tables=new_tables,
         changed=CHANGED_TABLES,
-        count=batch.count(),
+        count=count,
         seconds=time.monotonic() - started,
         batch=batch,
         first_new_ids={"subscription_history": first_history, "activity": first_activity},

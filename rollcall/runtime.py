@@ -65,13 +65,16 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
 
-    Above the bound the frame is returned unchanged and the planner (with
-    adaptive execution) picks a shuffle join instead.
+    ``known_rows`` is an upper bound the caller already holds (the size of a
+    frozen batch, say), which saves the counting job.  Above the bound the
+    frame is returned unchanged and the planner (with adaptive execution) picks
+    a shuffle join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(df)
     return df
 
