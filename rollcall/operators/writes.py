@@ -80,6 +80,21 @@ def rank_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
     return assign_ids(batch, keys, 0, RANK)
 
 
+def freeze_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Store a run's batch once, one row per key, ranked for id assignment.
+
+    Later writes (memberships, history, activities, links) all read this one
+    frozen copy, so they see the same contacts even if the inputs change or an
+    executor is lost between them.  A repeated key keeps one row.
+    """
+    return rank_batch(batch.dropDuplicates(keys), keys)
+
+
+def run_summary(batch: DataFrame) -> DataFrame:
+    """One row, ``count``: how many contacts (or group and contact pairs) a run handled."""
+    return batch.agg(F.count(F.lit(1)).alias("count"))
+
+
 def _numbered(rows: DataFrame, keys: list[str], first_id: int) -> DataFrame:
     """``rows`` with ``id`` from ``first_id`` in key order, reusing a frozen rank if present."""
     if RANK in rows.columns:

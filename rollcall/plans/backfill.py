@@ -34,7 +34,7 @@ from rollcall.operators import history as ops
 from rollcall.operators import writes
 from rollcall.operators.ids import next_activity_id, next_id
 from rollcall.plans.subscriptions import BACKFILL_CTE, pending_of
-from rollcall.runtime import fresh_location, freeze
+from rollcall.runtime import fresh_location, freeze, scalar
 from rollcall.sources.publish import next_run, publish_changes, read_published
 from rollcall.sources.tables import load_tables
 
@@ -53,7 +53,7 @@ def _append(tables: Tables, batch: DataFrame, activity_type_id: int, started: fl
     return RunResult(
         tables=new_tables,
         changed=CHANGED_TABLES,
-        count=batch.count(),
+        count=int(scalar(writes.run_summary(batch), 0)),
         seconds=time.monotonic() - started,
         batch=batch,
         first_new_ids={"activity": first_activity},
@@ -81,7 +81,7 @@ def join_backfill(
     added = ops.added_events(tables.subscription_history, group_id)
     picked = ops.backfill_batch(pending_of(tables, group_id, activity_type_id, tolerance), limit)
     dated = picked.join(ops.first_added(added), "contact_id", "inner")
-    batch = writes.rank_batch(
+    batch = writes.freeze_batch(
         ops.attribute_campaign(dated, tables.contact, tables.campaign, prefix).select(
             "contact_id", "joined_at", "campaign_id"
         ),
@@ -148,7 +148,7 @@ def join_backfill_every_group(
         _suppressed_groups, "contact_id long, group_id long"
     )
     created = candidates.join(skipped, ["group_id", "contact_id"], "left_anti")
-    batch = writes.rank_batch(
+    batch = writes.freeze_batch(
         ops.attribute_campaign(created, tables.contact, tables.campaign, prefix).select(
             "group_id", "contact_id", "joined_at", "campaign_id"
         ),

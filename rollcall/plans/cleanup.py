@@ -85,8 +85,8 @@ def cleanup(
     spark = tables.contact.sparkSession
     ts = run_timestamp(spark, run_ts)
     keys = ["contact_id"] if group_id is not None else ["group_id", "contact_id"]
-    batch = writes.rank_batch(reason_ops.cleanup_batch(subjects(tables, group_id), limit), keys)
-    count = batch.count()
+    batch = writes.freeze_batch(reason_ops.cleanup_batch(subjects(tables, group_id), limit), keys)
+    count = int(scalar(writes.run_summary(batch), 0))
     group_contact = writes.mark_removed(tables.group_contact, batch, group_id, count)
     firsts = next_ids(
         {
