@@ -22,10 +22,11 @@ from rollcall.functions.columns import (
     campaign_key,
     epoch_seconds,
     is_added,
+    month_start,
     petition_source_key,
     within,
 )
-from rollcall.model import BACKFILL_DEFAULT_LIMIT, SOURCE_ROLE, TOLERANCE_SECONDS
+from rollcall.model import ADDED, BACKFILL_DEFAULT_LIMIT, SOURCE_ROLE, TOLERANCE_SECONDS
 from rollcall.runtime import bounded_broadcast
 
 # Largest campaign dimension the attribution broadcasts; above it the lookup is
@@ -312,3 +313,58 @@ def backfill_batch(pending: DataFrame, limit: int | None = BACKFILL_DEFAULT_LIMI
     if n is None:
         return pending
     return pending.orderBy("contact_id").limit(n)
+
+
+def members_by_month(history: DataFrame, group_id: int) -> DataFrame:
+    """Members of a group at each month end according to its history: ``month``, ``members``.
+
+    A contact is a member at a month's end when its latest dated history row of
+    the group up to then (latest date, highest id on ties) has status exactly
+    ``Added``.  The history is first reduced to each contact's last row per
+    month (a partial aggregate, so a busy contact collapses map-side); each
+    contact then holds at most one row per month, and a window over those rows
+    turns membership spans into +1/-1 changes that a running sum over the
+    months adds up.  One row per month from the first to the last dated event.
+    """
+    events = history.where((F.col("group_id") == group_id) & F.col("date").isNotNull())
+    monthly = (
+        events.groupBy("contact_id", month_start("date").alias("month"))
+        .agg(F.max(F.struct("date", "id", "status")).alias("_last"))
+        .select("contact_id", "month", (F.col("_last.status") == F.lit(ADDED)).alias("_added"))
+    )
+    following = F.lead("month").over(Window.partitionBy("contact_id").orderBy("month"))
+    spans = monthly.withColumn("_until", following).where("_added").select("month", "_until")
+    changes = (
+        spans.select("month", F.lit(1).alias("_delta"))
+        .unionByName(
+            spans.where(F.col("_until").isNotNull()).select(
+                F.col("_until").alias("month"), F.lit(-1).alias("_delta")
+            )
+        )
+        .groupBy("month")
+        .agg(F.sum("_delta").alias("_delta"))
+    )
+    bounds = monthly.agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+    months = bounds.select(
+        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    # One row per calendar month of the history's span: a small, bounded table.
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.join(changes, "month", "left").select(
+        "month",
+        F.sum(F.coalesce("_delta", F.lit(0))).over(running).cast("long").alias("members"),
+    )
+
+
+def repeated_joins(added: DataFrame, activities: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
+    """Added events with two or more source activities of their contact within the tolerance.
+
+    ``added`` holds distinct events (``id``, ``contact_id``, ``date``).  Adds
+    ``join_activities``, the number of distinct such activities.
+    """
+    matched = _bucketed_matches(added.select("id", "contact_id", "date"), activities, tolerance, "inner")
+    return (
+        matched.groupBy("id", "contact_id", "date")
+        .agg(F.count_distinct("activity_id").alias("join_activities"))
+        .where(F.col("join_activities") > 1)
+    )

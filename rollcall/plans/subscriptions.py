@@ -521,3 +521,50 @@ def approx_subscribers_by_month(spark: SparkSession, location: str, rsd: float =
     return events.groupBy("group_id", month_start("date").alias("month")).agg(
         F.approx_count_distinct("contact_id", rsd).cast("double").alias("approx_subscribers")
     )
+
+
+def community_size_by_month(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+    """How many contacts the history shows as members of the group at each month end."""
+    return ops.members_by_month(load_tables(spark, location).subscription_history, group_id)
+
+
+COMMUNITY_SIZE_BY_MONTH_SQL = """
+WITH ev AS (
+  SELECT * FROM subscription_history WHERE group_id = 42 AND date IS NOT NULL
+), months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM range((SELECT date_trunc('month', min(date)) FROM ev),
+             (SELECT date_trunc('month', max(date)) FROM ev) + INTERVAL 1 MONTH,
+             INTERVAL 1 MONTH) t(m)
+), latest AS (
+  SELECT m.month, e.contact_id, e.status,
+         row_number() OVER (PARTITION BY m.month, e.contact_id ORDER BY e.date DESC, e.id DESC) AS rn
+  FROM months m JOIN ev e ON e.date < m.month + INTERVAL 1 MONTH
+)
+SELECT m.month, count(l.contact_id) AS members
+FROM months m LEFT JOIN latest l ON l.month = m.month AND l.rn = 1 AND l.status = 'Added'
+GROUP BY m.month
+"""
+
+
+def join_activity_duplicates(
+    spark: SparkSession,
+    location: str,
+    group_id: int = MEMBER_GROUP_ID,
+    type_id: int = JOIN_TYPE_ID,
+    tolerance: int = TOLERANCE_SECONDS,
+) -> DataFrame:
+    """Added events with more than one Join activity of their contact within the tolerance."""
+    t = load_tables(spark, location)
+    added = ops.added_history(t.subscription_history, group_id)
+    acts = ops.source_activities(t.activity, t.activity_contact, type_id)
+    return ops.repeated_joins(added, acts, tolerance)
+
+
+JOIN_ACTIVITY_DUPLICATES_SQL = (
+    "WITH " + BACKFILL_CTE
+    + """ SELECT e.id, e.contact_id, e.date, count(DISTINCT a.activity_id) AS join_activities
+FROM added e JOIN acts a ON a.contact_id = e.contact_id
+  AND a.activity_date_time BETWEEN e.date - INTERVAL 60 SECOND AND e.date + INTERVAL 60 SECOND
+GROUP BY e.id, e.contact_id, e.date HAVING count(DISTINCT a.activity_id) > 1"""
+)

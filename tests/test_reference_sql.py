@@ -51,6 +51,8 @@ CASES = [
     (subscriptions, "backfill_preview"),
     (subscriptions, "campaign_attribution_counts"),
     (subscriptions, "ambiguous_campaigns"),
+    (subscriptions, "community_size_by_month"),
+    (subscriptions, "join_activity_duplicates"),
     (cleanup, "mark_removed"),
     (cleanup, "append_removal_history"),
     (cleanup, "ensure_activity_types"),
