@@ -24,10 +24,14 @@ def is_added(status: str = "status") -> Column:
 
 
 def flags_clear() -> Column:
-    """All four contact flags equal 0.  NULL or any other value fails."""
+    """All four contact flags equal 0, as a filter: NULL or any other value fails.
+
+    Plain equalities (a NULL makes the row fail the filter) so that the test
+    is pushed down to the Parquet scan.
+    """
     cond = None
     for name in FLAG_COLUMNS:
-        test = F.coalesce(F.col(name) == 0, F.lit(False))
+        test = F.col(name) == 0
         cond = test if cond is None else cond & test
     return cond
 
