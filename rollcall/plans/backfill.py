@@ -32,10 +32,11 @@ from rollcall.model import (
 )
 from rollcall.operators import history as ops
 from rollcall.operators import writes
-from rollcall.operators.ids import next_activity_id, next_id
+from rollcall.operators.ids import next_activity_id
 from rollcall.plans.subscriptions import BACKFILL_CTE, pending_of
 from rollcall.runtime import fresh_location, freeze, scalar
 from rollcall.sources.publish import next_run, publish_changes, read_published
+from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
 CHANGED_TABLES = ("activity", "activity_contact")
@@ -195,12 +196,13 @@ def run_and_publish(
 def join_backfill_job(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Backfill one batch of the group, publish, and list the Join activities created."""
+    group_id = member_group(spark, group_id)
     result, out = run_and_publish(spark, location, activity_type_id, group_id, limit, out_dir)
     return backfill_report(spark, out, result)
 
@@ -222,7 +224,7 @@ def resume_backfill(
     spark: SparkSession,
     base: str,
     store: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
 ) -> tuple[RunResult, str]:
@@ -231,6 +233,7 @@ def resume_backfill(
     Folders of runs that stopped before their completion marker are ignored,
     so no contact ever gets a second backfilled Join for the same date.
     """
+    group_id = member_group(spark, group_id)
     start, out, seq = next_run(spark, store, base)
     result = join_backfill(load_tables(spark, start), activity_type_id, group_id, limit)
     publish_changes(spark, result.tables, result.changed, start, out, seq)
@@ -240,12 +243,13 @@ def resume_backfill(
 def backfill_until_done(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
     store: str | None = None,
 ) -> DataFrame:
     """Repeat backfill runs, each on the previous published run, until one creates nothing."""
+    group_id = member_group(spark, group_id)
     store = store or fresh_location(spark, "backfill-runs")
     runs = []
     while True:
@@ -259,11 +263,12 @@ def backfill_until_done(
 def append_join_activities(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
 ) -> DataFrame:
     """The Join activities one backfill run appends, with their contact."""
+    group_id = member_group(spark, group_id)
     result = join_backfill(load_tables(spark, location), activity_type_id, group_id, limit)
     return result.appended["activity"].select(
         "contact_id",
@@ -279,11 +284,12 @@ def append_join_activities(
 def link_activity_contacts(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
 ) -> DataFrame:
     """The source-contact links one backfill run appends."""
+    group_id = member_group(spark, group_id)
     result = join_backfill(load_tables(spark, location), activity_type_id, group_id, limit)
     return writes.link_activity_contacts(result.appended["activity"])
 

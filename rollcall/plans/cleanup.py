@@ -39,11 +39,12 @@ from rollcall.model import (
 )
 from rollcall.operators import reasons as reason_ops
 from rollcall.operators import writes
-from rollcall.operators.ids import next_activity_id, next_id, next_ids
+from rollcall.operators.ids import next_activity_id, next_ids
 from rollcall.operators.reach import reachable_count as count_reachable
 from rollcall.plans.reasons import REASONS_CTE, ALL_GROUP_REASONS_CTE, subjects
 from rollcall.runtime import fresh_location, freeze, run_timestamp, scalar
 from rollcall.sources.publish import next_run, publish_changes, read_published
+from rollcall.settings import leave_type_name, member_group
 from rollcall.sources.tables import load_tables
 
 # Run time the location-level reports use, so that their output is repeatable.
@@ -177,13 +178,15 @@ def run_and_publish(
 def cleanup_job(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     limit: int | None = None,
-    activity_type_name: str = LEAVE_TYPE_NAME,
+    activity_type_name: str | None = None,
     run_ts=REPORT_RUN_TS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Clean up the group, publish the changed tables, and list every removal."""
+    group_id = member_group(spark, group_id)
+    activity_type_name = leave_type_name(spark, activity_type_name)
     result, out = run_and_publish(spark, location, group_id, limit, activity_type_name, run_ts, out_dir)
     return cleanup_report(spark, out, result, group_id)
 
@@ -191,11 +194,12 @@ def cleanup_job(
 def cleanup_all_groups(
     spark: SparkSession,
     location: str,
-    activity_type_name: str = LEAVE_TYPE_NAME,
+    activity_type_name: str | None = None,
     run_ts=REPORT_RUN_TS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Clean up every group in one run and list every (group, contact) removal."""
+    activity_type_name = leave_type_name(spark, activity_type_name)
     result, out = run_and_publish(spark, location, None, None, activity_type_name, run_ts, out_dir)
     return cleanup_report(spark, out, result, None)
 
@@ -204,9 +208,9 @@ def resume_cleanup(
     spark: SparkSession,
     base: str,
     store: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     limit: int | None = None,
-    activity_type_name: str = LEAVE_TYPE_NAME,
+    activity_type_name: str | None = None,
     run_ts=None,
 ) -> tuple[RunResult, str]:
     """Run cleanup from the newest published run of ``store`` (or ``base``) and publish the next.
@@ -214,6 +218,8 @@ def resume_cleanup(
     Folders of runs that stopped before their completion marker are ignored,
     so a rerun equals one uninterrupted run and never repeats a removal.
     """
+    group_id = member_group(spark, group_id)
+    activity_type_name = leave_type_name(spark, activity_type_name)
     start, out, seq = next_run(spark, store, base)
     result = cleanup(load_tables(spark, start), group_id, limit, activity_type_name, run_ts)
     publish_changes(spark, result.tables, result.changed, start, out, seq)
@@ -223,9 +229,9 @@ def resume_cleanup(
 def cleanup_until_done(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     limit: int | None = CLEANUP_DEFAULT_LIMIT,
-    activity_type_name: str = LEAVE_TYPE_NAME,
+    activity_type_name: str | None = None,
     run_ts=REPORT_RUN_TS,
     store: str | None = None,
 ) -> DataFrame:
@@ -233,6 +239,8 @@ def cleanup_until_done(
 
     One row per run: ``run_no`` and ``removed``.
     """
+    group_id = member_group(spark, group_id)
+    activity_type_name = leave_type_name(spark, activity_type_name)
     store = store or fresh_location(spark, "cleanup-runs")
     runs = []
     while True:
@@ -243,17 +251,19 @@ def cleanup_until_done(
     return spark.createDataFrame(runs, "run_no INT, removed BIGINT")
 
 
-def mark_removed(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def mark_removed(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """The whole rewritten group_contact after removing every candidate of the group."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     batch = freeze(subjects(t, group_id))
     return writes.mark_removed(t.group_contact, batch, group_id)
 
 
 def append_removal_history(
-    spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID, run_ts=REPORT_RUN_TS
+    spark: SparkSession, location: str, group_id: int | None = None, run_ts=REPORT_RUN_TS
 ) -> DataFrame:
     """The history rows an unlimited cleanup of the group appends."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     batch = freeze(subjects(t, group_id))
     return writes.append_removal_history(
@@ -262,9 +272,13 @@ def append_removal_history(
 
 
 def ensure_activity_types(
-    spark: SparkSession, location: str, names: tuple[str, ...] = (LEAVE_TYPE_NAME,)
+    spark: SparkSession, location: str, names: tuple[str, ...] | None = None
 ) -> DataFrame:
-    """Each requested activity type with its value, and whether it had to be created."""
+    """Each requested activity type with its value, and whether it had to be created.
+
+    By default the one type named by the removal activity setting.
+    """
+    names = names or (leave_type_name(spark),)
     _, found = writes.ensure_activity_types(load_tables(spark, location).option_value, list(names))
     return found
 
@@ -272,11 +286,13 @@ def ensure_activity_types(
 def append_leave_activities(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
-    activity_type_name: str = LEAVE_TYPE_NAME,
+    group_id: int | None = None,
+    activity_type_name: str | None = None,
     run_ts=REPORT_RUN_TS,
 ) -> DataFrame:
     """The Leave activities an unlimited cleanup of the group appends, with their contact."""
+    group_id = member_group(spark, group_id)
+    activity_type_name = leave_type_name(spark, activity_type_name)
     t = load_tables(spark, location)
     batch = freeze(subjects(t, group_id))
     _, type_id = leave_type(t.option_value, activity_type_name)
@@ -294,11 +310,12 @@ def append_leave_activities(
     )
 
 
-def reachable_after_cleanup(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def reachable_after_cleanup(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """The group's reachable count before and after an unlimited cleanup."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     before = scalar(count_reachable(t, group_id), 0)
-    result = cleanup(t, group_id, None, LEAVE_TYPE_NAME, REPORT_RUN_TS)
+    result = cleanup(t, group_id, None, leave_type_name(spark), REPORT_RUN_TS)
     after = scalar(count_reachable(result.tables, group_id), 0)
     return spark.createDataFrame(
         [(int(before), int(result.count), int(after))],
@@ -356,17 +373,21 @@ def audit_leave_activities(
 
 
 def leave_activity_audit(
-    spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID, run_ts=REPORT_RUN_TS
+    spark: SparkSession, location: str, group_id: int | None = None, run_ts=REPORT_RUN_TS
 ) -> DataFrame:
     """Check a published unlimited cleanup: one history row and one Leave activity per removal."""
-    result, out = run_and_publish(spark, location, group_id, None, LEAVE_TYPE_NAME, run_ts)
+    group_id = member_group(spark, group_id)
+    result, out = run_and_publish(spark, location, group_id, None, leave_type_name(spark), run_ts)
     published = read_published(spark, out)
-    return audit_leave_activities(published, result.batch, group_id, run_timestamp(spark, run_ts))
+    return audit_leave_activities(
+        published, result.batch, group_id, run_timestamp(spark, run_ts), leave_type_name(spark)
+    )
 
 
-def publish_changes_report(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def publish_changes_report(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Publish an unlimited cleanup and report the row count of each published table."""
-    _, out = run_and_publish(spark, location, group_id, None, LEAVE_TYPE_NAME, REPORT_RUN_TS)
+    group_id = member_group(spark, group_id)
+    _, out = run_and_publish(spark, location, group_id, None, leave_type_name(spark), REPORT_RUN_TS)
     published = read_published(spark, out).as_dict()
     parts = [
         published[name].agg(F.count(F.lit(1)).alias("row_count")).select(

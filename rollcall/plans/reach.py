@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.model import MEMBER_GROUP_ID, PETITION_PREFIX
+from rollcall.model import PETITION_PREFIX
 from rollcall.operators import reach as ops
 from rollcall.operators.history import attribute_campaign
+from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
 
-def active_members(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def active_members(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Contacts holding an Added membership of the group."""
+    group_id = member_group(spark, group_id)
     return ops.active_members(load_tables(spark, location).group_contact, group_id)
 
 
@@ -48,8 +50,9 @@ SELECT id, contact_id FROM email WHERE is_primary = 1 AND on_hold = 0
 """
 
 
-def member_contacts(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def member_contacts(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Contact rows of the group's Added members, flags and source unchanged."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return ops.member_contacts(t.contact, ops.active_members(t.group_contact, group_id))
 
@@ -61,8 +64,9 @@ WHERE c.id IN (SELECT contact_id FROM group_contact WHERE group_id = 42 AND stat
 """
 
 
-def reachable_members(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def reachable_members(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Members of the group that can be reached by email: the ones the count counts."""
+    group_id = member_group(spark, group_id)
     return ops.reachable_members(load_tables(spark, location), group_id)
 
 
@@ -78,8 +82,9 @@ REACHABLE_MEMBERS_SQL = (
 )
 
 
-def reachable_count(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def reachable_count(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """One row: how many distinct members of the group can be reached by email."""
+    group_id = member_group(spark, group_id)
     return ops.reachable_count(load_tables(spark, location), group_id)
 
 
@@ -130,10 +135,11 @@ FROM group_contact GROUP BY group_id, status
 def reachable_by_campaign(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     prefix: str = PETITION_PREFIX,
 ) -> DataFrame:
     """Reachable members of the group split by the petition campaign their source names."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     credited = attribute_campaign(ops.reachable_members(t, group_id), t.contact, t.campaign, prefix)
     return credited.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("reachable"))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.model import CLEANUP_DEFAULT_LIMIT, MEMBER_GROUP_ID, Tables
+from rollcall.model import CLEANUP_DEFAULT_LIMIT, Tables
 from rollcall.operators import reach
 from rollcall.operators import reasons as ops
 from rollcall.runtime import freeze
+from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
 
@@ -71,8 +72,9 @@ members AS (
 )"""
 
 
-def flag_reasons(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def flag_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """One reason per flag equal to 1 of each member."""
+    group_id = member_group(spark, group_id)
     return ops.flag_reasons(members_of(load_tables(spark, location), group_id))
 
 
@@ -82,8 +84,9 @@ FLAG_REASONS_SQL = (
 )
 
 
-def on_hold_reasons(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def on_hold_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """One reason per distinct positive hold code on any address of each member."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return ops.on_hold_reasons(members_of(t, group_id), t.email)
 
@@ -93,8 +96,9 @@ ON_HOLD_REASONS_SQL = (
 )
 
 
-def no_email_reasons(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def no_email_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """``no_email`` for members without any address."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return ops.no_email_reasons(members_of(t, group_id), t.email)
 
@@ -102,16 +106,18 @@ def no_email_reasons(spark: SparkSession, location: str, group_id: int = MEMBER_
 NO_EMAIL_REASONS_SQL = "WITH " + REASONS_CTE + " SELECT * FROM reasons WHERE reason = 'no_email'"
 
 
-def removal_reasons(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def removal_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Every distinct reason of every member to leave the group."""
+    group_id = member_group(spark, group_id)
     return ops.removal_reasons(member_reasons(load_tables(spark, location), group_id))
 
 
 REMOVAL_REASONS_SQL = "WITH " + REASONS_CTE + " SELECT * FROM reasons"
 
 
-def reason_subjects(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def reason_subjects(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Leave subject of each member with a reason."""
+    group_id = member_group(spark, group_id)
     return subjects(load_tables(spark, location), group_id)
 
 
@@ -129,10 +135,11 @@ REASON_SUBJECTS_ALL_GROUPS_SQL = "WITH " + ALL_GROUP_REASONS_CTE + " SELECT * FR
 def cleanup_batch(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     limit: int | None = CLEANUP_DEFAULT_LIMIT,
 ) -> DataFrame:
     """The contacts one cleanup run takes, frozen so every read sees the same set."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return freeze(ops.cleanup_batch(subjects(t, group_id), limit))
 
@@ -168,8 +175,9 @@ GROUP BY m.group_id"""
 )
 
 
-def counted_and_removable(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def counted_and_removable(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Members both counted as reachable and removed by cleanup, with their subject."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     reachable = reach.reachable_members(t, group_id)
     return subjects(t, group_id).join(reachable, "contact_id", "left_semi")
@@ -185,8 +193,9 @@ COUNTED_AND_REMOVABLE_SQL = (
 )
 
 
-def unreachable_unflagged_members(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def unreachable_unflagged_members(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Members neither counted as reachable nor removed by cleanup."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     reasons = member_reasons(t, group_id)
     reachable = reach.reachable_members(t, group_id)

@@ -13,7 +13,6 @@ from rollcall.functions.columns import month_start
 from rollcall.model import (
     BACKFILL_DEFAULT_LIMIT,
     JOIN_TYPE_ID,
-    MEMBER_GROUP_ID,
     PETITION_PREFIX,
     TOLERANCE_SECONDS,
     Tables,
@@ -21,6 +20,7 @@ from rollcall.model import (
 from rollcall.operators import history as ops
 from rollcall.operators.reach import active_members as current_members
 from rollcall.runtime import bounded_broadcast, freeze
+from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
 # Largest set of colliding campaign keys broadcast to the contact scan.
@@ -85,8 +85,9 @@ added AS (
 )"""
 
 
-def added_history(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def added_history(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """The group's dated Added events, one row per history id."""
+    group_id = member_group(spark, group_id)
     return ops.added_history(load_tables(spark, location).subscription_history, group_id)
 
 
@@ -104,8 +105,9 @@ WHERE starts_with(lower(source), 'speakout petition ')
 """
 
 
-def distinct_subscribers(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def distinct_subscribers(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Contacts ever added to the group according to its history."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return ops.distinct_subscribers(ops.added_events(t.subscription_history, group_id))
 
@@ -123,9 +125,10 @@ SOURCE_ACTIVITIES_SQL = "WITH " + BACKFILL_CTE + " SELECT * FROM acts"
 
 
 def covered_contacts(
-    spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID, type_id: int = JOIN_TYPE_ID
+    spark: SparkSession, location: str, group_id: int | None = None, type_id: int = JOIN_TYPE_ID
 ) -> DataFrame:
     """Subscribers who already have a Join activity near one of their Added events."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     added = ops.added_events(t.subscription_history, group_id)
     return ops.covered_contacts(added, ops.source_activities(t.activity, t.activity_contact, type_id))
@@ -135,9 +138,10 @@ COVERED_CONTACTS_SQL = "WITH " + BACKFILL_CTE + " SELECT contact_id FROM covered
 
 
 def pending_contacts(
-    spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID, type_id: int = JOIN_TYPE_ID
+    spark: SparkSession, location: str, group_id: int | None = None, type_id: int = JOIN_TYPE_ID
 ) -> DataFrame:
     """Subscribers of the group who still need a Join activity."""
+    group_id = member_group(spark, group_id)
     return pending_of(load_tables(spark, location), group_id, type_id)
 
 
@@ -145,9 +149,10 @@ PENDING_CONTACTS_SQL = "WITH " + BACKFILL_CTE + " SELECT contact_id FROM pending
 
 
 def history_exact_matches(
-    spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID, type_id: int = JOIN_TYPE_ID
+    spark: SparkSession, location: str, group_id: int | None = None, type_id: int = JOIN_TYPE_ID
 ) -> DataFrame:
     """Each Added event with the Join activities of its contact at exactly the same second."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     added = ops.added_history(t.subscription_history, group_id)
     return ops.history_exact_matches(added, ops.source_activities(t.activity, t.activity_contact, type_id))
@@ -162,8 +167,9 @@ FROM added e LEFT JOIN acts a
 )
 
 
-def first_added(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def first_added(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Each subscriber's first Added date in the group."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return ops.first_added(ops.added_events(t.subscription_history, group_id))
 
@@ -174,11 +180,12 @@ FIRST_ADDED_SQL = "WITH " + BACKFILL_CTE + " SELECT * FROM firsts"
 def attribute_campaign(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     type_id: int = JOIN_TYPE_ID,
     prefix: str = PETITION_PREFIX,
 ) -> DataFrame:
     """Each pending subscriber with the petition campaign its source names, if exactly one."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return ops.attribute_campaign(pending_of(t, group_id, type_id), t.contact, t.campaign, prefix)
 
@@ -189,11 +196,12 @@ ATTRIBUTE_CAMPAIGN_SQL = "WITH " + BACKFILL_CTE + " SELECT * FROM credited"
 def backfill_batch(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
 ) -> DataFrame:
     """The pending subscribers one backfill run handles, frozen."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     return freeze(ops.backfill_batch(pending_of(t, group_id, type_id), limit))
 
@@ -213,11 +221,12 @@ def nearest_offsets(t: Tables, group_id: int, type_id: int) -> DataFrame:
 def nearest_join_offset(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     type_id: int = JOIN_TYPE_ID,
     tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """How far each Added event lies from its contact's nearest Join activity."""
+    group_id = member_group(spark, group_id)
     near = nearest_offsets(load_tables(spark, location), group_id, type_id)
     return near.select(
         "id",
@@ -240,9 +249,10 @@ NEAREST_JOIN_OFFSET_SQL = (
 
 
 def members_without_added_history(
-    spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID
+    spark: SparkSession, location: str, group_id: int | None = None
 ) -> DataFrame:
     """Current Added members whose history holds no dated Added event."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     subscribers = ops.distinct_subscribers(ops.added_events(t.subscription_history, group_id))
     return current_members(t.group_contact, group_id).join(subscribers, "contact_id", "left_anti")
@@ -256,8 +266,9 @@ WHERE group_id = 42 AND status = 'Added'
 )
 
 
-def subscribers_not_members(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def subscribers_not_members(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Contacts once added by history who are no longer Added members, with their row count."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     subscribers = ops.distinct_subscribers(ops.added_events(t.subscription_history, group_id))
     gone = subscribers.join(current_members(t.group_contact, group_id), "contact_id", "left_anti")
@@ -282,8 +293,9 @@ WHERE s.contact_id NOT IN (
 )
 
 
-def monthly_new_subscribers(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def monthly_new_subscribers(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """New subscribers per calendar month, by first Added date."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     firsts = ops.first_added(ops.added_events(t.subscription_history, group_id))
     return firsts.groupBy(month_start("joined_at").alias("month")).agg(
@@ -299,9 +311,10 @@ FROM firsts GROUP BY 1"""
 
 
 def pending_with_existing_join(
-    spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID, type_id: int = JOIN_TYPE_ID
+    spark: SparkSession, location: str, group_id: int | None = None, type_id: int = JOIN_TYPE_ID
 ) -> DataFrame:
     """Pending subscribers that already have a Join activity too far from their subscriptions."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     pending = pending_of(t, group_id, type_id)
     acts = ops.source_activities(t.activity, t.activity_contact, type_id).where(
@@ -415,11 +428,12 @@ GROUP BY s.group_id
 def backfill_preview(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     type_id: int = JOIN_TYPE_ID,
     prefix: str = PETITION_PREFIX,
 ) -> DataFrame:
     """The Join activity an unlimited backfill would create for each pending subscriber."""
+    group_id = member_group(spark, group_id)
     return preview_of(load_tables(spark, location), group_id, type_id, prefix)
 
 
@@ -429,11 +443,12 @@ BACKFILL_PREVIEW_SQL = "WITH " + BACKFILL_CTE + " SELECT * FROM preview"
 def campaign_attribution_counts(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     type_id: int = JOIN_TYPE_ID,
     prefix: str = PETITION_PREFIX,
 ) -> DataFrame:
     """Pending subscribers a full backfill would credit to each campaign (NULL for none)."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     credited = ops.attribute_campaign(pending_of(t, group_id, type_id), t.contact, t.campaign, prefix)
     return credited.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("pending_contacts"))
@@ -496,11 +511,12 @@ FROM keyed k JOIN shared s USING (identifier_key)
 def join_offset_quantiles(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     type_id: int = JOIN_TYPE_ID,
     probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),
 ) -> DataFrame:
     """Approximate quantiles of the distance from Added events to the nearest Join."""
+    group_id = member_group(spark, group_id)
     near = nearest_offsets(load_tables(spark, location), group_id, type_id).where(
         F.col("nearest_seconds").isNotNull()
     )
@@ -523,8 +539,9 @@ def approx_subscribers_by_month(spark: SparkSession, location: str, rsd: float =
     )
 
 
-def community_size_by_month(spark: SparkSession, location: str, group_id: int = MEMBER_GROUP_ID) -> DataFrame:
+def community_size_by_month(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """How many contacts the history shows as members of the group at each month end."""
+    group_id = member_group(spark, group_id)
     return ops.members_by_month(load_tables(spark, location).subscription_history, group_id)
 
 
@@ -550,11 +567,12 @@ GROUP BY m.month
 def join_activity_duplicates(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     type_id: int = JOIN_TYPE_ID,
     tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Added events with more than one Join activity of their contact within the tolerance."""
+    group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     added = ops.added_history(t.subscription_history, group_id)
     acts = ops.source_activities(t.activity, t.activity_contact, type_id)

@@ -24,7 +24,6 @@ from rollcall.model import (
     BACKFILL_SUBJECT,
     COMPLETED_STATUS_ID,
     JOIN_TYPE_ID,
-    MEMBER_GROUP_ID,
     PETITION_PREFIX,
     SCHEMAS,
     SOURCE_ROLE,
@@ -37,6 +36,7 @@ from rollcall.operators.ids import next_activity_id
 from rollcall.plans.subscriptions import BACKFILL_CTE
 from rollcall.runtime import fresh_location
 from rollcall.sources.publish import path_exists, publish_changes, read_published
+from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
 
@@ -242,7 +242,7 @@ def start_backfill_stream(
     tables: Tables,
     source: str,
     work: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,
     tolerance: int = TOLERANCE_SECONDS,
     max_files_per_trigger: int | None = None,
@@ -257,6 +257,7 @@ def start_backfill_stream(
     every contact seen uncovered for the first time an activity id of its own in
     ``work/assigned``, so a Join keeps its id when a late row moves its date.
     """
+    group_id = member_group(spark, group_id)
     acts = ops.source_activities(tables.activity, tables.activity_contact, activity_type_id)
     events = (
         history_stream(spark, source, max_files_per_trigger)
@@ -351,10 +352,11 @@ def publish_backfill_stream(
 def backfill_stream(
     spark: SparkSession,
     location: str,
-    group_id: int = MEMBER_GROUP_ID,
+    group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,
 ) -> DataFrame:
     """Stream the location's history through the backfill, publish, and list the Joins."""
+    group_id = member_group(spark, group_id)
     tables = load_tables(spark, location)
     work = fresh_location(spark, "backfill-stream")
     _run(start_backfill_stream(spark, tables, history_source(location), work, group_id, activity_type_id))

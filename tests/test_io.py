@@ -79,3 +79,23 @@ def test_assign_ids_equals_global_rank(spark):
         (F.row_number().over(Window.orderBy("contact_id")) + 100).alias("id"), "contact_id"
     )
     assert sorted(map(tuple, numbered.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_jobs_take_group_and_type_name_from_settings(spark):
+    from rollcall.plans import cleanup as cleanup_plans
+    from rollcall.plans import reach as reach_plans
+    from rollcall.settings import ACTIVITY_TYPE_NAME_KEY, MEMBER_GROUP_KEY
+
+    base = write_location(cleanup_case(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/base")
+    assert reach_plans.reachable_count(spark, base).first()[0] == 3
+    spark.conf.set(MEMBER_GROUP_KEY, "43")
+    spark.conf.set(ACTIVITY_TYPE_NAME_KEY, "Farewell")
+    try:
+        assert reach_plans.reachable_count(spark, base).first()[0] == 1
+        found = cleanup_plans.ensure_activity_types(spark, base).collect()
+        assert [(r.name, r.created) for r in found] == [("Farewell", True)]
+        removed = cleanup_plans.cleanup_job(spark, base).collect()
+        assert [(r.contact_id, r.subject) for r in removed] == [(9, "is_deleted")]
+    finally:
+        spark.conf.unset(MEMBER_GROUP_KEY)
+        spark.conf.unset(ACTIVITY_TYPE_NAME_KEY)
