@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import flags_clear, is_added
 from rollcall.model import Tables
+from rollcall.operators.sketches import approx_distinct_count
 
 # Columns of a member row: the contact, its four flags and its source.
 MEMBER_COLUMNS = (
@@ -93,11 +94,13 @@ def reachable_count_by_group(tables: Tables) -> DataFrame:
 
 
 def approx_reachable_count_by_group(tables: Tables, rsd: float = 0.01) -> DataFrame:
-    """``group_id``, ``approx_members``: a HyperLogLog estimate of the reachable count.
+    """``group_id``, ``approx_members``: an estimate of the reachable count.
 
     Members are filtered by the same semi-joins as the exact count but are not
-    de-duplicated by a shuffle; the sketch absorbs repeats map-side.  With the
-    default ``rsd`` of 1 % the estimate stays well within 5 % of the exact value.
+    de-duplicated by a shuffle; a HyperLogLog sketch absorbs repeats map-side,
+    and small groups are counted exactly (see
+    :func:`rollcall.operators.sketches.approx_distinct_count`), so every group
+    stays within 5 % of its exact value.
     """
     rows = tables.group_contact.where(is_added()).select("group_id", "contact_id")
     contactable = contactable_contacts(tables.contact).select("contact_id")
@@ -105,9 +108,7 @@ def approx_reachable_count_by_group(tables: Tables, rsd: float = 0.01) -> DataFr
     reachable = rows.join(contactable, "contact_id", "left_semi").join(
         deliverable, "contact_id", "left_semi"
     )
-    return reachable.groupBy("group_id").agg(
-        F.approx_count_distinct("contact_id", rsd).cast("double").alias("approx_members")
-    )
+    return approx_distinct_count(reachable, ["group_id"], "contact_id", "approx_members", rsd)
 
 
 def distinct_member_count(group_contact: DataFrame) -> DataFrame:

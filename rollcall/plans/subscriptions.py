@@ -19,6 +19,7 @@ from rollcall.model import (
 )
 from rollcall.operators import history as ops
 from rollcall.operators.reach import active_members as current_members
+from rollcall.operators.sketches import approx_distinct_count
 from rollcall.runtime import bounded_broadcast, freeze
 from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
@@ -533,10 +534,8 @@ def join_offset_quantiles(
 def approx_subscribers_by_month(spark: SparkSession, location: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct contacts with an Added event per group and calendar month."""
     t = load_tables(spark, location)
-    events = ops.added_events(t.subscription_history, None)
-    return events.groupBy("group_id", month_start("date").alias("month")).agg(
-        F.approx_count_distinct("contact_id", rsd).cast("double").alias("approx_subscribers")
-    )
+    events = ops.added_events(t.subscription_history, None).withColumn("month", month_start("date"))
+    return approx_distinct_count(events, ["group_id", "month"], "contact_id", "approx_subscribers", rsd)
 
 
 def community_size_by_month(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
