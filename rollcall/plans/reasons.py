@@ -30,7 +30,7 @@ def subjects(t: Tables, group_id: int | None) -> DataFrame:
     return ops.reason_subjects(member_reasons(t, group_id))
 
 
-# Reason rows of group 42 in plain SQL, shared by several reference queries.
+# Reason rows of group 42 in plain SQL, shared by the SQL statements below.
 REASONS_CTE = """
 members AS (
   SELECT c.* FROM contact c
