@@ -26,7 +26,7 @@ from rollcall.functions.columns import (
     petition_source_key,
     within,
 )
-from rollcall.model import ADDED, BACKFILL_DEFAULT_LIMIT, SOURCE_ROLE, TOLERANCE_SECONDS
+from rollcall.model import ADDED, BACKFILL_DEFAULT_LIMIT, REMOVED, SOURCE_ROLE, TOLERANCE_SECONDS
 from rollcall.runtime import bounded_broadcast
 
 # Largest campaign dimension the attribution broadcasts; above it the lookup is
@@ -368,3 +368,45 @@ def repeated_joins(added: DataFrame, activities: DataFrame, tolerance: int = TOL
         .agg(F.count_distinct("activity_id").alias("join_activities"))
         .where(F.col("join_activities") > 1)
     )
+
+
+def changes_by_month(history: DataFrame) -> DataFrame:
+    """Distinct Added and Removed history events per group and calendar month.
+
+    Only dated rows with an exact label count; a repeated delivery counts once.
+    """
+    dated = history.where(F.col("date").isNotNull() & F.col("status").isin(ADDED, REMOVED))
+    return dated.groupBy("group_id", month_start("date").alias("month")).agg(
+        F.count_distinct(F.when(F.col("status") == ADDED, F.col("id"))).alias("added_events"),
+        F.count_distinct(F.when(F.col("status") == REMOVED, F.col("id"))).alias("removed_events"),
+    )
+
+
+def membership_drift(history: DataFrame, group_contact: DataFrame) -> DataFrame:
+    """Group and contact pairs where the history log and the membership table disagree.
+
+    The log says member when the pair's latest dated row (latest date, highest
+    id on ties) is exactly ``Added``; the table says member when the pair has a
+    row with status exactly ``Added``.  Both sides are reduced to one row per
+    pair before a full outer join on the pair.
+    """
+    latest = (
+        history.where(F.col("date").isNotNull())
+        .groupBy("group_id", "contact_id")
+        .agg(F.max(F.struct("date", "id", "status")).alias("_latest"))
+        .select("group_id", "contact_id", F.col("_latest.status").alias("history_status"))
+    )
+    current = (
+        group_contact.where(is_added())
+        .select("group_id", "contact_id")
+        .distinct()
+        .withColumn("current_added", F.lit(True))
+    )
+    joined = latest.join(current, ["group_id", "contact_id"], "full_outer").select(
+        "group_id",
+        "contact_id",
+        "history_status",
+        F.coalesce("current_added", F.lit(False)).alias("current_added"),
+    )
+    says_member = F.coalesce(F.col("history_status") == F.lit(ADDED), F.lit(False))
+    return joined.where(says_member != F.col("current_added"))

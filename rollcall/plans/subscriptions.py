@@ -585,3 +585,40 @@ FROM added e JOIN acts a ON a.contact_id = e.contact_id
   AND a.activity_date_time BETWEEN e.date - INTERVAL 60 SECOND AND e.date + INTERVAL 60 SECOND
 GROUP BY e.id, e.contact_id, e.date HAVING count(DISTINCT a.activity_id) > 1"""
 )
+
+
+def membership_changes_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Added and Removed events per group and calendar month, for growth and churn charts."""
+    return ops.changes_by_month(load_tables(spark, location).subscription_history)
+
+
+MEMBERSHIP_CHANGES_BY_MONTH_SQL = """
+SELECT group_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(DISTINCT CASE WHEN status = 'Added' THEN id END) AS added_events,
+       count(DISTINCT CASE WHEN status = 'Removed' THEN id END) AS removed_events
+FROM subscription_history
+WHERE date IS NOT NULL AND status IN ('Added', 'Removed')
+GROUP BY 1, 2
+"""
+
+
+def membership_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs whose latest history status and current membership disagree about being Added."""
+    t = load_tables(spark, location)
+    return ops.membership_drift(t.subscription_history, t.group_contact)
+
+
+MEMBERSHIP_DRIFT_SQL = """
+WITH latest AS (
+  SELECT group_id, contact_id, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, contact_id ORDER BY date DESC, id DESC) AS rn
+    FROM subscription_history WHERE date IS NOT NULL
+  ) WHERE rn = 1
+), cur AS (
+  SELECT DISTINCT group_id, contact_id FROM group_contact WHERE status = 'Added'
+)
+SELECT coalesce(l.group_id, c.group_id) AS group_id, coalesce(l.contact_id, c.contact_id) AS contact_id,
+       l.status AS history_status, c.contact_id IS NOT NULL AS current_added
+FROM latest l FULL OUTER JOIN cur c ON l.group_id = c.group_id AND l.contact_id = c.contact_id
+WHERE coalesce(l.status = 'Added', false) <> (c.contact_id IS NOT NULL)
+"""

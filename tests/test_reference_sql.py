@@ -53,6 +53,8 @@ CASES = [
     (subscriptions, "ambiguous_campaigns"),
     (subscriptions, "community_size_by_month"),
     (subscriptions, "join_activity_duplicates"),
+    (subscriptions, "membership_changes_by_month"),
+    (subscriptions, "membership_drift"),
     (cleanup, "mark_removed"),
     (cleanup, "append_removal_history"),
     (cleanup, "ensure_activity_types"),
