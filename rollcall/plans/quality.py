@@ -67,37 +67,40 @@ WHERE date IS NULL OR status IS NULL OR status NOT IN ('Added', 'Removed', 'Pend
 """
 
 
-def _stack(table: str, counts: DataFrame, checks: list[str]) -> DataFrame:
-    """Turn a one-row frame of counts into rows ``table_name, check_name, problem_rows``."""
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("check_name"),
-                F.coalesce(F.col(name), F.lit(0)).cast("long").alias("problem_rows"),
-            )
-            for name in checks
-        ]
-    )
-    return counts.select(F.inline(pairs))
-
-
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` holds."""
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _with_known(rows: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
-    """Mark each row whose ``column`` names an existing key (NULL never does)."""
-    known = keys.distinct().withColumn(flag, F.lit(1))
-    return rows.join(known, rows[column] == known["_key"], "left").drop("_key")
+def _check(table: str, check: str, value: DataFrame) -> DataFrame:
+    """One report row from a one-row, one-column count."""
+    return value.select(
+        F.lit(table).alias("table_name"),
+        F.lit(check).alias("check_name"),
+        F.coalesce(F.col(value.columns[0]), F.lit(0)).cast("long").alias("problem_rows"),
+    )
+
+
+def unknown_references(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """One row: how many of ``rows`` name in ``column`` a key missing from ``keys`` (NULL included).
+
+    Rows are counted per referenced key first, so a key that a third of the
+    rows share reaches the anti-join as a single row.
+    """
+    per_key = rows.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    known = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
+    return per_key.join(known, "_key", "left_anti").agg(F.sum("_n").alias("n"))
+
+
+def repeated_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: rows beyond the first of each distinct key."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).alias("n"))
 
 
 def table_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """Count, table by table, the kinds of dirty rows the jobs must survive."""
     t = load(spark, location)
-    contacts = t.contact.select(F.col("id").alias("_key"))
-
+    contacts = t.contact.select("id")
     flag_null = None
     flag_odd = None
     for name in FLAG_COLUMNS:
@@ -105,80 +108,43 @@ def table_quality_report(spark: SparkSession, location: str) -> DataFrame:
         is_odd = F.col(name).isNotNull() & ~F.col(name).isin(0, 1)
         flag_null = is_null if flag_null is None else flag_null | is_null
         flag_odd = is_odd if flag_odd is None else flag_odd | is_odd
-    contact = t.contact.agg(count_if(flag_null).alias("null_flag"), count_if(flag_odd).alias("odd_flag"))
-
-    email = _with_known(t.email, contacts, "contact_id", "_c").agg(
-        count_if(F.col("_c").isNull()).alias("orphan_contact"),
-        count_if(F.col("on_hold").isNull()).alias("null_on_hold"),
-    )
-
-    memberships = (
-        _with_known(t.group_contact, contacts, "contact_id", "_c")
-        .groupBy("contact_id", "group_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            count_if(F.col("_c").isNull()).alias("_orphan"),
-            count_if(F.col("status").isNull()).alias("_null_status"),
-        )
-        .agg(
-            F.sum("_orphan").alias("orphan_contact"),
-            F.sum(F.col("_n") - 1).alias("repeated_membership"),
-            F.sum("_null_status").alias("null_status"),
-        )
-    )
-
-    history = (
-        _with_known(t.subscription_history, contacts, "contact_id", "_c")
-        .groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            count_if(F.col("_c").isNull()).alias("_orphan"),
-            count_if(F.col("date").isNull()).alias("_null_date"),
-        )
-        .agg(
-            F.sum("_orphan").alias("orphan_contact"),
-            F.sum(F.col("_n") - 1).alias("repeated_row"),
-            F.sum("_null_date").alias("null_date"),
-        )
-    )
-
-    activities = t.activity.select(F.col("id").alias("_key"))
-    links = _with_known(
-        _with_known(t.activity_contact, contacts, "contact_id", "_c"),
-        activities,
-        "activity_id",
-        "_a",
-    )
-    link_counts = (
-        links.groupBy("activity_id", "contact_id", "record_type_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            count_if(F.col("_c").isNull()).alias("_orphan"),
-            count_if(F.col("_a").isNull()).alias("_orphan_activity"),
-        )
-        .agg(
-            F.sum("_orphan").alias("orphan_contact"),
-            F.sum(F.col("_n") - 1).alias("repeated_row"),
-            F.sum("_orphan_activity").alias("orphan_activity"),
-        )
-    )
-
-    campaigns = t.campaign.select(F.col("id").alias("_key"))
-    activity = _with_known(t.activity, campaigns, "campaign_id", "_k").agg(
-        count_if(F.col("campaign_id").isNotNull() & F.col("_k").isNull()).alias("unknown_campaign")
-    )
-
-    parts = [
-        _stack("contact", contact, ["null_flag", "odd_flag"]),
-        _stack("email", email, ["orphan_contact", "null_on_hold"]),
-        _stack("group_contact", memberships, ["orphan_contact", "repeated_membership", "null_status"]),
-        _stack("subscription_history", history, ["orphan_contact", "repeated_row", "null_date"]),
-        _stack("activity_contact", link_counts, ["orphan_contact", "repeated_row", "orphan_activity"]),
-        _stack("activity", activity, ["unknown_campaign"]),
+    checks = [
+        _check("contact", "null_flag", t.contact.agg(count_if(flag_null))),
+        _check("contact", "odd_flag", t.contact.agg(count_if(flag_odd))),
+        _check("email", "orphan_contact", unknown_references(t.email, "contact_id", contacts)),
+        _check("email", "null_on_hold", t.email.agg(count_if(F.col("on_hold").isNull()))),
+        _check("group_contact", "orphan_contact", unknown_references(t.group_contact, "contact_id", contacts)),
+        _check("group_contact", "repeated_membership", repeated_rows(t.group_contact, ["contact_id", "group_id"])),
+        _check("group_contact", "null_status", t.group_contact.agg(count_if(F.col("status").isNull()))),
+        _check(
+            "subscription_history",
+            "orphan_contact",
+            unknown_references(t.subscription_history, "contact_id", contacts),
+        ),
+        _check("subscription_history", "repeated_row", repeated_rows(t.subscription_history, ["id"])),
+        _check("subscription_history", "null_date", t.subscription_history.agg(count_if(F.col("date").isNull()))),
+        _check("activity_contact", "orphan_contact", unknown_references(t.activity_contact, "contact_id", contacts)),
+        _check(
+            "activity_contact",
+            "repeated_row",
+            repeated_rows(t.activity_contact, ["activity_id", "contact_id", "record_type_id"]),
+        ),
+        _check(
+            "activity_contact",
+            "orphan_activity",
+            unknown_references(t.activity_contact, "activity_id", t.activity.select("id")),
+        ),
+        _check(
+            "activity",
+            "unknown_campaign",
+            unknown_references(
+                t.activity.where(F.col("campaign_id").isNotNull()), "campaign_id", t.campaign.select("id")
+            ),
+        ),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    out = checks[0]
+    for check in checks[1:]:
+        out = out.unionByName(check)
     return out
 
 
