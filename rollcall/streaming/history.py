@@ -35,18 +35,21 @@ from rollcall.operators import writes
 from rollcall.operators.ids import next_activity_id
 from rollcall.plans.subscriptions import BACKFILL_CTE
 from rollcall.runtime import fresh_location
-from rollcall.sources.publish import path_exists, publish_changes, read_published
+from rollcall.sources.publish import path_exists, publish_changes, read_published, source_paths
 from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
 
-def history_source(location: str) -> str:
-    """Stream path of a location's history table: its folder of files, or the one file.
+def history_source(spark: SparkSession, location: str) -> str:
+    """Stream path of a location's history table, plain table folder or published run.
 
-    A file source needs a folder or a glob; the bracket glob matches exactly the
-    ``subscription_history.parquet`` entry, file or folder.
+    A file source needs a folder or a glob; bracketing the first letter of the
+    last path element gives a glob that matches exactly that entry, whether it
+    is a single file or a folder of files.
     """
-    return f"{location.rstrip('/')}/[s]ubscription_history.parquet"
+    path = source_paths(spark, location)["subscription_history"].rstrip("/")
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/[{name[0]}]{name[1:]}"
 
 
 def history_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -114,7 +117,7 @@ def history_ingest_stream(spark: SparkSession, location: str) -> DataFrame:
     """Ingest the location's history as a stream and return the ingested table."""
     work = fresh_location(spark, "history-ingest")
     target = f"{work}/history"
-    _run(start_history_ingest(spark, history_source(location), target, f"{work}/checkpoint"))
+    _run(start_history_ingest(spark, history_source(spark, location), target, f"{work}/checkpoint"))
     return spark.read.schema(SCHEMAS["subscription_history"]).parquet(target)
 
 
@@ -166,7 +169,7 @@ def added_events_per_day_stream(spark: SparkSession, location: str) -> DataFrame
     """Stream the location's history and return Added events per group and day."""
     work = fresh_location(spark, "added-per-day")
     target = f"{work}/counts"
-    _run(start_added_events_per_day(spark, history_source(location), target, f"{work}/checkpoint"))
+    _run(start_added_events_per_day(spark, history_source(spark, location), target, f"{work}/checkpoint"))
     return added_events_per_day_view(spark, target)
 
 
@@ -226,7 +229,7 @@ def latest_membership_status_stream(spark: SparkSession, location: str) -> DataF
     """Stream the location's history and return each contact's latest status per group."""
     work = fresh_location(spark, "latest-status")
     target = f"{work}/latest"
-    _run(start_latest_membership_status(spark, history_source(location), target, f"{work}/checkpoint"))
+    _run(start_latest_membership_status(spark, history_source(spark, location), target, f"{work}/checkpoint"))
     return latest_membership_status_view(spark, target)
 
 
@@ -359,7 +362,7 @@ def backfill_stream(
     group_id = member_group(spark, group_id)
     tables = load_tables(spark, location)
     work = fresh_location(spark, "backfill-stream")
-    _run(start_backfill_stream(spark, tables, history_source(location), work, group_id, activity_type_id))
+    _run(start_backfill_stream(spark, tables, history_source(spark, location), work, group_id, activity_type_id))
     out = publish_backfill_stream(spark, tables, location, work, f"{work}/published", activity_type_id)
     return _published_joins(spark, out, tables, work)
 
