@@ -88,7 +88,7 @@ def source_activities(activity: DataFrame, activity_contact: DataFrame, type_id:
     return links.join(acts, "activity_id", "inner").distinct()
 
 
-def _bucketed_matches(
+def band_matches(
     events: DataFrame,
     activities: DataFrame,
     tolerance: int,
@@ -134,7 +134,7 @@ def covered_contacts(
     by_group: bool = False,
 ) -> DataFrame:
     """Subscribers with any Added event within ``tolerance`` of one of their source activities."""
-    matched = _bucketed_matches(added, activities, tolerance, "left_semi")
+    matched = band_matches(added, activities, tolerance, "left_semi")
     return matched.select(*_by(by_group)).distinct()
 
 
@@ -362,7 +362,7 @@ def repeated_joins(added: DataFrame, activities: DataFrame, tolerance: int = TOL
     ``added`` holds distinct events (``id``, ``contact_id``, ``date``).  Adds
     ``join_activities``, the number of distinct such activities.
     """
-    matched = _bucketed_matches(added.select("id", "contact_id", "date"), activities, tolerance, "inner")
+    matched = band_matches(added.select("id", "contact_id", "date"), activities, tolerance, "inner")
     return (
         matched.groupBy("id", "contact_id", "date")
         .agg(F.count_distinct("activity_id").alias("join_activities"))

@@ -140,7 +140,7 @@ def join_backfill_every_group(
         F.col("joined_at").alias("activity_date_time"),
     )
     edges = (
-        ops._bucketed_matches(candidate_events, firsts, tolerance, "inner")
+        ops.band_matches(candidate_events, firsts, tolerance, "inner")
         .where(F.col("group_id") > F.col("activity_id"))
         .select("contact_id", F.col("activity_id").alias("from_group"), "group_id")
         .distinct()

@@ -32,7 +32,7 @@ from rollcall.model import (
 )
 from rollcall.operators import history as ops
 from rollcall.operators import writes
-from rollcall.operators.ids import next_activity_id
+from rollcall.operators.ids import assign_ids, next_activity_id
 from rollcall.plans.subscriptions import BACKFILL_CTE
 from rollcall.runtime import fresh_location
 from rollcall.sources.publish import path_exists, publish_changes, read_published, source_paths
@@ -268,7 +268,7 @@ def start_backfill_stream(
         .where(is_added() & F.col("date").isNotNull() & (F.col("group_id") == group_id))
         .select("id", "contact_id", "date")
     )
-    matched = ops._bucketed_matches(events, acts, tolerance, "left")
+    matched = ops.band_matches(events, acts, tolerance, "left")
     per_contact = matched.groupBy("contact_id").agg(
         F.min("date").alias("joined_at"),
         F.max(F.col("activity_id").isNotNull()).alias("covered"),
@@ -287,7 +287,7 @@ def start_backfill_stream(
             .select("contact_id")
             .join(earlier.select("contact_id"), "contact_id", "left_anti")
         )
-        numbered = writes.assign_ids(fresh, ["contact_id"], start, "activity_id")
+        numbered = assign_ids(fresh, ["contact_id"], start, "activity_id")
         numbered.select("contact_id", "activity_id").write.mode("overwrite").parquet(
             f"{assigned_dir}/batch_id={batch_id}"
         )
