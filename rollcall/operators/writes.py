@@ -41,34 +41,25 @@ def mark_removed(
     ``group_id`` and ``contact_id`` pairs.  Only rows of the affected group are
     joined; the rest pass through without a shuffle.
     """
-    cols = _columns("group_contact")
     if group_id is None:
         hits = batch.select("group_id", "contact_id").distinct().withColumn("_hit", F.lit(True))
         joined = group_contact.join(
             bounded_broadcast(hits, BATCH_BROADCAST_ROWS, batch_rows), ["group_id", "contact_id"], "left"
         )
-        return joined.select(
-            *[
-                F.when(F.col("_hit"), F.lit(REMOVED)).otherwise(F.col("status")).alias("status")
-                if c == "status"
-                else F.col(c)
-                for c in cols
-            ]
-        )
+        return _removed_where_hit(joined)
     in_group = F.col("group_id") == F.lit(group_id)
     hits = batch.select("contact_id").distinct().withColumn("_hit", F.lit(True))
     touched = group_contact.where(in_group).join(
         bounded_broadcast(hits, BATCH_BROADCAST_ROWS, batch_rows), "contact_id", "left"
-    ).select(
-        *[
-            F.when(F.col("_hit"), F.lit(REMOVED)).otherwise(F.col("status")).alias("status")
-            if c == "status"
-            else F.col(c)
-            for c in cols
-        ]
     )
     untouched = group_contact.where(~F.coalesce(in_group, F.lit(False)))
-    return untouched.unionByName(touched)
+    return untouched.unionByName(_removed_where_hit(touched))
+
+
+def _removed_where_hit(joined: DataFrame) -> DataFrame:
+    """Membership columns, with status ``Removed`` on rows the batch hit."""
+    status = F.when(F.col("_hit"), F.lit(REMOVED)).otherwise(F.col("status")).alias("status")
+    return joined.select(*[status if c == "status" else F.col(c) for c in _columns("group_contact")])
 
 
 def rank_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
