@@ -129,14 +129,16 @@ def jdbc_tables(
             reader = reader.option("dbtable", source)
         has_id = any(f.name == "id" for f in SCHEMAS[name].fields)
         if partitions > 1 and has_id and name not in queries:
-            bounds = (
-                reader.load().agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-            )
-            if bounds is not None and bounds["lo"] is not None:
+            # The database computes the id range itself; one small row comes back.
+            ranger = spark.read.format("jdbc").option("url", url)
+            for key, value in props.items():
+                ranger = ranger.option(key, value)
+            bounds = ranger.option("query", f"SELECT MIN(id), MAX(id) FROM {source}").load().first()
+            if bounds is not None and bounds[0] is not None:
                 reader = (
                     reader.option("partitionColumn", "id")
-                    .option("lowerBound", str(bounds["lo"]))
-                    .option("upperBound", str(bounds["hi"] + 1))
+                    .option("lowerBound", str(bounds[0]))
+                    .option("upperBound", str(bounds[1] + 1))
                     .option("numPartitions", str(partitions))
                 )
         frames[name] = conform(reader.load(), name)
