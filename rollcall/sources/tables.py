@@ -112,7 +112,11 @@ def jdbc_tables(
     ``<prefix>contact``).  Tables with an ``id`` column are split into
     ``partitions`` ranges of ``id`` read in parallel; ``queries`` may replace a
     table by a SELECT (for example a view of ``option_value`` joined to its
-    option group names).  Times are read without zone.
+    option group names).  Times are read without zone.  Column names are
+    matched case-insensitively; small integer types widen to the schema's.  A
+    MySQL driver reads ``TINYINT(1)`` flags as booleans unless
+    ``properties={"tinyInt1isBit": "false"}`` is passed, which the schema check
+    would reject.
     """
     props = {"preferTimestampNTZ": "true"}
     props.update(properties or {})
