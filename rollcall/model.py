@@ -11,7 +11,7 @@ new DataFrames.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -151,6 +151,8 @@ class RunResult:
     worked on, ``first_new_ids`` maps each appended table to the smallest id an
     appended row may carry, and ``appended`` holds the frozen new rows of each
     appended table together with the contact (and group) they belong to.
+    ``additions`` holds the same new rows with exactly the table's columns, for
+    publishing an appended table as its old folders plus one new folder.
     """
 
     tables: Tables
@@ -160,3 +162,4 @@ class RunResult:
     batch: DataFrame
     first_new_ids: dict[str, int]
     appended: dict[str, DataFrame]
+    additions: dict[str, DataFrame] = field(default_factory=dict)

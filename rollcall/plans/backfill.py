@@ -47,8 +47,9 @@ def _append(tables: Tables, batch: DataFrame, activity_type_id: int, started: fl
     first_activity = next_activity_id(tables.activity, tables.activity_contact)
     new_activities = writes.append_join_activities(batch, activity_type_id, first_activity)
     links = writes.link_activity_contacts(new_activities)
+    additions = {"activity": writes.activity_rows(new_activities), "activity_contact": links}
     new_tables = tables.with_changes(
-        activity=tables.activity.unionByName(writes.activity_rows(new_activities)),
+        activity=tables.activity.unionByName(additions["activity"]),
         activity_contact=tables.activity_contact.unionByName(links),
     )
     return RunResult(
@@ -59,6 +60,7 @@ def _append(tables: Tables, batch: DataFrame, activity_type_id: int, started: fl
         batch=batch,
         first_new_ids={"activity": first_activity},
         appended={"activity": new_activities},
+        additions=additions,
     )
 
 
@@ -231,12 +233,14 @@ def resume_backfill(
     """Run the backfill from the newest published run of ``store`` (or ``base``) and publish the next.
 
     Folders of runs that stopped before their completion marker are ignored,
-    so no contact ever gets a second backfilled Join for the same date.
+    so no contact ever gets a second backfilled Join for the same date.  Only
+    the new activities and links are written; the published tables list the
+    old folders plus the new one.
     """
     group_id = member_group(spark, group_id)
     start, out, seq = next_run(spark, store, base)
     result = join_backfill(load_tables(spark, start), activity_type_id, group_id, limit)
-    publish_changes(spark, result.tables, result.changed, start, out, seq)
+    publish_changes(spark, result.tables, result.changed, start, out, seq, appended=result.additions)
     return result, out
 
 

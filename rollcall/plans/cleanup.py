@@ -104,11 +104,16 @@ def cleanup(
     option_value, type_id = leave_type(tables.option_value, activity_type_name)
     new_activities = writes.append_leave_activities(batch, type_id, ts, first_activity)
     links = writes.link_activity_contacts(new_activities)
+    additions = {
+        "subscription_history": new_history,
+        "activity": writes.activity_rows(new_activities),
+        "activity_contact": links,
+    }
     new_tables = tables.with_changes(
         group_contact=group_contact,
         subscription_history=tables.subscription_history.unionByName(new_history),
         option_value=option_value,
-        activity=tables.activity.unionByName(writes.activity_rows(new_activities)),
+        activity=tables.activity.unionByName(additions["activity"]),
         activity_contact=tables.activity_contact.unionByName(links),
     )
     return RunResult(
@@ -119,6 +124,7 @@ def cleanup(
         batch=batch,
         first_new_ids={"subscription_history": first_history, "activity": first_activity},
         appended={"subscription_history": new_history, "activity": new_activities},
+        additions=additions,
     )
 
 
@@ -216,13 +222,17 @@ def resume_cleanup(
     """Run cleanup from the newest published run of ``store`` (or ``base``) and publish the next.
 
     Folders of runs that stopped before their completion marker are ignored,
-    so a rerun equals one uninterrupted run and never repeats a removal.
+    so a rerun equals one uninterrupted run and never repeats a removal.  The
+    appended tables are published as their old folders plus this run's new
+    rows, so a run writes in proportion to its batch (plus the rewritten
+    memberships); :func:`rollcall.sources.publish.compact` rewrites a long
+    chain whole.
     """
     group_id = member_group(spark, group_id)
     activity_type_name = leave_type_name(spark, activity_type_name)
     start, out, seq = next_run(spark, store, base)
     result = cleanup(load_tables(spark, start), group_id, limit, activity_type_name, run_ts)
-    publish_changes(spark, result.tables, result.changed, start, out, seq)
+    publish_changes(spark, result.tables, result.changed, start, out, seq, appended=result.additions)
     return result, out
 
 

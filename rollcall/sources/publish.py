@@ -7,6 +7,12 @@ folder for changed tables, the input's for the others.  A folder without a
 marker is not published and is never read, so a run that fails part-way
 publishes nothing and leaves its input untouched.
 
+An append-only table may also be published as its parent's folders plus one
+folder holding only the rows this run appended, so a run writes in proportion to
+its batch rather than to the table; the marker then lists every folder of the
+table and readers take their union.  :func:`compact` writes a location's tables
+whole again when such a chain grows long.
+
 A *run store* is a folder of published runs, ``run-<seq>-<id>``.  Jobs that must
 survive a stop start from the published run with the highest sequence number
 (or from the base location when none exists) and publish the next one.
@@ -19,7 +25,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.model import TABLE_NAMES, Tables, schema_of
 from rollcall.sources.tables import read_table, table_path
@@ -60,17 +66,22 @@ def published_marker(spark: SparkSession, location: str):
     return rows[0] if rows else None
 
 
-def published_paths(spark: SparkSession, location: str) -> dict[str, str] | None:
-    """Where each table of a published run lives, or None for a plain location."""
+def published_paths(spark: SparkSession, location: str) -> dict[str, list[str]] | None:
+    """The folders of each table of a published run, or None for a plain location."""
     marker = published_marker(spark, location)
-    return None if marker is None else json.loads(marker["tables"])
+    if marker is None:
+        return None
+    return {
+        name: [where] if isinstance(where, str) else list(where)
+        for name, where in json.loads(marker["tables"]).items()
+    }
 
 
-def source_paths(spark: SparkSession, location: str) -> dict[str, str]:
+def source_paths(spark: SparkSession, location: str) -> dict[str, list[str]]:
     """Table folders of ``location``, published run or plain table folder."""
     paths = published_paths(spark, location)
     if paths is None:
-        paths = {name: table_path(location, name) for name in TABLE_NAMES}
+        paths = {name: [table_path(location, name)] for name in TABLE_NAMES}
     return paths
 
 
@@ -81,18 +92,23 @@ def publish_changes(
     parent: str,
     out_dir: str,
     seq: int = 1,
+    appended: dict[str, DataFrame] | None = None,
 ) -> str:
-    """Write the ``changed`` tables whole into the fresh folder ``out_dir``.
+    """Write the ``changed`` tables into the fresh folder ``out_dir``.
 
     ``parent`` is the location the run read; unchanged tables are taken from
-    it.  The completion marker is written after every table is complete.  An
-    existing ``out_dir`` is an error.  Returns ``out_dir``.
+    it.  A changed table found in ``appended`` (its new rows only) is published
+    as the parent's folders plus one folder of those rows; every other changed
+    table is written whole.  The completion marker is written after every
+    table is complete.  An existing ``out_dir`` is an error.  Returns
+    ``out_dir``.
     """
     out_dir = out_dir.rstrip("/")
     if path_exists(spark, out_dir):
         raise AlreadyExists(f"{out_dir} exists; a publish never overwrites")
     paths = dict(source_paths(spark, parent))
-    frames = tables.as_dict()
+    appended = appended or {}
+    frames = {name: appended.get(name, df) for name, df in tables.as_dict().items()}
     targets = {name: f"{out_dir}/{name}" for name in changed}
 
     def write(name: str) -> None:
@@ -103,7 +119,8 @@ def publish_changes(
     with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
         for done in [pool.submit(write, name) for name in targets]:
             done.result()
-    paths.update(targets)
+    for name, target in targets.items():
+        paths[name] = paths[name] + [target] if name in appended else [target]
     marker = spark.createDataFrame(
         [
             (
@@ -148,3 +165,17 @@ def next_run(spark: SparkSession, store: str, base: str) -> tuple[str, str, int]
     start, seq = (base, 1) if latest is None else (latest["location"], latest["seq"] + 1)
     out = f"{store.rstrip('/')}/run-{seq:06d}-{uuid.uuid4().hex[:12]}"
     return start, out, seq
+
+
+def compact(spark: SparkSession, location: str, out_dir: str, seq: int = 1) -> str:
+    """Publish every table of ``location`` whole, one folder each, into ``out_dir``.
+
+    Use it when appended tables of a run chain have gathered many folders.
+    """
+    tables = Tables(
+        **{
+            name: read_table(spark, where, name)
+            for name, where in source_paths(spark, location).items()
+        }
+    )
+    return publish_changes(spark, tables, TABLE_NAMES, location, out_dir, seq)

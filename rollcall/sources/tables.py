@@ -65,8 +65,10 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(path), table)
+def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
+    """One table from one Parquet file or folder, or the union of several folders."""
+    folders = [paths] if isinstance(paths, str) else list(paths)
+    return conform(spark.read.parquet(*folders), table)
 
 
 def load_tables(spark: SparkSession, location: str) -> Tables:

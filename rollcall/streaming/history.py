@@ -40,24 +40,38 @@ from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
 
-def history_source(spark: SparkSession, location: str) -> str:
-    """Stream path of a location's history table, plain table folder or published run.
+def history_source(spark: SparkSession, location: str) -> list[str]:
+    """Stream paths of a location's history table, plain table folder or published run.
 
     A file source needs a folder or a glob; bracketing the first letter of the
     last path element gives a glob that matches exactly that entry, whether it
-    is a single file or a folder of files.
+    is a single file or a folder of files.  A published table may span several
+    folders; each becomes one source of the stream.
     """
-    path = source_paths(spark, location)["subscription_history"].rstrip("/")
-    parent, _, name = path.rpartition("/")
-    return f"{parent}/[{name[0]}]{name[1:]}"
+    globs = []
+    for path in source_paths(spark, location)["subscription_history"]:
+        parent, _, name = path.rstrip("/").rpartition("/")
+        globs.append(f"{parent}/[{name[0]}]{name[1:]}")
+    return globs
 
 
-def history_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscription history rows as a stream, with the table's fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS["subscription_history"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+def history_stream(
+    spark: SparkSession, source: str | list[str], max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Subscription history rows as a stream, with the table's fixed schema.
+
+    ``source`` is a folder or glob, or a list of them read as one stream.
+    """
+    streams = []
+    for path in [source] if isinstance(source, str) else source:
+        reader = spark.readStream.schema(SCHEMAS["subscription_history"])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        streams.append(reader.parquet(path))
+    out = streams[0]
+    for more in streams[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def _run(query: StreamingQuery) -> None:
@@ -91,7 +105,7 @@ def _read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
 
 def start_history_ingest(
     spark: SparkSession,
-    source: str,
+    source: str | list[str],
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -129,7 +143,7 @@ DAY_COUNTS_SCHEMA = "group_id BIGINT, day DATE, added_events BIGINT"
 
 def start_added_events_per_day(
     spark: SparkSession,
-    source: str,
+    source: str | list[str],
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -184,7 +198,7 @@ LATEST_SCHEMA = (
 
 def start_latest_membership_status(
     spark: SparkSession,
-    source: str,
+    source: str | list[str],
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -243,7 +257,7 @@ ASSIGNED_SCHEMA = "contact_id BIGINT, activity_id BIGINT"
 def start_backfill_stream(
     spark: SparkSession,
     tables: Tables,
-    source: str,
+    source: str | list[str],
     work: str,
     group_id: int | None = None,
     activity_type_id: int = JOIN_TYPE_ID,

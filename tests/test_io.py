@@ -99,3 +99,26 @@ def test_jobs_take_group_and_type_name_from_settings(spark):
     finally:
         spark.conf.unset(MEMBER_GROUP_KEY)
         spark.conf.unset(ACTIVITY_TYPE_NAME_KEY)
+
+
+def test_run_chain_appends_folders_and_compacts(spark):
+    from rollcall.sources.publish import compact, source_paths
+
+    base = write_location(cleanup_case(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/base")
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    full = cleanup(load_tables(spark, base), 42, None, run_ts=RUN_TS)
+    out = None
+    while True:
+        result, out = resume_cleanup(spark, base, store, 42, 2, run_ts=RUN_TS)
+        if result.count == 0:
+            break
+    paths = source_paths(spark, out)
+    assert len(paths["subscription_history"]) == 6 and len(paths["group_contact"]) == 1
+    chained = load_tables(spark, out)
+    for name in ("group_contact", "subscription_history", "activity", "activity_contact"):
+        assert sorted(map(tuple, getattr(chained, name).collect())) == sorted(
+            map(tuple, getattr(full.tables, name).collect())
+        ), name
+    compacted = compact(spark, out, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/compact")
+    assert all(len(v) == 1 for v in source_paths(spark, compacted).values())
+    assert load_tables(spark, compacted).activity.count() == chained.activity.count()
