@@ -3,11 +3,13 @@
     python -m rollcall count   --tables /data/crm [--group 42]
     python -m rollcall cleanup --tables /data/crm --store /data/crm-runs [--group 42] [--limit 100]
     python -m rollcall join    --tables /data/crm --store /data/crm-runs --activity-type-id 57 [--limit 1000]
+    python -m rollcall compact --tables /data/crm-runs/run-000042-... --out /data/crm-compact
 
 ``cleanup`` and ``join`` start from the newest published run in ``--store`` (the
 base tables when there is none) and publish the next run there; a run that
 stops part-way publishes nothing and the next call starts over from the same
-place.  Each command prints one JSON line: the count and the elapsed seconds.
+place.  ``compact`` rewrites a location's tables whole, one folder each.  Each
+command prints one JSON line: the count (or location) and the elapsed seconds.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from rollcall.plans.backfill import resume_backfill
 from rollcall.plans.cleanup import resume_cleanup
 from rollcall.plans.reach import reachable_count
 from rollcall.settings import member_group
+from rollcall.sources.publish import compact
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     join.add_argument("--group", type=int)
     join.add_argument("--activity-type-id", type=int, required=True)
     join.add_argument("--limit", type=int, default=BACKFILL_DEFAULT_LIMIT)
+    squash = sub.add_parser("compact", help="rewrite a location's tables one folder each")
+    squash.add_argument("--tables", required=True)
+    squash.add_argument("--out", required=True)
     return parser
 
 
@@ -58,6 +64,8 @@ def main(argv: list[str] | None = None) -> dict:
             spark, args.tables, args.store, member_group(spark, args.group), args.limit, run_ts=args.run_ts
         )
         out = {"count": result.count, "location": location}
+    elif args.command == "compact":
+        out = {"location": compact(spark, args.tables, args.out)}
     else:
         result, location = resume_backfill(
             spark, args.tables, args.store, member_group(spark, args.group), args.activity_type_id, args.limit

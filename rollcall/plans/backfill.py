@@ -191,7 +191,7 @@ def run_and_publish(
 ) -> tuple[RunResult, str]:
     result = join_backfill(load_tables(spark, location), activity_type_id, group_id, limit)
     out = out_dir or fresh_location(spark, "backfill")
-    publish_changes(spark, result.tables, result.changed, location, out)
+    publish_changes(spark, result.tables, result.changed, location, out, appended=result.additions)
     return result, out
 
 
@@ -218,7 +218,7 @@ def join_backfill_all_groups(
     """Backfill every group in ascending order, publish once, and list what was created."""
     result = join_backfill_every_group(load_tables(spark, location), activity_type_id)
     out = out_dir or fresh_location(spark, "backfill")
-    publish_changes(spark, result.tables, result.changed, location, out)
+    publish_changes(spark, result.tables, result.changed, location, out, appended=result.additions)
     return backfill_report(spark, out, result)
 
 

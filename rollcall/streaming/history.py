@@ -345,7 +345,11 @@ def publish_backfill_stream(
     out_dir: str,
     activity_type_id: int = JOIN_TYPE_ID,
 ) -> str:
-    """Publish the given activity tables plus the streamed Join activities and their links."""
+    """Publish the given activity tables plus the streamed Join activities and their links.
+
+    Only the new activities and links are written; the published tables list
+    the given folders plus the new one.
+    """
     view = backfill_stream_view(spark, tables, work)
     new_activities = view.select(
         F.col("activity_id").alias("id"),
@@ -357,13 +361,17 @@ def publish_backfill_stream(
         F.lit(None).cast("string").alias("details"),
         "contact_id",
     )
+    additions = {
+        "activity": writes.activity_rows(new_activities),
+        "activity_contact": writes.link_activity_contacts(new_activities),
+    }
     new_tables = tables.with_changes(
-        activity=tables.activity.unionByName(writes.activity_rows(new_activities)),
-        activity_contact=tables.activity_contact.unionByName(
-            writes.link_activity_contacts(new_activities)
-        ),
+        activity=tables.activity.unionByName(additions["activity"]),
+        activity_contact=tables.activity_contact.unionByName(additions["activity_contact"]),
+    )
+    return publish_changes(
+        spark, new_tables, ("activity", "activity_contact"), parent, out_dir, appended=additions
     )
-    return publish_changes(spark, new_tables, ("activity", "activity_contact"), parent, out_dir)
 
 
 def backfill_stream(

@@ -20,3 +20,12 @@ def test_count_cleanup_and_join(spark):
     runs = f"{scratch}/join-runs"
     args = ["join", "--tables", subscribers, "--store", runs, "--activity-type-id", "57", "--limit", "5"]
     assert [main(args)["count"] for _ in range(3)] == [5, 3, 0]
+
+
+def test_compact_command(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    members = write_location(cleanup_case(spark), f"{scratch}/members")
+    run = main(["cleanup", "--tables", members, "--store", f"{scratch}/runs", "--limit", "3"])
+    out = main(["compact", "--tables", run["location"], "--out", f"{scratch}/compact"])
+    assert out["location"] == f"{scratch}/compact"
+    assert main(["count", "--tables", out["location"]])["count"] == main(["count", "--tables", run["location"]])["count"]
