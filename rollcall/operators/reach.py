@@ -70,11 +70,12 @@ def member_contacts(contact: DataFrame, members: DataFrame) -> DataFrame:
 def reachable_members(tables: Tables, group_id: int | None) -> DataFrame:
     """Members with clear flags and a deliverable primary address (per group if None)."""
     members = active_members(tables.group_contact, group_id)
-    contactable = contactable_contacts(tables.contact).select("contact_id").distinct()
+    # Contact ids are unique, addresses are made unique per contact: inner
+    # joins then equal semi-joins, and unlike semi-joins they are not pushed
+    # below the distinct, so repeated memberships are collapsed before
+    # anything is shuffled by contact.
+    contactable = contactable_contacts(tables.contact).select("contact_id")
     deliverable = deliverable_emails(tables.email).select("contact_id").distinct()
-    # Inner joins with sides made unique equal semi-joins here; unlike
-    # semi-joins they are not pushed below the distinct, so repeated
-    # memberships are collapsed before anything is shuffled by contact.
     return members.join(contactable, "contact_id", "inner").join(
         deliverable, "contact_id", "inner"
     ).select(*_keys(group_id))

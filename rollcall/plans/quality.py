@@ -88,7 +88,7 @@ def unknown_references(rows: DataFrame, column: str, keys: DataFrame) -> DataFra
     rows share reaches the anti-join as a single row.
     """
     per_key = rows.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    known = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
+    known = keys.select(F.col(keys.columns[0]).alias("_key"))
     return per_key.join(known, "_key", "left_anti").agg(F.sum("_n").alias("n"))
 
 
