@@ -28,7 +28,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.model import TABLE_NAMES, Tables, schema_of
-from rollcall.sources.tables import read_table, table_path
+from rollcall.sources.tables import read_tables, table_path
 
 MARKER = "_PUBLISHED"
 MARKER_SCHEMA = schema_of(
@@ -143,7 +143,7 @@ def read_published(spark: SparkSession, location: str) -> Tables:
     paths = published_paths(spark, location)
     if paths is None:
         raise FileNotFoundError(f"{location} is not a published run")
-    return Tables(**{name: read_table(spark, paths[name], name) for name in TABLE_NAMES})
+    return read_tables(spark, paths)
 
 
 def latest_published(spark: SparkSession, store: str):
@@ -172,10 +172,5 @@ def compact(spark: SparkSession, location: str, out_dir: str, seq: int = 1) -> s
 
     Use it when appended tables of a run chain have gathered many folders.
     """
-    tables = Tables(
-        **{
-            name: read_table(spark, where, name)
-            for name, where in source_paths(spark, location).items()
-        }
-    )
+    tables = read_tables(spark, source_paths(spark, location))
     return publish_changes(spark, tables, TABLE_NAMES, location, out_dir, seq)

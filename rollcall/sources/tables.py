@@ -8,6 +8,8 @@ every table to the folder that holds it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +73,17 @@ def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataF
     return conform(spark.read.parquet(*folders), table)
 
 
+def read_tables(spark: SparkSession, paths: dict[str, str | list[str]]) -> Tables:
+    """The eight tables from their folders, schemas checked.
+
+    Reading a schema is a small driver-side step per table; the eight run
+    side by side.  The first schema problem found is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        frames = pool.map(lambda name: read_table(spark, paths[name], name), TABLE_NAMES)
+        return Tables(**dict(zip(TABLE_NAMES, frames)))
+
+
 def load_tables(spark: SparkSession, location: str) -> Tables:
     """Load the eight tables of ``location``, checking every schema up front.
 
@@ -82,8 +95,7 @@ def load_tables(spark: SparkSession, location: str) -> Tables:
     paths = published_paths(spark, location)
     if paths is None:
         paths = {name: table_path(location, name) for name in TABLE_NAMES}
-    frames = {name: read_table(spark, paths[name], name) for name in TABLE_NAMES}
-    return Tables(**frames)
+    return read_tables(spark, paths)
 
 
 def table_sizes(tables: Tables) -> DataFrame:

@@ -122,3 +122,11 @@ def test_run_chain_appends_folders_and_compacts(spark):
     compacted = compact(spark, out, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/compact")
     assert all(len(v) == 1 for v in source_paths(spark, compacted).values())
     assert load_tables(spark, compacted).activity.count() == chained.activity.count()
+
+
+def test_load_rejects_a_table_missing_a_column(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/broken"
+    tables = cleanup_case(spark)
+    write_location(tables.with_changes(group_contact=tables.group_contact.drop("status")), folder)
+    with pytest.raises(SchemaMismatch, match="group_contact: missing column status"):
+        load_tables(spark, folder)
