@@ -98,3 +98,15 @@ def test_backfill_stream_matches_preview_across_restart(spark):
         tables.activity_contact.select("activity_id")
     )
     assert view.join(taken, "activity_id", "inner").count() == 0
+
+
+def test_stream_reads_every_folder_of_a_published_history(spark):
+    from fixtures import cleanup_case, write_location
+    from rollcall.plans.cleanup import resume_cleanup
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = write_location(cleanup_case(spark), f"{scratch}/base")
+    _, out = resume_cleanup(spark, base, f"{scratch}/runs", 42, 3, run_ts="2024-06-01 12:00:00")
+    assert len(st.history_source(spark, out)) == 2
+    ingested = st.history_ingest_stream(spark, out)
+    assert _rows(ingested) == _rows(load_tables(spark, out).subscription_history.distinct())
