@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 SAMPLE = 3000
 #: Beginnings of words that count as features beside the words, for inflected and compound words.
 STEMS = (4, 5)
-STEPS, RATE, L1 = 150, 0.3, 2e-5
+#: Log-odds of a sentence without known words, at first: low, as a long document has many.
+HARMLESS = -10.0
+STEPS, RATE, L1 = 200, 0.5, 1e-4
 CACHED_WORDS = 1_000_000
 SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGES = "\"'`()[]{}<>,;:|*%&$#@~^_+=/\\-"
@@ -62,7 +64,7 @@ class ToxicityModel:
 
         def score(text: str | None) -> tuple[float, list[dict]]:
             parts = sentences(text)
-            logits = np.array([sum(map(weigh, s.split())) for s in parts]) + self.bias
+            logits = np.array([sum(map(weigh, dict.fromkeys(s.split()))) for s in parts]) + self.bias
             each = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
             harmless = -np.logaddexp(0, logits).sum()
             bad = np.flatnonzero(each >= 0.5)
@@ -77,7 +79,7 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     cells, owners, n = [], [], 0
     for doc, text in enumerate(texts):
         for sentence in sentences(text):
-            ids = [vocabulary.setdefault(f, len(vocabulary)) for w in sentence.split() for f in word_features(w)]
+            ids = [vocabulary.setdefault(f, len(vocabulary)) for w in dict.fromkeys(sentence.split()) for f in word_features(w)]
             cells.append(np.array(ids, np.int32))
             owners.append(doc)
             n += 1
@@ -85,8 +87,8 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     features, owner, labels = np.concatenate(cells), np.array(owners), np.asarray(toxic, float)
     # A word that hardly any toxic document has can't make one toxic; leaving it out keeps the rest small.
     in_toxic = np.bincount(features[labels[owner[where]] == 1], minlength=len(vocabulary)) >= 3
-    where, features = where[in_toxic[features]], features[in_toxic[features]]
-    weights, bias = np.zeros(len(vocabulary)), -5.0
+    where, features = where[in_toxic[features]].astype(np.intp), features[in_toxic[features]].astype(np.intp)
+    weights, bias = np.zeros(len(vocabulary)), HARMLESS
     squares, bias_squares = np.full(len(vocabulary), 1e-8), 1e-8
     for _ in range(STEPS):
         logits = bias + np.bincount(where, weights[features], n)
@@ -115,7 +117,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
         chosen = part if chosen is None else chosen.unionByName(part)
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
     if len({r["toxic"] for r in rows}) < 2:
-        return ToxicityModel({}, -5.0)
+        return ToxicityModel({}, HARMLESS)
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
