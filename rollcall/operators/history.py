@@ -27,11 +27,7 @@ from rollcall.functions.columns import (
     within,
 )
 from rollcall.model import ADDED, BACKFILL_DEFAULT_LIMIT, REMOVED, SOURCE_ROLE, TOLERANCE_SECONDS
-from rollcall.runtime import bounded_broadcast
 
-# Largest campaign dimension the attribution broadcasts; above it the lookup is
-# a shuffle join.
-CAMPAIGN_BROADCAST_ROWS = 1_000_000
 # Width of the time buckets that split one contact's events for the nearest
 # activity search.
 NEAREST_BUCKET_SECONDS = 86_400
@@ -276,7 +272,7 @@ def attribute_campaign(
     sources = petition_contacts(contact, prefix).select(
         "contact_id", petition_source_key().alias("_src")
     )
-    keys = bounded_broadcast(campaign_keys(campaign, prefix), CAMPAIGN_BROADCAST_ROWS)
+    keys = campaign_keys(campaign, prefix)
     looked_up = batch.join(sources, "contact_id", "left").join(
         keys, F.col("_src") == F.col("_key"), "left"
     )

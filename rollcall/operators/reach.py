@@ -70,11 +70,11 @@ def member_contacts(contact: DataFrame, members: DataFrame) -> DataFrame:
 def reachable_members(tables: Tables, group_id: int | None) -> DataFrame:
     """Members with clear flags and a deliverable primary address (per group if None)."""
     members = active_members(tables.group_contact, group_id)
-    # Contact ids are unique, addresses are made unique per contact: inner
-    # joins then equal semi-joins, and unlike semi-joins they are not pushed
-    # below the distinct, so repeated memberships are collapsed before
-    # anything is shuffled by contact.
-    contactable = contactable_contacts(tables.contact).select("contact_id")
+    # Contacts and addresses are made unique per contact: inner joins then
+    # equal semi-joins, and unlike semi-joins they are not pushed below the
+    # distinct, so repeated memberships are collapsed before anything is
+    # shuffled by contact.
+    contactable = contactable_contacts(tables.contact).select("contact_id").distinct()
     deliverable = deliverable_emails(tables.email).select("contact_id").distinct()
     return members.join(contactable, "contact_id", "inner").join(
         deliverable, "contact_id", "inner"
@@ -97,13 +97,12 @@ def reachable_count_by_group(tables: Tables) -> DataFrame:
     )
 
 
-def approx_reachable_count_by_group(tables: Tables, rsd: float = 0.01) -> DataFrame:
+def approx_reachable_count_by_group(tables: Tables) -> DataFrame:
     """``group_id``, ``approx_members``: an estimate of the reachable count.
 
     Members are filtered by the same semi-joins as the exact count but are not
-    de-duplicated by a shuffle; a HyperLogLog sketch absorbs repeats map-side,
-    and small groups are counted exactly (see
-    :func:`rollcall.operators.sketches.approx_distinct_count`), so every group
+    de-duplicated by a shuffle; a sketch absorbs repeats map-side (see
+    :func:`rollcall.operators.sketches.approx_distinct_count`), and every group
     stays within 5 % of its exact value.
     """
     rows = tables.group_contact.where(is_added()).select("group_id", "contact_id")
@@ -112,7 +111,7 @@ def approx_reachable_count_by_group(tables: Tables, rsd: float = 0.01) -> DataFr
     reachable = rows.join(contactable, "contact_id", "left_semi").join(
         deliverable, "contact_id", "left_semi"
     )
-    return approx_distinct_count(reachable, ["group_id"], "contact_id", "approx_members", rsd)
+    return approx_distinct_count(reachable, ["group_id"], "contact_id", "approx_members")
 
 
 def distinct_member_count(group_contact: DataFrame) -> DataFrame:

@@ -1,46 +1,19 @@
-"""Approximate distinct counts with a relative error bound that also holds for small counts.
-
-A HyperLogLog sketch (``approx_count_distinct``) keeps its relative error for
-large counts, but on a handful of values a single hash collision is already
-10 % off.  Keys whose estimate is small are therefore counted exactly in a
-second, cheap pass: it only touches rows of those keys, at most
-``exact_below`` distinct values each.
-"""
+"""Approximate distinct counts from one mergeable sketch per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.runtime import bounded_broadcast
-
-# Estimates below this are replaced by exact counts.
-EXACT_BELOW = 1_000
-# Largest list of small keys broadcast to the exact pass.
-SMALL_KEYS_BROADCAST_ROWS = 1_000_000
+#: Binary logarithm of the hashes a sketch keeps. Up to that many distinct values the count is
+#: exact; beyond, its standard error is about 0.8 %.
+SKETCH_SIZE = 14
 
 
-def approx_distinct_count(
-    rows: DataFrame,
-    keys: list[str],
-    column: str,
-    alias: str,
-    rsd: float = 0.01,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Per key, the number of distinct ``column`` values: a sketch, exact when small.
+def approx_distinct_count(rows: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """Per key, the estimated number of distinct ``column`` values, in one pass over ``rows``.
 
-    With ``rsd`` = 1 % the sketched counts stay well within 5 % of the truth;
-    counts under ``exact_below`` are exact.  The result is a DOUBLE column
-    ``alias`` next to the keys.
+    The result is a DOUBLE column ``alias`` next to the keys.
     """
-    estimates = rows.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
-    exact = (
-        rows.join(bounded_broadcast(small, SMALL_KEYS_BROADCAST_ROWS), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias("_exact"))
-    )
-    return estimates.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_estimate").cast("double").alias(alias)
-    )
+    sketch = F.theta_sketch_agg(column, SKETCH_SIZE)
+    return rows.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias(alias))

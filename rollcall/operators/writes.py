@@ -19,10 +19,7 @@ from rollcall.model import (
     SOURCE_ROLE,
 )
 from rollcall.operators.ids import assign_ids, next_id
-from rollcall.runtime import bounded_broadcast
 
-# Largest batch of removed contacts broadcast to the membership rewrite.
-BATCH_BROADCAST_ROWS = 2_000_000
 # Column of a frozen batch holding each row's 0-based rank in key order.
 RANK = "_rank"
 
@@ -31,9 +28,7 @@ def _columns(table: str) -> list[str]:
     return [f.name for f in SCHEMAS[table].fields]
 
 
-def mark_removed(
-    group_contact: DataFrame, batch: DataFrame, group_id: int | None, batch_rows: int | None = None
-) -> DataFrame:
+def mark_removed(group_contact: DataFrame, batch: DataFrame, group_id: int | None) -> DataFrame:
     """Every membership row of a batch contact in the group becomes ``Removed``.
 
     Whatever the old status, all of the contact's rows in that group change;
@@ -44,13 +39,13 @@ def mark_removed(
     if group_id is None:
         hits = batch.select("group_id", "contact_id").distinct().withColumn("_hit", F.lit(True))
         joined = group_contact.join(
-            bounded_broadcast(hits, BATCH_BROADCAST_ROWS, batch_rows), ["group_id", "contact_id"], "left"
+            hits, ["group_id", "contact_id"], "left"
         )
         return _removed_where_hit(joined)
     in_group = F.col("group_id") == F.lit(group_id)
     hits = batch.select("contact_id").distinct().withColumn("_hit", F.lit(True))
     touched = group_contact.where(in_group).join(
-        bounded_broadcast(hits, BATCH_BROADCAST_ROWS, batch_rows), "contact_id", "left"
+        hits, "contact_id", "left"
     )
     untouched = group_contact.where(~F.coalesce(in_group, F.lit(False)))
     return untouched.unionByName(_removed_where_hit(touched))

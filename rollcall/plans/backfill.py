@@ -15,6 +15,7 @@ the two changed tables into a fresh folder and report from what was published.
 from __future__ import annotations
 
 import time
+from bisect import bisect_left, insort
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,11 @@ from rollcall.model import (
     RunResult,
     Tables,
 )
+from rollcall.functions.columns import epoch_seconds
 from rollcall.operators import history as ops
 from rollcall.operators import writes
 from rollcall.operators.ids import next_activity_id
+from rollcall.plans.cleanup import activities_since
 from rollcall.plans.subscriptions import BACKFILL_CTE, pending_of
 from rollcall.runtime import fresh_location, freeze, scalar
 from rollcall.sources.publish import next_run, publish_changes, read_published
@@ -93,20 +96,18 @@ def join_backfill(
     return _append(tables, batch, activity_type_id, started)
 
 
-def _suppressed_groups(edges: pd.DataFrame) -> pd.DataFrame:
-    """Walk one contact's groups in ascending order; a group is skipped when a
-    Join made for an earlier, itself not skipped, group already covers it."""
-    preds: dict[int, set[int]] = {}
-    nodes: set[int] = set()
-    for src, dst in zip(edges["from_group"], edges["group_id"]):
-        preds.setdefault(int(dst), set()).add(int(src))
-        nodes.update((int(src), int(dst)))
-    made: dict[int, bool] = {}
-    for node in sorted(nodes):
-        made[node] = not any(made.get(p, False) for p in preds.get(node, ()))
-    contact = int(edges["contact_id"].iloc[0])
-    skipped = [n for n in sorted(nodes) if not made[n]]
-    return pd.DataFrame({"contact_id": [contact] * len(skipped), "group_id": skipped}, dtype="int64")
+def _suppressed_groups(events: pd.DataFrame, tolerance: int) -> pd.DataFrame:
+    """Walk one contact's groups in ascending order; a group is skipped when a Join made
+    for an earlier group lies within the tolerance of one of its events."""
+    made: list[int] = []
+    skipped = []
+    for group, rows in events.groupby("group_id"):
+        at = [bisect_left(made, second - tolerance) for second in rows["second"]]
+        if any(i < len(made) and made[i] <= second + tolerance for i, second in zip(at, rows["second"])):
+            skipped.append(group)
+        else:
+            insort(made, rows["joined"].iloc[0])
+    return pd.DataFrame({"contact_id": [events["contact_id"].iloc[0]] * len(skipped), "group_id": skipped}, dtype="int64")
 
 
 def join_backfill_every_group(
@@ -121,12 +122,10 @@ def join_backfill_every_group(
     Join made for one group covers the same contact in a later group when it
     lies within the tolerance of one of its Added events there.  It is
     computed in one pass: candidates are the (group, contact) pairs not covered
-    by existing activities; an edge links a candidate's first Added date to an
-    Added event of the same contact in a later candidate group (a bucketed band
-    join); and per contact, a walk over its groups in order drops every group
-    whose edge comes from a group that did get a Join.  Only contacts with
-    edges reach that walk, and each brings one row per edge, bounded by the
-    square of its group count rather than by its history.
+    by existing activities, and per contact a walk over its groups in order
+    drops every group that a Join made before it covers.  The walk gets only
+    events in or beside a time bucket that holds a first Added date of the same
+    contact, so its rows never exceed the contact's events.
     """
     started = time.monotonic()
     added = ops.added_events(tables.subscription_history, None)
@@ -136,19 +135,18 @@ def join_backfill_every_group(
         ops.first_added(added, by_group=True).join(covered, ["group_id", "contact_id"], "left_anti")
     )
     candidate_events = added.join(candidates.select("group_id", "contact_id"), ["group_id", "contact_id"], "left_semi")
-    firsts = candidates.select(
-        "contact_id",
-        F.col("group_id").alias("activity_id"),
-        F.col("joined_at").alias("activity_date_time"),
+    width = max(tolerance, 1)
+    bucket = lambda second: F.floor(second / width)
+    firsts = candidates.select("contact_id", "group_id", epoch_seconds("joined_at").alias("joined"))
+    near = firsts.select("contact_id", F.explode(F.sequence(bucket(F.col("joined")) - 1, bucket(F.col("joined")) + 1)).alias("bucket"))
+    seconds = candidate_events.select("contact_id", "group_id", epoch_seconds("date").alias("second")).distinct()
+    relevant = (
+        seconds.withColumn("bucket", bucket(F.col("second")))
+        .join(near.distinct(), ["contact_id", "bucket"], "left_semi")
+        .join(firsts, ["contact_id", "group_id"])
     )
-    edges = (
-        ops.band_matches(candidate_events, firsts, tolerance, "inner")
-        .where(F.col("group_id") > F.col("activity_id"))
-        .select("contact_id", F.col("activity_id").alias("from_group"), "group_id")
-        .distinct()
-    )
-    skipped = edges.groupBy("contact_id").applyInPandas(
-        _suppressed_groups, "contact_id long, group_id long"
+    skipped = relevant.groupBy("contact_id").applyInPandas(
+        lambda rows: _suppressed_groups(rows, tolerance), "contact_id long, group_id long"
     )
     created = candidates.join(skipped, ["group_id", "contact_id"], "left_anti")
     batch = writes.freeze_batch(
@@ -271,18 +269,10 @@ def append_join_activities(
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The Join activities one backfill run appends, with their contact."""
+    """Append the Join activities of one backfill run, and read them back with their contact."""
     group_id = member_group(spark, group_id)
-    result = join_backfill(load_tables(spark, location), activity_type_id, group_id, limit)
-    return result.appended["activity"].select(
-        "contact_id",
-        F.col("id").alias("activity_id"),
-        "activity_type_id",
-        "subject",
-        "activity_date_time",
-        "status_id",
-        "campaign_id",
-    )
+    result, out = run_and_publish(spark, location, activity_type_id, group_id, limit)
+    return activities_since(read_published(spark, out), result.first_new_ids["activity"])
 
 
 def link_activity_contacts(
@@ -292,10 +282,11 @@ def link_activity_contacts(
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The source-contact links one backfill run appends."""
+    """Append the Join activities of one backfill run, and read their source-contact links back."""
     group_id = member_group(spark, group_id)
-    result = join_backfill(load_tables(spark, location), activity_type_id, group_id, limit)
-    return writes.link_activity_contacts(result.appended["activity"])
+    result, out = run_and_publish(spark, location, activity_type_id, group_id, limit)
+    links = read_published(spark, out).activity_contact
+    return links.where(F.col("activity_id") >= result.first_new_ids["activity"])
 
 
 # Reference SQL for group 42, Join type 57 and the default limit of 1000.

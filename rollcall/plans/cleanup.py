@@ -41,9 +41,9 @@ from rollcall.operators import reasons as reason_ops
 from rollcall.operators import writes
 from rollcall.operators.ids import next_activity_id, next_ids
 from rollcall.operators.reach import reachable_count as count_reachable
-from rollcall.plans.reasons import REASONS_CTE, ALL_GROUP_REASONS_CTE, subjects
+from rollcall.plans.reasons import subjects
 from rollcall.runtime import fresh_location, freeze, run_timestamp, scalar
-from rollcall.sources.publish import next_run, publish_changes, read_published
+from rollcall.sources.publish import next_run, publish_changes, publish_step, read_published
 from rollcall.settings import leave_type_name, member_group
 from rollcall.sources.tables import load_tables
 
@@ -88,7 +88,7 @@ def cleanup(
     keys = ["contact_id"] if group_id is not None else ["group_id", "contact_id"]
     batch = writes.freeze_batch(reason_ops.cleanup_batch(subjects(tables, group_id), limit), keys)
     count = int(scalar(writes.run_summary(batch), 0))
-    group_contact = writes.mark_removed(tables.group_contact, batch, group_id, count)
+    group_contact = writes.mark_removed(tables.group_contact, batch, group_id)
     firsts = next_ids(
         {
             "subscription_history": (tables.subscription_history, ["id"]),
@@ -140,14 +140,14 @@ def cleanup_report(spark: SparkSession, published: str, result: RunResult, group
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("removed_rows"))
     )
-    history = (
-        t.subscription_history.where(F.col("id") >= result.first_new_ids["subscription_history"])
-        .select(*keys, F.col("date").alias("history_date"))
-        .dropDuplicates(keys)
-    )
+    history = t.subscription_history.where(
+        F.col("id") >= result.first_new_ids["subscription_history"]
+    ).select(*keys, F.col("date").alias("history_date"))
     made = result.appended["activity"].select(*keys, F.col("id").alias("activity_id"))
     activities = made.join(
-        t.activity.select(F.col("id").alias("activity_id"), "activity_date_time"),
+        t.activity.where(F.col("id") >= result.first_new_ids["activity"]).select(
+            F.col("id").alias("activity_id"), "activity_date_time"
+        ),
         "activity_id",
         "inner",
     )
@@ -173,11 +173,17 @@ def run_and_publish(
     activity_type_name: str,
     run_ts,
     out_dir: str | None = None,
+    whole: bool = False,
 ) -> tuple[RunResult, str]:
-    """Run cleanup on ``location`` and publish the result into a fresh folder."""
+    """Run cleanup on ``location`` and publish the result into a fresh folder.
+
+    Tables that only grow are published as their old folders and the new rows, or
+    rewritten if ``whole``.
+    """
     result = cleanup(load_tables(spark, location), group_id, limit, activity_type_name, run_ts)
     out = out_dir or fresh_location(spark, "cleanup")
-    publish_changes(spark, result.tables, result.changed, location, out)
+    appended = None if whole else result.additions
+    publish_changes(spark, result.tables, result.changed, location, out, appended=appended)
     return result, out
 
 
@@ -262,35 +268,47 @@ def cleanup_until_done(
 
 
 def mark_removed(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
-    """The whole rewritten group_contact after removing every candidate of the group."""
+    """Write the group_contact table with every candidate of the group removed, and read it back."""
     group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
-    batch = freeze(subjects(t, group_id))
-    return writes.mark_removed(t.group_contact, batch, group_id)
+    rows = writes.mark_removed(t.group_contact, freeze(subjects(t, group_id)), group_id)
+    out = fresh_location(spark, "mark-removed")
+    return publish_step(spark, location, {"group_contact": rows}, {}, out).group_contact
 
 
 def append_removal_history(
     spark: SparkSession, location: str, group_id: int | None = None, run_ts=REPORT_RUN_TS
 ) -> DataFrame:
-    """The history rows an unlimited cleanup of the group appends."""
+    """Append the history rows of an unlimited cleanup of the group, and read them back."""
     group_id = member_group(spark, group_id)
     t = load_tables(spark, location)
     batch = freeze(subjects(t, group_id))
-    return writes.append_removal_history(
-        t.subscription_history, batch, group_id, run_timestamp(spark, run_ts)
+    first = next_ids({"history": (t.subscription_history, ["id"])})["history"]
+    rows = writes.append_removal_history(
+        t.subscription_history, batch, group_id, run_timestamp(spark, run_ts), first
     )
+    out = fresh_location(spark, "removal-history")
+    published = publish_step(spark, location, {}, {"subscription_history": rows}, out)
+    return published.subscription_history.where(F.col("id") >= first)
 
 
 def ensure_activity_types(
     spark: SparkSession, location: str, names: tuple[str, ...] | None = None
 ) -> DataFrame:
-    """Each requested activity type with its value, and whether it had to be created.
+    """Add missing activity types to option_value; their values, and whether they were created.
 
     By default the one type named by the removal activity setting.
     """
     names = names or (leave_type_name(spark),)
-    _, found = writes.ensure_activity_types(load_tables(spark, location).option_value, list(names))
-    return found
+    rows, found = writes.ensure_activity_types(load_tables(spark, location).option_value, list(names))
+    out = fresh_location(spark, "activity-types")
+    published = publish_step(spark, location, {"option_value": rows}, {}, out).option_value
+    values = (
+        published.where(F.col("option_group_id") == ACTIVITY_TYPE_GROUP)
+        .groupBy("name")
+        .agg(F.min("value").alias("value"))
+    )
+    return found.select("name", "created").join(values, "name").select("name", "value", "created")
 
 
 def append_leave_activities(
@@ -300,23 +318,27 @@ def append_leave_activities(
     activity_type_name: str | None = None,
     run_ts=REPORT_RUN_TS,
 ) -> DataFrame:
-    """The Leave activities an unlimited cleanup of the group appends, with their contact."""
+    """Append the Leave activities of an unlimited cleanup and their links, and read them back."""
     group_id = member_group(spark, group_id)
     activity_type_name = leave_type_name(spark, activity_type_name)
     t = load_tables(spark, location)
     batch = freeze(subjects(t, group_id))
-    _, type_id = leave_type(t.option_value, activity_type_name)
-    rows = writes.append_leave_activities(
-        batch, type_id, run_timestamp(spark, run_ts), next_activity_id(t.activity, t.activity_contact)
-    )
-    return rows.select(
-        "contact_id",
-        F.col("id").alias("activity_id"),
-        "activity_type_id",
-        "subject",
-        "activity_date_time",
-        "status_id",
-        "campaign_id",
+    option_value, type_id = leave_type(t.option_value, activity_type_name)
+    first = next_activity_id(t.activity, t.activity_contact)
+    rows = writes.append_leave_activities(batch, type_id, run_timestamp(spark, run_ts), first)
+    new = {"activity": writes.activity_rows(rows), "activity_contact": writes.link_activity_contacts(rows)}
+    out = fresh_location(spark, "leave-activities")
+    return activities_since(publish_step(spark, location, {"option_value": option_value}, new, out), first)
+
+
+def activities_since(tables: Tables, first: int) -> DataFrame:
+    """Activities from the id ``first`` on, with their source contact."""
+    links = tables.activity_contact.where(
+        (F.col("activity_id") >= first) & (F.col("record_type_id") == SOURCE_ROLE)
+    ).select("activity_id", "contact_id")
+    made = tables.activity.where(F.col("id") >= first).withColumnRenamed("id", "activity_id")
+    return made.join(links, "activity_id").select(
+        "contact_id", "activity_id", "activity_type_id", "subject", "activity_date_time", "status_id", "campaign_id"
     )
 
 
@@ -397,7 +419,9 @@ def leave_activity_audit(
 def publish_changes_report(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Publish an unlimited cleanup and report the row count of each published table."""
     group_id = member_group(spark, group_id)
-    _, out = run_and_publish(spark, location, group_id, None, leave_type_name(spark), REPORT_RUN_TS)
+    _, out = run_and_publish(
+        spark, location, group_id, None, leave_type_name(spark), REPORT_RUN_TS, whole=True
+    )
     published = read_published(spark, out).as_dict()
     parts = [
         published[name].agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -421,89 +445,5 @@ leave_type AS (
                 WHERE option_group_id = 'activity_type' AND name = 'Leave') AS created
 )"""
 
-MARK_REMOVED_SQL = (
-    "WITH " + REASONS_CTE
-    + """ SELECT id, group_id, contact_id,
-       CASE WHEN group_id = 42 AND contact_id IN (SELECT contact_id FROM subjects)
-            THEN 'Removed' ELSE status END AS status
-FROM group_contact"""
-)
-
-APPEND_REMOVAL_HISTORY_SQL = (
-    "WITH " + REASONS_CTE
-    + """ SELECT (SELECT max(id) FROM subscription_history) + row_number() OVER (ORDER BY contact_id) AS id,
-       contact_id, CAST(42 AS BIGINT) AS group_id, TIMESTAMP '2024-06-01 12:00:00' AS date,
-       'Admin' AS method, 'Removed' AS status
-FROM subjects"""
-)
 
 ENSURE_ACTIVITY_TYPES_SQL = "WITH " + LEAVE_TYPE_CTE + " SELECT 'Leave' AS name, value, created FROM leave_type"
-
-APPEND_LEAVE_ACTIVITIES_SQL = (
-    "WITH " + REASONS_CTE + ", " + LEAVE_TYPE_CTE
-    + """ SELECT contact_id,
-       (SELECT greatest(max(a.id), (SELECT max(activity_id) FROM activity_contact)) FROM activity a) + row_number() OVER (ORDER BY contact_id) AS activity_id,
-       (SELECT value FROM leave_type) AS activity_type_id, subject,
-       TIMESTAMP '2024-06-01 12:00:00' AS activity_date_time, 2 AS status_id,
-       CAST(NULL AS BIGINT) AS campaign_id
-FROM subjects"""
-)
-
-CLEANUP_JOB_SQL = (
-    "WITH " + REASONS_CTE
-    + """ SELECT s.contact_id, s.subject,
-       (SELECT count(*) FROM group_contact g WHERE g.group_id = 42 AND g.contact_id = s.contact_id)
-         AS removed_rows,
-       TIMESTAMP '2024-06-01 12:00:00' AS history_date,
-       (SELECT greatest(max(a.id), (SELECT max(activity_id) FROM activity_contact)) FROM activity a) + row_number() OVER (ORDER BY s.contact_id) AS activity_id,
-       TIMESTAMP '2024-06-01 12:00:00' AS activity_date_time
-FROM subjects s"""
-)
-
-CLEANUP_ALL_GROUPS_SQL = (
-    "WITH " + ALL_GROUP_REASONS_CTE
-    + """ SELECT s.group_id, s.contact_id, s.subject,
-       (SELECT count(*) FROM group_contact g
-        WHERE g.group_id = s.group_id AND g.contact_id = s.contact_id) AS removed_rows,
-       (SELECT greatest(max(a.id), (SELECT max(activity_id) FROM activity_contact)) FROM activity a)
-         + row_number() OVER (ORDER BY s.group_id, s.contact_id) AS activity_id
-FROM subjects s"""
-)
-
-REACHABLE_AFTER_CLEANUP_SQL = (
-    "WITH " + REASONS_CTE
-    + """, reach AS (
-  SELECT DISTINCT c.id FROM contact c
-  JOIN group_contact gc ON c.id = gc.contact_id AND gc.status = 'Added' AND gc.group_id = 42
-  JOIN email e ON c.id = e.contact_id AND e.is_primary = 1 AND e.on_hold = 0
-  WHERE c.is_deleted = 0 AND c.is_opt_out = 0 AND c.do_not_email = 0 AND c.is_deceased = 0
-)
-SELECT (SELECT count(*) FROM reach) AS before_count,
-       (SELECT count(*) FROM subjects) AS removed_count,
-       (SELECT count(*) FROM reach WHERE id NOT IN (SELECT contact_id FROM subjects)) AS after_count"""
-)
-
-LEAVE_ACTIVITY_AUDIT_SQL = (
-    "WITH " + REASONS_CTE
-    + """ SELECT contact_id, CAST(1 AS BIGINT) AS history_rows, CAST(1 AS BIGINT) AS leave_activities,
-       CAST(0 AS BIGINT) AS added_rows_left FROM subjects"""
-)
-
-PUBLISH_CHANGES_SQL = (
-    "WITH " + REASONS_CTE + ", " + LEAVE_TYPE_CTE
-    + """, n AS (SELECT count(*) AS k FROM subjects)
-SELECT 'group_contact' AS table_name, (SELECT count(*) FROM group_contact) AS row_count
-UNION ALL SELECT 'subscription_history', (SELECT count(*) FROM subscription_history) + (SELECT k FROM n)
-UNION ALL SELECT 'option_value',
-  (SELECT count(*) FROM option_value) + (SELECT CAST(created AS INT) FROM leave_type)
-UNION ALL SELECT 'activity', (SELECT count(*) FROM activity) + (SELECT k FROM n)
-UNION ALL SELECT 'activity_contact', (SELECT count(*) FROM activity_contact) + (SELECT k FROM n)"""
-)
-
-CLEANUP_UNTIL_DONE_SQL = (
-    "WITH " + REASONS_CTE
-    + """, n AS (SELECT count(*) AS k FROM subjects)
-SELECT CAST(r AS INT) AS run_no,
-       CAST(greatest(least(100, (SELECT k FROM n) - (r - 1) * 100), 0) AS BIGINT) AS removed
-FROM generate_series(1, CAST(ceil((SELECT k FROM n) / 100.0) AS BIGINT) + 1) AS g(r)"""
-)

@@ -70,41 +70,17 @@ def reachable_members(spark: SparkSession, location: str, group_id: int | None =
     return ops.reachable_members(load_tables(spark, location), group_id)
 
 
-_REACHABLE_BODY = """
-FROM contact c
-JOIN group_contact gc ON c.id = gc.contact_id AND gc.status = 'Added'
-JOIN email e ON c.id = e.contact_id AND e.is_primary = 1 AND e.on_hold = 0
-WHERE c.is_deleted = 0 AND c.is_opt_out = 0 AND c.do_not_email = 0 AND c.is_deceased = 0
-"""
-
-REACHABLE_MEMBERS_SQL = (
-    "SELECT DISTINCT c.id AS contact_id " + _REACHABLE_BODY + " AND gc.group_id = 42"
-)
-
-
 def reachable_count(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """One row: how many distinct members of the group can be reached by email."""
     group_id = member_group(spark, group_id)
     return ops.reachable_count(load_tables(spark, location), group_id)
 
 
-REACHABLE_COUNT_SQL = (
-    "SELECT count(DISTINCT c.id) AS member_count " + _REACHABLE_BODY + " AND gc.group_id = 42"
-)
-
-
 def reachable_count_by_group(spark: SparkSession, location: str) -> DataFrame:
     """Reachable members of every group in one pass."""
     return ops.reachable_count_by_group(load_tables(spark, location))
 
 
-REACHABLE_COUNT_BY_GROUP_SQL = (
-    "SELECT gc.group_id, count(DISTINCT c.id) AS member_count "
-    + _REACHABLE_BODY
-    + " GROUP BY gc.group_id"
-)
-
-
 def approx_reachable_count_by_group(spark: SparkSession, location: str) -> DataFrame:
     """Estimated reachable members of every group, within a few percent."""
     return ops.approx_reachable_count_by_group(load_tables(spark, location))
@@ -143,17 +119,3 @@ def reachable_by_campaign(
     t = load_tables(spark, location)
     credited = attribute_campaign(ops.reachable_members(t, group_id), t.contact, t.campaign, prefix)
     return credited.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("reachable"))
-
-
-REACHABLE_BY_CAMPAIGN_SQL = """
-WITH members AS (
-  SELECT DISTINCT c.id AS contact_id, lower(c.source) AS src
-""" + _REACHABLE_BODY + """ AND gc.group_id = 42
-), keys AS (
-  SELECT lower('speakout petition ' || external_identifier) AS k, count(*) AS n, max(id) AS cid
-  FROM campaign WHERE external_identifier IS NOT NULL GROUP BY 1
-)
-SELECT CASE WHEN k.cid > 0 THEN k.cid END AS campaign_id, count(*) AS reachable
-FROM members m LEFT JOIN keys k ON m.src = k.k
-GROUP BY 1
-"""

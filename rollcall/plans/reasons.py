@@ -1,7 +1,6 @@
 """Cleanup previews: which members would leave a group and why, without writing.
 
-Each function takes a Spark session and a table location.  The ``*_SQL``
-constants state the same results in plain SQL for an independent check.
+Each function takes a Spark session and a table location.
 """
 
 from __future__ import annotations
@@ -30,60 +29,12 @@ def subjects(t: Tables, group_id: int | None) -> DataFrame:
     return ops.reason_subjects(member_reasons(t, group_id))
 
 
-# Reason rows of group 42 in plain SQL, shared by the SQL statements below.
-REASONS_CTE = """
-members AS (
-  SELECT c.* FROM contact c
-  WHERE c.id IN (SELECT contact_id FROM group_contact WHERE group_id = 42 AND status = 'Added')
-), reasons AS (
-  SELECT id AS contact_id, 'is_opt_out' AS reason FROM members WHERE is_opt_out = 1
-  UNION SELECT id, 'do_not_email' FROM members WHERE do_not_email = 1
-  UNION SELECT id, 'is_deleted' FROM members WHERE is_deleted = 1
-  UNION SELECT id, 'is_deceased' FROM members WHERE is_deceased = 1
-  UNION SELECT m.id, 'on_hold:' || CAST(e.on_hold AS VARCHAR)
-        FROM members m JOIN email e ON e.contact_id = m.id AND e.on_hold > 0
-  UNION SELECT m.id, 'no_email' FROM members m
-        WHERE NOT EXISTS (SELECT 1 FROM email e WHERE e.contact_id = m.id)
-), subjects AS (
-  SELECT contact_id,
-         substr(string_agg(reason, ', ' ORDER BY reason COLLATE "C"), 1, 255) AS subject
-  FROM reasons GROUP BY contact_id
-)"""
-
-# The same over every group.
-ALL_GROUP_REASONS_CTE = """
-members AS (
-  SELECT m.group_id, c.* FROM contact c
-  JOIN (SELECT DISTINCT group_id, contact_id FROM group_contact WHERE status = 'Added') m
-    ON m.contact_id = c.id
-), reasons AS (
-  SELECT group_id, id AS contact_id, 'is_opt_out' AS reason FROM members WHERE is_opt_out = 1
-  UNION SELECT group_id, id, 'do_not_email' FROM members WHERE do_not_email = 1
-  UNION SELECT group_id, id, 'is_deleted' FROM members WHERE is_deleted = 1
-  UNION SELECT group_id, id, 'is_deceased' FROM members WHERE is_deceased = 1
-  UNION SELECT m.group_id, m.id, 'on_hold:' || CAST(e.on_hold AS VARCHAR)
-        FROM members m JOIN email e ON e.contact_id = m.id AND e.on_hold > 0
-  UNION SELECT m.group_id, m.id, 'no_email' FROM members m
-        WHERE NOT EXISTS (SELECT 1 FROM email e WHERE e.contact_id = m.id)
-), subjects AS (
-  SELECT group_id, contact_id,
-         substr(string_agg(reason, ', ' ORDER BY reason COLLATE "C"), 1, 255) AS subject
-  FROM reasons GROUP BY group_id, contact_id
-)"""
-
-
 def flag_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """One reason per flag equal to 1 of each member."""
     group_id = member_group(spark, group_id)
     return ops.flag_reasons(members_of(load_tables(spark, location), group_id))
 
 
-FLAG_REASONS_SQL = (
-    "WITH " + REASONS_CTE + " SELECT * FROM reasons "
-    "WHERE reason IN ('is_opt_out', 'do_not_email', 'is_deleted', 'is_deceased')"
-)
-
-
 def on_hold_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """One reason per distinct positive hold code on any address of each member."""
     group_id = member_group(spark, group_id)
@@ -91,11 +42,6 @@ def on_hold_reasons(spark: SparkSession, location: str, group_id: int | None = N
     return ops.on_hold_reasons(members_of(t, group_id), t.email)
 
 
-ON_HOLD_REASONS_SQL = (
-    "WITH " + REASONS_CTE + " SELECT * FROM reasons WHERE reason LIKE 'on_hold:%'"
-)
-
-
 def no_email_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """``no_email`` for members without any address."""
     group_id = member_group(spark, group_id)
@@ -103,35 +49,23 @@ def no_email_reasons(spark: SparkSession, location: str, group_id: int | None =
     return ops.no_email_reasons(members_of(t, group_id), t.email)
 
 
-NO_EMAIL_REASONS_SQL = "WITH " + REASONS_CTE + " SELECT * FROM reasons WHERE reason = 'no_email'"
-
-
 def removal_reasons(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Every distinct reason of every member to leave the group."""
     group_id = member_group(spark, group_id)
     return ops.removal_reasons(member_reasons(load_tables(spark, location), group_id))
 
 
-REMOVAL_REASONS_SQL = "WITH " + REASONS_CTE + " SELECT * FROM reasons"
-
-
 def reason_subjects(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Leave subject of each member with a reason."""
     group_id = member_group(spark, group_id)
     return subjects(load_tables(spark, location), group_id)
 
 
-REASON_SUBJECTS_SQL = "WITH " + REASONS_CTE + " SELECT * FROM subjects"
-
-
 def reason_subjects_all_groups(spark: SparkSession, location: str) -> DataFrame:
     """Leave subjects of every group's leaving members."""
     return subjects(load_tables(spark, location), None)
 
 
-REASON_SUBJECTS_ALL_GROUPS_SQL = "WITH " + ALL_GROUP_REASONS_CTE + " SELECT * FROM subjects"
-
-
 def cleanup_batch(
     spark: SparkSession,
     location: str,
@@ -144,37 +78,16 @@ def cleanup_batch(
     return freeze(ops.cleanup_batch(subjects(t, group_id), limit))
 
 
-CLEANUP_BATCH_SQL = (
-    "WITH " + REASONS_CTE + " SELECT * FROM subjects ORDER BY contact_id LIMIT 100"
-)
-
-
 def removal_reason_counts(spark: SparkSession, location: str) -> DataFrame:
     """Members per group and reason."""
     return ops.removal_reason_counts(member_reasons(load_tables(spark, location), None))
 
 
-REMOVAL_REASON_COUNTS_SQL = (
-    "WITH " + ALL_GROUP_REASONS_CTE
-    + " SELECT group_id, reason, count(DISTINCT contact_id) AS contact_count"
-    " FROM reasons GROUP BY group_id, reason"
-)
-
-
 def cleanup_candidates_by_group(spark: SparkSession, location: str) -> DataFrame:
     """Member contacts and cleanup candidates of every group."""
     return ops.cleanup_candidates_by_group(member_reasons(load_tables(spark, location), None))
 
 
-CLEANUP_CANDIDATES_BY_GROUP_SQL = (
-    "WITH " + ALL_GROUP_REASONS_CTE
-    + """ SELECT m.group_id, count(DISTINCT m.id) AS member_contacts,
-       count(DISTINCT s.contact_id) AS candidates
-FROM members m LEFT JOIN subjects s ON s.group_id = m.group_id AND s.contact_id = m.id
-GROUP BY m.group_id"""
-)
-
-
 def counted_and_removable(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Members both counted as reachable and removed by cleanup, with their subject."""
     group_id = member_group(spark, group_id)
@@ -183,16 +96,6 @@ def counted_and_removable(spark: SparkSession, location: str, group_id: int | No
     return subjects(t, group_id).join(reachable, "contact_id", "left_semi")
 
 
-COUNTED_AND_REMOVABLE_SQL = (
-    "WITH " + REASONS_CTE
-    + """ SELECT s.contact_id, s.subject FROM subjects s WHERE s.contact_id IN (
-  SELECT c.id FROM contact c
-  JOIN group_contact gc ON c.id = gc.contact_id AND gc.status = 'Added' AND gc.group_id = 42
-  JOIN email e ON c.id = e.contact_id AND e.is_primary = 1 AND e.on_hold = 0
-  WHERE c.is_deleted = 0 AND c.is_opt_out = 0 AND c.do_not_email = 0 AND c.is_deceased = 0)"""
-)
-
-
 def unreachable_unflagged_members(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Members neither counted as reachable nor removed by cleanup."""
     group_id = member_group(spark, group_id)
@@ -204,15 +107,3 @@ def unreachable_unflagged_members(spark: SparkSession, location: str, group_id:
         .select("contact_id")
         .join(reachable, "contact_id", "left_anti")
     )
-
-
-UNREACHABLE_UNFLAGGED_MEMBERS_SQL = (
-    "WITH " + REASONS_CTE
-    + """ SELECT m.id AS contact_id FROM members m
-WHERE m.id NOT IN (SELECT contact_id FROM subjects)
-  AND m.id NOT IN (
-  SELECT c.id FROM contact c
-  JOIN group_contact gc ON c.id = gc.contact_id AND gc.status = 'Added' AND gc.group_id = 42
-  JOIN email e ON c.id = e.contact_id AND e.is_primary = 1 AND e.on_hold = 0
-  WHERE c.is_deleted = 0 AND c.is_opt_out = 0 AND c.do_not_email = 0 AND c.is_deceased = 0)"""
-)

@@ -20,12 +20,10 @@ from rollcall.model import (
 from rollcall.operators import history as ops
 from rollcall.operators.reach import active_members as current_members
 from rollcall.operators.sketches import approx_distinct_count
-from rollcall.runtime import bounded_broadcast, freeze
+from rollcall.runtime import freeze
 from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
-# Largest set of colliding campaign keys broadcast to the contact scan.
-KEY_BROADCAST_ROWS = 1_000_000
 # Quantile search accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -472,10 +470,7 @@ def ambiguous_campaigns(spark: SparkSession, location: str, prefix: str = PETITI
         .agg(F.count(F.lit(1)).alias("campaigns"))
         .where(F.col("campaigns") > 1)
     )
-    lookups = bounded_broadcast(
-        shared.select("identifier_key", F.concat(F.lit(prefix.lower()), "identifier_key").alias("_src")),
-        KEY_BROADCAST_ROWS,
-    )
+    lookups = shared.select("identifier_key", F.concat(F.lit(prefix.lower()), "identifier_key").alias("_src"))
     naming = (
         t.contact.select(F.lower("source").alias("_src"))
         .where(F.col("_src").startswith(prefix.lower()))
@@ -531,11 +526,11 @@ def join_offset_quantiles(
     ).select("q", F.col("_v")[F.col("_i")].cast("double").alias("seconds"))
 
 
-def approx_subscribers_by_month(spark: SparkSession, location: str, rsd: float = 0.01) -> DataFrame:
+def approx_subscribers_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct contacts with an Added event per group and calendar month."""
     t = load_tables(spark, location)
     events = ops.added_events(t.subscription_history, None).withColumn("month", month_start("date"))
-    return approx_distinct_count(events, ["group_id", "month"], "contact_id", "approx_subscribers", rsd)
+    return approx_distinct_count(events, ["group_id", "month"], "contact_id", "approx_subscribers")
 
 
 def community_size_by_month(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, freezing, bounded broadcasts.
+"""Session-level helpers: the shared work folder, freezing.
 
 Jobs that must see one fixed set of rows across several writes freeze it with a
 reliable ``checkpoint()`` into the folder the cluster names in
@@ -15,7 +15,6 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -65,20 +64,6 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
-
-    ``known_rows`` is an upper bound the caller already holds (the size of a
-    frozen batch, say), which saves the counting job.  Above the bound the
-    frame is returned unchanged and the planner (with adaptive execution) picks
-    a shuffle join instead.
-    """
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def scalar(df: DataFrame, default=None):
     """The single value of a one-row, one-column aggregate (``default`` for NULL)."""
     row = df.first()

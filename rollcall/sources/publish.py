@@ -138,6 +138,16 @@ def publish_changes(
     return out_dir
 
 
+def publish_step(spark: SparkSession, location: str, whole: dict[str, DataFrame], appended: dict[str, DataFrame], out_dir: str) -> Tables:
+    """Publish one step of a job over ``location`` and read all tables back.
+
+    ``whole`` holds rewritten tables, ``appended`` the new rows of tables that only grow.
+    """
+    tables = read_tables(spark, source_paths(spark, location)).with_changes(**whole)
+    publish_changes(spark, tables, [*whole, *appended], location, out_dir, appended=appended)
+    return read_published(spark, out_dir)
+
+
 def read_published(spark: SparkSession, location: str) -> Tables:
     """Load a published run; raises if ``location`` carries no completion marker."""
     paths = published_paths(spark, location)

@@ -9,6 +9,7 @@ every table to the folder that holds it.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,12 @@ def table_path(location: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
-    """One table from one Parquet file or folder, or the union of several folders."""
+    """One table from one Parquet file or folder, or the union of several folders.
+
+    Each folder may hold the columns in types of its own that widen to the schema's.
+    """
     folders = [paths] if isinstance(paths, str) else list(paths)
-    return conform(spark.read.parquet(*folders), table)
+    return reduce(DataFrame.unionByName, (conform(spark.read.parquet(f), table) for f in folders))
 
 
 def read_tables(spark: SparkSession, paths: dict[str, str | list[str]]) -> Tables:

@@ -156,8 +156,8 @@ def start_added_events_per_day(
     """
     counts = (
         history_stream(spark, source, max_files_per_trigger)
-        .dropDuplicates(["id"])
         .where(is_added() & F.col("date").isNotNull())
+        .dropDuplicates(["id"])
         .groupBy("group_id", F.to_date("date").alias("day"))
         .agg(F.count(F.lit(1)).alias("added_events"))
     )
@@ -278,8 +278,8 @@ def start_backfill_stream(
     acts = ops.source_activities(tables.activity, tables.activity_contact, activity_type_id)
     events = (
         history_stream(spark, source, max_files_per_trigger)
-        .dropDuplicates(["id"])
         .where(is_added() & F.col("date").isNotNull() & (F.col("group_id") == group_id))
+        .dropDuplicates(["id"])
         .select("id", "contact_id", "date")
     )
     matched = ops.band_matches(events, acts, tolerance, "left")
@@ -291,7 +291,9 @@ def start_backfill_stream(
     base_id = next_activity_id(tables.activity, tables.activity_contact)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        written = f"{state_dir}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
+        batch = spark.read.schema(BACKFILL_STATE_SCHEMA).parquet(written)
         earlier = _read_batches(spark, assigned_dir, ASSIGNED_SCHEMA + ", batch_id INT").where(
             F.col("batch_id") < batch_id
         )

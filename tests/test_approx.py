@@ -5,7 +5,7 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from datasets import sf_dir
 from rollcall.plans import reach, subscriptions
 from rollcall.sources.tables import load_tables
 
@@ -57,6 +57,6 @@ def test_sketch_path_on_large_counts(spark):
     from rollcall.operators.sketches import approx_distinct_count
 
     rows = spark.range(0, 400_000).select((F.col("id") % 4).alias("k"), (F.col("id") * 7).alias("v"))
-    got = {r.k: r.n for r in approx_distinct_count(rows, ["k"], "v", "n", exact_below=0).collect()}
+    got = {r.k: r.n for r in approx_distinct_count(rows, ["k"], "v", "n").collect()}
     assert set(got) == {0, 1, 2, 3}
     assert all(abs(n - 100_000) <= 0.05 * 100_000 for n in got.values())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from datasets import sf_dir
 from fixtures import cleanup_case, write_location
 from rollcall.operators.ids import assign_ids
 from rollcall.plans.cleanup import cleanup, resume_cleanup

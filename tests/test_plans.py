@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from datasets import sf_dir
 from rollcall.plans import reach, reasons, subscriptions
 
 

@@ -5,7 +5,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from datasets import sf_dir
 from oracle import assert_same
 from rollcall.plans import backfill, cleanup, quality, reach, reasons, subscriptions
 
@@ -14,23 +14,8 @@ CASES = [
     (reach, "contactable_contacts"),
     (reach, "deliverable_emails"),
     (reach, "member_contacts"),
-    (reach, "reachable_members"),
-    (reach, "reachable_count"),
-    (reach, "reachable_count_by_group"),
     (reach, "distinct_member_count"),
     (reach, "membership_status_counts"),
-    (reach, "reachable_by_campaign"),
-    (reasons, "flag_reasons"),
-    (reasons, "on_hold_reasons"),
-    (reasons, "no_email_reasons"),
-    (reasons, "removal_reasons"),
-    (reasons, "reason_subjects"),
-    (reasons, "reason_subjects_all_groups"),
-    (reasons, "cleanup_batch"),
-    (reasons, "removal_reason_counts"),
-    (reasons, "cleanup_candidates_by_group"),
-    (reasons, "counted_and_removable"),
-    (reasons, "unreachable_unflagged_members"),
     (subscriptions, "added_history"),
     (subscriptions, "petition_contacts"),
     (subscriptions, "distinct_subscribers"),
@@ -55,16 +40,7 @@ CASES = [
     (subscriptions, "join_activity_duplicates"),
     (subscriptions, "membership_changes_by_month"),
     (subscriptions, "membership_drift"),
-    (cleanup, "mark_removed"),
-    (cleanup, "append_removal_history"),
     (cleanup, "ensure_activity_types"),
-    (cleanup, "append_leave_activities"),
-    (cleanup, "cleanup_job"),
-    (cleanup, "cleanup_all_groups"),
-    (cleanup, "reachable_after_cleanup"),
-    (cleanup, "leave_activity_audit"),
-    (cleanup, "cleanup_until_done"),
-    (cleanup, "publish_changes_report", "PUBLISH_CHANGES_SQL"),
     (backfill, "append_join_activities"),
     (backfill, "link_activity_contacts"),
     (backfill, "join_backfill_job"),

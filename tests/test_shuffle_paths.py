@@ -6,7 +6,7 @@ shuffle join, the plan a large cluster gets.
 
 import pytest
 
-from conftest import sf_dir
+from datasets import sf_dir
 from oracle import assert_same
 from rollcall.plans import cleanup, quality, reach, reasons, subscriptions
 

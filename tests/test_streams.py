@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from datasets import sf_dir
 from rollcall.plans.subscriptions import preview_of
 from rollcall.sources.tables import load_tables
 from rollcall.streaming import history as st
