@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from rollcall.llm.storage import stored
 
 
-def _checksum(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _tangled(edges: DataFrame) -> bool:
+    """Whether a node hangs on two others, or on one that hangs itself."""
+    twice = edges.groupBy("a").count().where("count > 1").select("a")
+    hung = edges.select(F.col("b").alias("a")).distinct().join(edges, "a", "left_semi")
+    return bool(twice.unionByName(hung).take(1))
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
@@ -34,8 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct(),
         "components",
     )
-    before = _checksum(current)
-    while before[0]:
+    while _tangled(current):
         both = current.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             current.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
@@ -45,10 +47,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             small.select(F.col("v").alias("a"), F.col("m").alias("b"))
         )
         current = stored(hung.where("a > b").distinct(), "components")
-        after = _checksum(current)
-        if after == before:
-            break
-        before = after
     roots = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.withColumn("component", F.col("node"))
