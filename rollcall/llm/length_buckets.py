@@ -8,7 +8,6 @@ each with as many sequences as its token budget holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.storage import stored
-from rollcall.llm.token_store import WordEncoder, id_width
+from rollcall.llm.token_store import Vocabulary
 
 #: Longer documents are cut into sequences of this many tokens.
 CONTEXT = 4096
@@ -31,11 +30,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The tokenizer must drop white space. Null and empty texts have the end token alone.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        width = id_width(vocabulary.value)
-        encoder = WordEncoder(vocabulary.value, f"<u{width}")
+        encoder, width = vocabulary.value.encoder, vocabulary.value.width
         for batch in batches:
             yield pa.array([len(encoder.encode(x.as_py())) // width + 1 for x in batch], pa.int64())
 

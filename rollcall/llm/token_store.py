@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -62,11 +63,18 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
-def id_width(tokenizer_json: str) -> int:
-    """Bytes that each id of this tokenizer needs: 2 or 4."""
-    from tokenizers import Tokenizer
+class Vocabulary:
+    """A tokenizer file to broadcast. Its encoder stays in a worker from task to task."""
 
-    return 2 if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else 4
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.json = Path(path).read_text()
+        self.width = 2 if Tokenizer.from_str(self.json).get_vocab_size() <= 1 << 16 else 4  # bytes of an id
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.json, f"<u{self.width}")
 
 
 def write_token_store(
@@ -80,12 +88,12 @@ def write_token_store(
     of rows that share a key the index finds the first.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Path(tokenizer_path).read_text())
-    width = id_width(vocabulary.value)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(tokenizer_path))
+    width = vocabulary.value.width
     dtype, folder = f"<u{width}", fresh_location(spark, "token-shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(vocabulary.value, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = vocabulary.value.encoder, np.array([end_id], dtype).tobytes()
         shard, at, uri, out = TaskContext.get().partitionId(), 0, None, None
         for batch in batches:
             if out is None:

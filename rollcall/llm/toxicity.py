@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,12 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    @cached_property
     def scorer(self) -> Callable[[str | None], tuple[float, list[dict]]]:
-        """A function from a text to its score and its offending sentences."""
+        """A function from a text to its score and its offending sentences.
+
+        It stays with the model, so that a worker remembers words from task to task.
+        """
         weigh = WordWeights(self.weights).__getitem__
 
         def score(text: str | None) -> tuple[float, list[dict]]:
@@ -128,7 +133,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = shared.value.scorer()
+        one = shared.value.scorer
         for batch in batches:
             found = [one(x.as_py()) for x in batch]
             yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], kind)], ["toxicity", "offending"])
