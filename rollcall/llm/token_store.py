@@ -29,6 +29,7 @@ READ_AHEAD = 1 << 20
 #: Words kept with their ids by each worker, and the longest word that is kept.
 CACHED_WORDS = 1_500_000
 CACHED_WORD_BYTES = 48
+MARKS = b".,;:!?%&$#*)"
 
 
 @dataclass(frozen=True)
@@ -42,17 +43,29 @@ class TokenStore:
 class WordEncoder(dict):
     """The ids of a text, from the remembered ids of its words.
 
-    Right only for tokenizers that drop white space and never join text across it.
+    Right only for tokenizers that drop white space and never join text across it. If the
+    tokenizer also lower-cases words and parts them from the marks behind them, each plain
+    word is encoded once for all its forms.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        probe = all(steps) and steps[1].pre_tokenize_str(steps[0].normalize_str("aWord,%"))
+        self.parts_marks = bool(probe) and [part for part, _ in probe] == ["aword", ",%"]
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        out = np.array(ids, self.dtype).tobytes()
+        plain = word.rstrip(MARKS) if self.parts_marks else b""
+        if plain.isalpha() and len(plain) < len(word):
+            out = self[plain] + self[word[len(plain) :]]
+        elif plain.isalpha() and not plain.islower():
+            out = self[plain.lower()]
+        elif plain.isalpha():
+            out = np.array([t.id for t in self.tokenizer.model.tokenize(plain.decode())], self.dtype).tobytes()
+        else:
+            out = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
         if len(word) <= CACHED_WORD_BYTES:
             if len(self) >= CACHED_WORDS:
                 self.clear()
