@@ -8,6 +8,8 @@ harmless. Training on document labels thereby finds the sentences itself.
 from __future__ import annotations
 
 import re
+from array import array
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,7 +26,7 @@ STEMS = (4, 5)
 #: Log-odds of a sentence without known words, at first: low, as a long document has many.
 HARMLESS = -10.0
 STEPS, RATE, L1 = 200, 0.5, 1e-4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGES = "\"'`()[]{}<>,;:|*%&$#@~^_+=/\\-"
 OFFENDING = "array<struct<sentence: int, text: string, score: double>>"
@@ -80,19 +82,23 @@ class ToxicityModel:
 
 def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     """Fit sentence weights to document labels by proximal gradient steps on the noisy-or likelihood."""
-    vocabulary: dict[str, int] = {}
-    cells, owners, n = [], [], 0
+    def found(sentence: str) -> Iterator[str]:
+        return (f for w in dict.fromkeys(sentence.split()) for f in word_features(w))
+
+    # A word that hardly any toxic sentence has can't make one toxic; leaving it out keeps the rest small.
+    seen = Counter(f for text, bad in zip(texts, toxic) if bad for s in sentences(text) for f in found(s))
+    vocabulary = {f: i for i, f in enumerate(f for f, n in seen.items() if n >= 3)}
+    del seen
+    features, sizes, owner = array("q"), array("q"), array("q")
     for doc, text in enumerate(texts):
         for sentence in sentences(text):
-            ids = [vocabulary.setdefault(f, len(vocabulary)) for w in dict.fromkeys(sentence.split()) for f in word_features(w)]
-            cells.append(np.array(ids, np.int32))
-            owners.append(doc)
-            n += 1
-    where = np.repeat(np.arange(n, dtype=np.int32), [len(c) for c in cells])
-    features, owner, labels = np.concatenate(cells), np.array(owners), np.asarray(toxic, float)
-    # A word that hardly any toxic document has can't make one toxic; leaving it out keeps the rest small.
-    in_toxic = np.bincount(features[labels[owner[where]] == 1], minlength=len(vocabulary)) >= 3
-    where, features = where[in_toxic[features]].astype(np.intp), features[in_toxic[features]].astype(np.intp)
+            before = len(features)
+            features.extend(vocabulary[f] for f in found(sentence) if f in vocabulary)
+            sizes.append(len(features) - before)
+            owner.append(doc)
+    features, sizes, owner = (np.frombuffer(x, np.int64) for x in (features, sizes, owner))
+    n, labels = len(owner), np.asarray(toxic, float)
+    where = np.repeat(np.arange(n), sizes)
     weights, bias = np.zeros(len(vocabulary)), HARMLESS
     squares, bias_squares = np.full(len(vocabulary), 1e-8), 1e-8
     for _ in range(STEPS):
