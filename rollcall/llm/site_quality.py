@@ -27,10 +27,10 @@ WEAKEST, STRONGEST = 1.0, 1e6
 
 
 def text_features(text: bytes | None) -> list[float]:
-    """Length, repetition and shares of kinds of characters; zeros for an empty text."""
+    """Length, repetition and shares of kinds of characters; zeros but for the constant if the text is empty."""
     words = (text or b"").split()
     if not words:
-        return [0.0] * FEATURES
+        return [1.0] + [0.0] * (FEATURES - 1)
     size, n = len(text), len(words)
     share = lambda kind: 1 - len(text.translate(None, kind)) / size
     odd_ends = sum(w[-1] in MARKS and w[-1] not in SENTENCE_MARKS for w in words)
