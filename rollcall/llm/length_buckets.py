@@ -32,12 +32,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path))
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, width = vocabulary.value.encoder, vocabulary.value.width
         for batch in batches:
-            yield pa.array([len(encoder.encode(x.as_py())) // width + 1 for x in batch], pa.int64())
+            counts = [len(encoder.encode(x.as_py())) // width + 1 for x in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 
-    return docs.select("doc_id", F.arrow_udf(count, "long")(F.col("text").cast("binary")).alias("n_tokens"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary"))
+    return rows.mapInArrow(count, "doc_id long, n_tokens long")
 
 
 def best_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:

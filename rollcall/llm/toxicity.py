@@ -24,8 +24,11 @@ SAMPLE = 3000
 #: Beginnings of words that count as features beside the words, for inflected and compound words.
 STEMS = (4, 5)
 #: Log-odds of a sentence without known words, at first: low, as a long document has many.
-HARMLESS = -10.0
-STEPS, RATE, L1 = 200, 0.5, 1e-4
+HARMLESS = -12.0
+#: Sentences less likely toxic than this say nothing beside a likelier one; else the many
+#: sentences of a long document would add up.
+DOUBT = 0.05
+STEPS, RATE, L1 = 200, 0.7, 2e-4
 CACHED_WORDS = 200_000
 SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGES = "\"'`()[]{}<>,;:|*%&$#@~^_+=/\\-"
@@ -73,7 +76,8 @@ class ToxicityModel:
             parts = sentences(text)
             logits = np.array([sum(map(weigh, dict.fromkeys(s.split()))) for s in parts]) + self.bias
             each = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
-            harmless = -np.logaddexp(0, logits).sum()
+            telling = logits[each >= min(DOUBT, each.max())]
+            harmless = -np.logaddexp(0, telling).sum()
             bad = np.flatnonzero(each >= 0.5)
             return float(-np.expm1(harmless)), [{"sentence": int(i), "text": parts[i].strip(), "score": float(each[i])} for i in bad]
 

@@ -137,7 +137,7 @@ def test_toxic_sentences_are_found(spark):
         if i % 4 == 0:
             sentences[rng.randrange(len(sentences))] += " " + rng.choice(bad)
         rows.append((i, ". ".join(sentences), int(i % 4 == 0)))
-    table = docs(spark, *((i, t) for i, t, _ in rows), (500, None), (501, ""), (502, " ".join(prose(5, 20_000))))
+    table = docs(spark, *((i, t) for i, t, _ in rows), (500, None), (501, ""), (502, ". ".join(" ".join(prose(k, 8)) for k in range(2500))))
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5], "doc_id long, toxic int")
     scored = {r.doc_id: r for r in score_toxicity(table, fit_toxicity(table, labels)).collect()}
     right = [(scored[i].toxicity >= 0.5) == bool(y) for i, _, y in rows if i % 5 == 0]
