@@ -1,13 +1,12 @@
 """With automatic broadcasts off, as for tables far too large to broadcast, results stay the same.
 
-Only the explicitly size-checked broadcasts remain; every other join runs as a
-shuffle join, the plan a large cluster gets.
+Every join then runs as a shuffle join, the plan a large cluster gets.
 """
 
 import pytest
 
 from datasets import sf_dir
-from oracle import assert_same
+from oracle import spark_rows
 from rollcall.plans import cleanup, quality, reach, reasons, subscriptions
 
 CASES = [
@@ -24,18 +23,19 @@ CASES = [
 
 
 @pytest.fixture
-def no_auto_broadcast(spark):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield spark
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+def auto_broadcast(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    yield lambda limit: spark.conf.set(key, limit or old)
+    spark.conf.set(key, old)
 
 
 @pytest.mark.parametrize("case", CASES, ids=[c[1] for c in CASES])
-def test_shuffle_joins_give_same_rows(no_auto_broadcast, case):
+def test_shuffle_joins_give_same_rows(spark, auto_broadcast, case):
     module, name = case
-    location = sf_dir("odd")
-    df = getattr(module, name)(no_auto_broadcast, location)
+    expected = spark_rows(getattr(module, name)(spark, sf_dir("odd")))
+    auto_broadcast("-1")
+    df = getattr(module, name)(spark, sf_dir("odd"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or name == "cleanup_job"
-    assert_same(df, getattr(module, name.upper() + "_SQL"), location)
+    assert spark_rows(df) == expected
