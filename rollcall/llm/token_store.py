@@ -48,10 +48,11 @@ class WordEncoder(dict):
     word is encoded once for all its forms.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: str):
+    def __init__(self, tokenizer_json: str, width: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
+        self.tokenizer, self.width = Tokenizer.from_str(tokenizer_json), width
+        self.model = self.tokenizer.model
         steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         probe = all(steps) and steps[1].pre_tokenize_str(steps[0].normalize_str("aWord,%"))
         self.parts_marks = bool(probe) and [part for part, _ in probe] == ["aword", ",%"]
@@ -63,9 +64,10 @@ class WordEncoder(dict):
         elif plain.isalpha() and not plain.islower():
             out = self[plain.lower()]
         elif plain.isalpha():
-            out = np.array([t.id for t in self.tokenizer.model.tokenize(plain.decode())], self.dtype).tobytes()
+            out = b"".join([t.id.to_bytes(self.width, "little") for t in self.model.tokenize(plain.decode())])
         else:
-            out = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            out = b"".join([i.to_bytes(self.width, "little") for i in ids])
         if len(word) <= CACHED_WORD_BYTES:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -87,7 +89,7 @@ class Vocabulary:
 
     @cached_property
     def encoder(self) -> WordEncoder:
-        return WordEncoder(self.json, f"<u{self.width}")
+        return WordEncoder(self.json, self.width)
 
 
 def write_token_store(
