@@ -27,7 +27,7 @@ from rollcall.runtime import fresh_location
 KEYS_PER_BUCKET = 4096
 READ_AHEAD = 1 << 20
 #: Words kept with their ids by each worker, and the longest word that is kept.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 650_000
 CACHED_WORD_BYTES = 48
 MARKS = b".,;:!?%&$#*)"
 
