@@ -50,8 +50,9 @@ def _cells_of(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[
     """
     dots = vectors @ centres.T
     home = dots.argmax(1)
-    apart = np.linalg.norm(centres[home][:, None] - centres[None], axis=2)
-    near = dots.max(1)[:, None] - dots <= np.sqrt(2 - 2 * cosine) * apart + 1e-9
+    squares = (centres**2).sum(1)
+    apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * centres @ centres.T, 0))
+    near = dots.max(1)[:, None] - dots <= np.sqrt(2 - 2 * cosine) * apart[home] + 1e-7
     near &= np.arange(len(centres)) < home[:, None]
     near[np.arange(len(vectors)), home] = True
     row, cell = np.nonzero(near)
