@@ -122,23 +122,24 @@ TABLE_NAMES = tuple(SCHEMAS)
 
 @dataclass(frozen=True)
 class Tables:
-    """The eight CRM tables of one consistent state."""
+    """The eight CRM tables of one consistent state, or those that a job asked for."""
 
-    contact: DataFrame
-    email: DataFrame
-    group_contact: DataFrame
-    subscription_history: DataFrame
-    activity: DataFrame
-    activity_contact: DataFrame
-    campaign: DataFrame
-    option_value: DataFrame
+    contact: DataFrame | None = None
+    email: DataFrame | None = None
+    group_contact: DataFrame | None = None
+    subscription_history: DataFrame | None = None
+    activity: DataFrame | None = None
+    activity_contact: DataFrame | None = None
+    campaign: DataFrame | None = None
+    option_value: DataFrame | None = None
 
     def with_changes(self, **changed: DataFrame) -> "Tables":
         """A new bundle where the named tables are replaced."""
         return replace(self, **changed)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        """The loaded tables by name."""
+        return {f.name: df for f in fields(self) if (df := getattr(self, f.name)) is not None}
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ from rollcall.operators.ids import next_activity_id
 from rollcall.plans.cleanup import activities_since
 from rollcall.plans.subscriptions import BACKFILL_CTE, pending_of
 from rollcall.runtime import fresh_location, freeze, scalar
-from rollcall.sources.publish import next_run, publish_changes, read_published
+from rollcall.sources.publish import next_run, publish_changes, publish_run, read_published
 from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
@@ -189,8 +189,7 @@ def run_and_publish(
 ) -> tuple[RunResult, str]:
     result = join_backfill(load_tables(spark, location), activity_type_id, group_id, limit)
     out = out_dir or fresh_location(spark, "backfill")
-    publish_changes(spark, result.tables, result.changed, location, out, appended=result.additions)
-    return result, out
+    return publish_run(spark, result, location, out), out
 
 
 def join_backfill_job(
@@ -238,8 +237,7 @@ def resume_backfill(
     group_id = member_group(spark, group_id)
     start, out, seq = next_run(spark, store, base)
     result = join_backfill(load_tables(spark, start), activity_type_id, group_id, limit)
-    publish_changes(spark, result.tables, result.changed, start, out, seq, appended=result.additions)
-    return result, out
+    return publish_run(spark, result, start, out, seq, store), out
 
 
 def backfill_until_done(

@@ -43,7 +43,7 @@ from rollcall.operators.ids import next_activity_id, next_ids
 from rollcall.operators.reach import reachable_count as count_reachable
 from rollcall.plans.reasons import subjects
 from rollcall.runtime import fresh_location, freeze, run_timestamp, scalar
-from rollcall.sources.publish import next_run, publish_changes, publish_step, read_published
+from rollcall.sources.publish import next_run, publish_changes, publish_run, publish_step, read_published
 from rollcall.settings import leave_type_name, member_group
 from rollcall.sources.tables import load_tables
 
@@ -238,8 +238,7 @@ def resume_cleanup(
     activity_type_name = leave_type_name(spark, activity_type_name)
     start, out, seq = next_run(spark, store, base)
     result = cleanup(load_tables(spark, start), group_id, limit, activity_type_name, run_ts)
-    publish_changes(spark, result.tables, result.changed, start, out, seq, appended=result.additions)
-    return result, out
+    return publish_run(spark, result, start, out, seq, store), out
 
 
 def cleanup_until_done(

@@ -55,7 +55,7 @@ def quarantined(history: DataFrame) -> DataFrame:
 def quarantine_history_rows(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Write the unusable history rows to their own table and return it as read back."""
     target = (out_dir or fresh_location(spark, "quarantine")).rstrip("/") + "/subscription_history_quarantine"
-    quarantined(load(spark, location).subscription_history).write.mode("errorifexists").parquet(target)
+    quarantined(load(spark, location, "subscription_history").subscription_history).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -189,7 +189,7 @@ UNION ALL SELECT 'activity', 'unknown_campaign',
 
 def duplicate_memberships(spark: SparkSession, location: str) -> DataFrame:
     """Contact and group pairs stored more than once in the membership table."""
-    gc = load(spark, location).group_contact
+    gc = load(spark, location, "group_contact").group_contact
     statuses = F.array_sort(F.collect_set("status"))
     return (
         gc.groupBy("group_id", "contact_id")

@@ -87,7 +87,7 @@ added AS (
 def added_history(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """The group's dated Added events, one row per history id."""
     group_id = member_group(spark, group_id)
-    return ops.added_history(load_tables(spark, location).subscription_history, group_id)
+    return ops.added_history(load_tables(spark, location, "subscription_history").subscription_history, group_id)
 
 
 ADDED_HISTORY_SQL = "WITH " + BACKFILL_CTE + " SELECT id, contact_id, date FROM added"
@@ -95,7 +95,7 @@ ADDED_HISTORY_SQL = "WITH " + BACKFILL_CTE + " SELECT id, contact_id, date FROM
 
 def petition_contacts(spark: SparkSession, location: str, prefix: str = PETITION_PREFIX) -> DataFrame:
     """Contacts whose source names a petition."""
-    return ops.petition_contacts(load_tables(spark, location).contact, prefix)
+    return ops.petition_contacts(load_tables(spark, location, "contact").contact, prefix)
 
 
 PETITION_CONTACTS_SQL = """
@@ -107,7 +107,7 @@ WHERE starts_with(lower(source), 'speakout petition ')
 def distinct_subscribers(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Contacts ever added to the group according to its history."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history")
     return ops.distinct_subscribers(ops.added_events(t.subscription_history, group_id))
 
 
@@ -116,7 +116,7 @@ DISTINCT_SUBSCRIBERS_SQL = "WITH " + BACKFILL_CTE + " SELECT contact_id FROM sub
 
 def source_activities(spark: SparkSession, location: str, type_id: int = JOIN_TYPE_ID) -> DataFrame:
     """Join activities of each contact, linked as source contact."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "activity", "activity_contact")
     return ops.source_activities(t.activity, t.activity_contact, type_id)
 
 
@@ -128,7 +128,7 @@ def covered_contacts(
 ) -> DataFrame:
     """Subscribers who already have a Join activity near one of their Added events."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "activity", "activity_contact")
     added = ops.added_events(t.subscription_history, group_id)
     return ops.covered_contacts(added, ops.source_activities(t.activity, t.activity_contact, type_id))
 
@@ -141,7 +141,7 @@ def pending_contacts(
 ) -> DataFrame:
     """Subscribers of the group who still need a Join activity."""
     group_id = member_group(spark, group_id)
-    return pending_of(load_tables(spark, location), group_id, type_id)
+    return pending_of(load_tables(spark, location, "subscription_history", "activity", "activity_contact"), group_id, type_id)
 
 
 PENDING_CONTACTS_SQL = "WITH " + BACKFILL_CTE + " SELECT contact_id FROM pending"
@@ -152,7 +152,7 @@ def history_exact_matches(
 ) -> DataFrame:
     """Each Added event with the Join activities of its contact at exactly the same second."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "activity", "activity_contact")
     added = ops.added_history(t.subscription_history, group_id)
     return ops.history_exact_matches(added, ops.source_activities(t.activity, t.activity_contact, type_id))
 
@@ -169,7 +169,7 @@ FROM added e LEFT JOIN acts a
 def first_added(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Each subscriber's first Added date in the group."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history")
     return ops.first_added(ops.added_events(t.subscription_history, group_id))
 
 
@@ -185,7 +185,7 @@ def attribute_campaign(
 ) -> DataFrame:
     """Each pending subscriber with the petition campaign its source names, if exactly one."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "contact", "campaign", "subscription_history", "activity", "activity_contact")
     return ops.attribute_campaign(pending_of(t, group_id, type_id), t.contact, t.campaign, prefix)
 
 
@@ -201,7 +201,7 @@ def backfill_batch(
 ) -> DataFrame:
     """The pending subscribers one backfill run handles, frozen."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "activity", "activity_contact")
     return freeze(ops.backfill_batch(pending_of(t, group_id, type_id), limit))
 
 
@@ -226,7 +226,7 @@ def nearest_join_offset(
 ) -> DataFrame:
     """How far each Added event lies from its contact's nearest Join activity."""
     group_id = member_group(spark, group_id)
-    near = nearest_offsets(load_tables(spark, location), group_id, type_id)
+    near = nearest_offsets(load_tables(spark, location, "subscription_history", "activity", "activity_contact"), group_id, type_id)
     return near.select(
         "id",
         "contact_id",
@@ -252,7 +252,7 @@ def members_without_added_history(
 ) -> DataFrame:
     """Current Added members whose history holds no dated Added event."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "group_contact")
     subscribers = ops.distinct_subscribers(ops.added_events(t.subscription_history, group_id))
     return current_members(t.group_contact, group_id).join(subscribers, "contact_id", "left_anti")
 
@@ -268,7 +268,7 @@ WHERE group_id = 42 AND status = 'Added'
 def subscribers_not_members(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """Contacts once added by history who are no longer Added members, with their row count."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "group_contact")
     subscribers = ops.distinct_subscribers(ops.added_events(t.subscription_history, group_id))
     gone = subscribers.join(current_members(t.group_contact, group_id), "contact_id", "left_anti")
     rows = (
@@ -295,7 +295,7 @@ WHERE s.contact_id NOT IN (
 def monthly_new_subscribers(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """New subscribers per calendar month, by first Added date."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history")
     firsts = ops.first_added(ops.added_events(t.subscription_history, group_id))
     return firsts.groupBy(month_start("joined_at").alias("month")).agg(
         F.count(F.lit(1)).alias("new_subscribers")
@@ -314,7 +314,7 @@ def pending_with_existing_join(
 ) -> DataFrame:
     """Pending subscribers that already have a Join activity too far from their subscriptions."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "activity", "activity_contact", "subscription_history")
     pending = pending_of(t, group_id, type_id)
     acts = ops.source_activities(t.activity, t.activity_contact, type_id).where(
         F.col("activity_date_time").isNotNull()
@@ -345,7 +345,7 @@ GROUP BY p.contact_id"""
 
 def history_exact_match_counts(spark: SparkSession, location: str, type_id: int = JOIN_TYPE_ID) -> DataFrame:
     """Per group: distinct dated Added events and how many have a Join at the same second."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "activity", "activity_contact")
     events = ops.added_events(t.subscription_history, None).dropDuplicates(["id"])
     times = (
         ops.source_activities(t.activity, t.activity_contact, type_id)
@@ -383,7 +383,7 @@ def pending_count_by_group(
     spark: SparkSession, location: str, type_id: int = JOIN_TYPE_ID, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Per group: subscribers, those covered by a Join activity, and those pending."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "activity", "activity_contact")
     added = ops.added_events(t.subscription_history, None)
     acts = ops.source_activities(t.activity, t.activity_contact, type_id)
     covered = ops.covered_contacts(added, acts, tolerance, by_group=True).withColumn(
@@ -433,7 +433,7 @@ def backfill_preview(
 ) -> DataFrame:
     """The Join activity an unlimited backfill would create for each pending subscriber."""
     group_id = member_group(spark, group_id)
-    return preview_of(load_tables(spark, location), group_id, type_id, prefix)
+    return preview_of(load_tables(spark, location, "subscription_history", "activity", "activity_contact", "contact", "campaign"), group_id, type_id, prefix)
 
 
 BACKFILL_PREVIEW_SQL = "WITH " + BACKFILL_CTE + " SELECT * FROM preview"
@@ -448,7 +448,7 @@ def campaign_attribution_counts(
 ) -> DataFrame:
     """Pending subscribers a full backfill would credit to each campaign (NULL for none)."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "contact", "campaign", "subscription_history", "activity", "activity_contact")
     credited = ops.attribute_campaign(pending_of(t, group_id, type_id), t.contact, t.campaign, prefix)
     return credited.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("pending_contacts"))
 
@@ -461,7 +461,7 @@ CAMPAIGN_ATTRIBUTION_COUNTS_SQL = (
 
 def ambiguous_campaigns(spark: SparkSession, location: str, prefix: str = PETITION_PREFIX) -> DataFrame:
     """Campaigns whose identifiers collide up to case, with the contacts that name them."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "campaign", "contact")
     keyed = t.campaign.where(F.col("external_identifier").isNotNull()).select(
         F.col("id").alias("campaign_id"), F.lower("external_identifier").alias("identifier_key")
     )
@@ -513,7 +513,7 @@ def join_offset_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of the distance from Added events to the nearest Join."""
     group_id = member_group(spark, group_id)
-    near = nearest_offsets(load_tables(spark, location), group_id, type_id).where(
+    near = nearest_offsets(load_tables(spark, location, "subscription_history", "activity", "activity_contact"), group_id, type_id).where(
         F.col("nearest_seconds").isNotNull()
     )
     qs = list(probabilities)
@@ -528,7 +528,7 @@ def join_offset_quantiles(
 
 def approx_subscribers_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct contacts with an Added event per group and calendar month."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history")
     events = ops.added_events(t.subscription_history, None).withColumn("month", month_start("date"))
     return approx_distinct_count(events, ["group_id", "month"], "contact_id", "approx_subscribers")
 
@@ -536,7 +536,7 @@ def approx_subscribers_by_month(spark: SparkSession, location: str) -> DataFrame
 def community_size_by_month(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
     """How many contacts the history shows as members of the group at each month end."""
     group_id = member_group(spark, group_id)
-    return ops.members_by_month(load_tables(spark, location).subscription_history, group_id)
+    return ops.members_by_month(load_tables(spark, location, "subscription_history").subscription_history, group_id)
 
 
 COMMUNITY_SIZE_BY_MONTH_SQL = """
@@ -567,7 +567,7 @@ def join_activity_duplicates(
 ) -> DataFrame:
     """Added events with more than one Join activity of their contact within the tolerance."""
     group_id = member_group(spark, group_id)
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "activity", "activity_contact")
     added = ops.added_history(t.subscription_history, group_id)
     acts = ops.source_activities(t.activity, t.activity_contact, type_id)
     return ops.repeated_joins(added, acts, tolerance)
@@ -584,7 +584,7 @@ GROUP BY e.id, e.contact_id, e.date HAVING count(DISTINCT a.activity_id) > 1"""
 
 def membership_changes_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Added and Removed events per group and calendar month, for growth and churn charts."""
-    return ops.changes_by_month(load_tables(spark, location).subscription_history)
+    return ops.changes_by_month(load_tables(spark, location, "subscription_history").subscription_history)
 
 
 MEMBERSHIP_CHANGES_BY_MONTH_SQL = """
@@ -599,7 +599,7 @@ GROUP BY 1, 2
 
 def membership_drift(spark: SparkSession, location: str) -> DataFrame:
     """Pairs whose latest history status and current membership disagree about being Added."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, "subscription_history", "group_contact")
     return ops.membership_drift(t.subscription_history, t.group_contact)
 
 

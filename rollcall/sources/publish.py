@@ -21,13 +21,15 @@ survive a stop start from the published run with the highest sequence number
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.model import TABLE_NAMES, Tables, schema_of
+from rollcall.model import TABLE_NAMES, RunResult, Tables, schema_of
 from rollcall.sources.tables import read_tables, table_path
 
 MARKER = "_PUBLISHED"
@@ -41,6 +43,10 @@ class AlreadyExists(FileExistsError):
     """The target of a publish exists; published data is never overwritten."""
 
 
+class Overtaken(RuntimeError):
+    """Another run was published in the store since this one started; run it again."""
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,6 +99,7 @@ def publish_changes(
     out_dir: str,
     seq: int = 1,
     appended: dict[str, DataFrame] | None = None,
+    store: str | None = None,
 ) -> str:
     """Write the ``changed`` tables into the fresh folder ``out_dir``.
 
@@ -100,8 +107,9 @@ def publish_changes(
     it.  A changed table found in ``appended`` (its new rows only) is published
     as the parent's folders plus one folder of those rows; every other changed
     table is written whole.  The completion marker is written after every
-    table is complete.  An existing ``out_dir`` is an error.  Returns
-    ``out_dir``.
+    table is complete.  An existing ``out_dir`` is an error, and so is a run of
+    ``store`` published meanwhile with this or a later ``seq``: this run did not
+    see its changes.  Returns ``out_dir``.
     """
     out_dir = out_dir.rstrip("/")
     if path_exists(spark, out_dir):
@@ -121,6 +129,9 @@ def publish_changes(
             done.result()
     for name, target in targets.items():
         paths[name] = paths[name] + [target] if name in appended else [target]
+    latest = latest_published(spark, store) if store else None
+    if latest is not None and latest["seq"] >= seq:
+        raise Overtaken(f"{latest['location']} was published while this run worked")
     marker = spark.createDataFrame(
         [
             (
@@ -138,6 +149,13 @@ def publish_changes(
     return out_dir
 
 
+def publish_run(spark: SparkSession, result: RunResult, parent: str, out_dir: str, seq: int = 1, store: str | None = None) -> RunResult:
+    """Publish a run, writing only the new rows of tables that grow; its ``seconds`` then cover that too."""
+    started = time.monotonic()
+    publish_changes(spark, result.tables, result.changed, parent, out_dir, seq, result.additions, store)
+    return replace(result, seconds=result.seconds + time.monotonic() - started)
+
+
 def publish_step(spark: SparkSession, location: str, whole: dict[str, DataFrame], appended: dict[str, DataFrame], out_dir: str) -> Tables:
     """Publish one step of a job over ``location`` and read all tables back.
 

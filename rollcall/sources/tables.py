@@ -77,19 +77,19 @@ def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataF
     return reduce(DataFrame.unionByName, (conform(spark.read.parquet(f), table) for f in folders))
 
 
-def read_tables(spark: SparkSession, paths: dict[str, str | list[str]]) -> Tables:
-    """The eight tables from their folders, schemas checked.
+def read_tables(spark: SparkSession, paths: dict[str, str | list[str]], names: tuple[str, ...] = TABLE_NAMES) -> Tables:
+    """The named tables from their folders, schemas checked.
 
-    Reading a schema is a small driver-side step per table; the eight run
+    Reading a schema is a small driver-side step per table; they run
     side by side.  The first schema problem found is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
-        frames = pool.map(lambda name: read_table(spark, paths[name], name), TABLE_NAMES)
-        return Tables(**dict(zip(TABLE_NAMES, frames)))
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        frames = pool.map(lambda name: read_table(spark, paths[name], name), names)
+        return Tables(**dict(zip(names, frames)))
 
 
-def load_tables(spark: SparkSession, location: str) -> Tables:
-    """Load the eight tables of ``location``, checking every schema up front.
+def load_tables(spark: SparkSession, location: str, *names: str) -> Tables:
+    """Load the named tables of ``location``, by default all eight, checking their schemas up front.
 
     If ``location`` is a published run, its marker says where each table lives;
     a run folder without a marker is not published and fails to load.
@@ -99,7 +99,7 @@ def load_tables(spark: SparkSession, location: str) -> Tables:
     paths = published_paths(spark, location)
     if paths is None:
         paths = {name: table_path(location, name) for name in TABLE_NAMES}
-    return read_tables(spark, paths)
+    return read_tables(spark, paths, names or TABLE_NAMES)
 
 
 def table_sizes(tables: Tables) -> DataFrame:

@@ -130,3 +130,20 @@ def test_load_rejects_a_table_missing_a_column(spark):
     write_location(tables.with_changes(group_contact=tables.group_contact.drop("status")), folder)
     with pytest.raises(SchemaMismatch, match="group_contact: missing column status"):
         load_tables(spark, folder)
+
+
+def test_jobs_load_only_their_tables(spark, tmp_path):
+    from rollcall.plans.reach import active_members
+
+    cleanup_case(spark).group_contact.write.parquet(f"{tmp_path}/group_contact.parquet")
+    assert active_members(spark, str(tmp_path)).count() > 0
+
+
+def test_overtaken_run_is_not_published(spark, tmp_path):
+    base, store = write_location(cleanup_case(spark), f"{tmp_path}/base"), f"{tmp_path}/store"
+    start, out, seq = publish.next_run(spark, store, base)
+    slow = cleanup(load_tables(spark, start), 42, 2, run_ts=RUN_TS)
+    _, winner = resume_cleanup(spark, base, store, 42, 2, run_ts=RUN_TS)
+    with pytest.raises(publish.Overtaken):
+        publish.publish_run(spark, slow, start, out, seq, store)
+    assert publish.latest_published(spark, store)["location"] == winner
