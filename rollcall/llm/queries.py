@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import length_buckets
 from rollcall.llm.decontamination import find_leaks
+from rollcall.llm.filter_audit import audit_orders, failed_filters
 from rollcall.llm.license_scan import license_report
 from rollcall.llm.near_duplicates import near_duplicates
+from rollcall.llm.sequence_packing import pack_sequences, packed_pieces
 from rollcall.llm.site_quality import features, fit_quality, score_quality
 from rollcall.llm.storage import stored
 from rollcall.llm.token_store import read_tokens, write_token_store
@@ -88,3 +90,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences in batches of little padding."""
     return length_buckets.pack(length_buckets.count_tokens(table(spark, folder, "documents"), tokenizer_path()))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return audit_orders(failed_filters(table(spark, folder, "documents")), table(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in as few full training sequences as possible."""
+    return packed_pieces(pack_sequences(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from rollcall.runtime import fresh_location
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet and read back.
 
     This cuts the lineage, and the size of the files tells Spark whether the table is
     small enough to broadcast.
     """
     path = fresh_location(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
