@@ -154,6 +154,8 @@ class RunResult:
     appended table together with the contact (and group) they belong to.
     ``additions`` holds the same new rows with exactly the table's columns, for
     publishing an appended table as its old folders plus one new folder.
+    ``regrouped`` holds, for a table in which only one group changed, that group
+    and all its rows, so that publishing leaves the other groups where they are.
     """
 
     tables: Tables
@@ -164,3 +166,4 @@ class RunResult:
     first_new_ids: dict[str, int]
     appended: dict[str, DataFrame]
     additions: dict[str, DataFrame] = field(default_factory=dict)
+    regrouped: dict[str, tuple[int, DataFrame]] = field(default_factory=dict)

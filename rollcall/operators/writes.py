@@ -42,13 +42,14 @@ def mark_removed(group_contact: DataFrame, batch: DataFrame, group_id: int | Non
             hits, ["group_id", "contact_id"], "left"
         )
         return _removed_where_hit(joined)
-    in_group = F.col("group_id") == F.lit(group_id)
+    untouched = group_contact.where(~F.coalesce(F.col("group_id") == F.lit(group_id), F.lit(False)))
+    return untouched.unionByName(group_after_removal(group_contact, batch, group_id))
+
+
+def group_after_removal(group_contact: DataFrame, batch: DataFrame, group_id: int) -> DataFrame:
+    """All rows of one group, those of batch contacts as ``Removed``."""
     hits = batch.select("contact_id").distinct().withColumn("_hit", F.lit(True))
-    touched = group_contact.where(in_group).join(
-        hits, "contact_id", "left"
-    )
-    untouched = group_contact.where(~F.coalesce(in_group, F.lit(False)))
-    return untouched.unionByName(_removed_where_hit(touched))
+    return _removed_where_hit(group_contact.where(F.col("group_id") == F.lit(group_id)).join(hits, "contact_id", "left"))
 
 
 def _removed_where_hit(joined: DataFrame) -> DataFrame:

@@ -15,9 +15,8 @@ the two changed tables into a fresh folder and report from what was published.
 from __future__ import annotations
 
 import time
-from bisect import bisect_left, insort
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +30,13 @@ from rollcall.model import (
     RunResult,
     Tables,
 )
-from rollcall.functions.columns import epoch_seconds
 from rollcall.operators import history as ops
 from rollcall.operators import writes
 from rollcall.operators.ids import next_activity_id
 from rollcall.plans.cleanup import activities_since
 from rollcall.plans.subscriptions import BACKFILL_CTE, pending_of
 from rollcall.runtime import fresh_location, freeze, scalar
-from rollcall.sources.publish import next_run, publish_changes, publish_run, read_published
+from rollcall.sources.publish import publish_run, read_published, run_in_store
 from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
@@ -96,18 +94,24 @@ def join_backfill(
     return _append(tables, batch, activity_type_id, started)
 
 
-def _suppressed_groups(events: pd.DataFrame, tolerance: int) -> pd.DataFrame:
-    """Walk one contact's groups in ascending order; a group is skipped when a Join made
-    for an earlier group lies within the tolerance of one of its events."""
-    made: list[int] = []
-    skipped = []
-    for group, rows in events.groupby("group_id"):
-        at = [bisect_left(made, second - tolerance) for second in rows["second"]]
-        if any(i < len(made) and made[i] <= second + tolerance for i, second in zip(at, rows["second"])):
-            skipped.append(group)
-        else:
-            insort(made, rows["joined"].iloc[0])
-    return pd.DataFrame({"contact_id": [events["contact_id"].iloc[0]] * len(skipped), "group_id": skipped}, dtype="int64")
+def _skipped_groups(edges: DataFrame) -> DataFrame | None:
+    """``contact_id`` and ``group_id`` of the subscriptions that a Join made for an earlier group covers.
+
+    ``edges`` names, for a contact, an ``earlier`` group whose Join would cover a
+    ``later`` one.  In each pass the groups that nothing left could cover get
+    their Join, and the groups covered by it drop out together with the Joins
+    they would have got.  The passes number as many as groups in the longest
+    chain; without edges there is none.
+    """
+    skipped, left = [], freeze(edges)
+    while left.take(1):
+        covered = left.select("contact_id", F.col("later").alias("earlier")).distinct()
+        made = left.join(covered, ["contact_id", "earlier"], "left_anti")
+        gone = freeze(made.select("contact_id", "later").distinct())
+        skipped.append(gone.withColumnRenamed("later", "group_id"))
+        still = left.join(gone, ["contact_id", "later"], "left_anti")
+        left = freeze(still.join(gone.withColumnRenamed("later", "earlier"), ["contact_id", "earlier"], "left_anti"))
+    return reduce(DataFrame.unionByName, skipped) if skipped else None
 
 
 def join_backfill_every_group(
@@ -121,11 +125,9 @@ def join_backfill_every_group(
     The result equals running :func:`join_backfill` group by group, where a
     Join made for one group covers the same contact in a later group when it
     lies within the tolerance of one of its Added events there.  It is
-    computed in one pass: candidates are the (group, contact) pairs not covered
-    by existing activities, and per contact a walk over its groups in order
-    drops every group that a Join made before it covers.  The walk gets only
-    events in or beside a time bucket that holds a first Added date of the same
-    contact, so its rows never exceed the contact's events.
+    computed for all groups at once: candidates are the (group, contact) pairs
+    not covered by existing activities, and a band join on contact and time
+    finds the few candidates that a Join made for an earlier group could cover.
     """
     started = time.monotonic()
     added = ops.added_events(tables.subscription_history, None)
@@ -134,21 +136,13 @@ def join_backfill_every_group(
     candidates = freeze(
         ops.first_added(added, by_group=True).join(covered, ["group_id", "contact_id"], "left_anti")
     )
-    candidate_events = added.join(candidates.select("group_id", "contact_id"), ["group_id", "contact_id"], "left_semi")
-    width = max(tolerance, 1)
-    bucket = lambda second: F.floor(second / width)
-    firsts = candidates.select("contact_id", "group_id", epoch_seconds("joined_at").alias("joined"))
-    near = firsts.select("contact_id", F.explode(F.sequence(bucket(F.col("joined")) - 1, bucket(F.col("joined")) + 1)).alias("bucket"))
-    seconds = candidate_events.select("contact_id", "group_id", epoch_seconds("date").alias("second")).distinct()
-    relevant = (
-        seconds.withColumn("bucket", bucket(F.col("second")))
-        .join(near.distinct(), ["contact_id", "bucket"], "left_semi")
-        .join(firsts, ["contact_id", "group_id"])
-    )
-    skipped = relevant.groupBy("contact_id").applyInPandas(
-        lambda rows: _suppressed_groups(rows, tolerance), "contact_id long, group_id long"
-    )
-    created = candidates.join(skipped, ["group_id", "contact_id"], "left_anti")
+    firsts = candidates.select("contact_id", F.col("group_id").alias("activity_id"), F.col("joined_at").alias("activity_date_time"))
+    events = added.select("group_id", "contact_id", "date").distinct()
+    near = ops.band_matches(events, firsts, tolerance, "inner").where("activity_id < group_id")
+    edges = near.select("contact_id", F.col("activity_id").alias("earlier"), F.col("group_id").alias("later")).distinct()
+    later = candidates.select("contact_id", F.col("group_id").alias("later"))
+    skipped = _skipped_groups(edges.join(later, ["contact_id", "later"], "left_semi"))
+    created = candidates if skipped is None else candidates.join(skipped, ["group_id", "contact_id"], "left_anti")
     batch = writes.freeze_batch(
         ops.attribute_campaign(created, tables.contact, tables.campaign, prefix).select(
             "group_id", "contact_id", "joined_at", "campaign_id"
@@ -215,8 +209,7 @@ def join_backfill_all_groups(
     """Backfill every group in ascending order, publish once, and list what was created."""
     result = join_backfill_every_group(load_tables(spark, location), activity_type_id)
     out = out_dir or fresh_location(spark, "backfill")
-    publish_changes(spark, result.tables, result.changed, location, out, appended=result.additions)
-    return backfill_report(spark, out, result)
+    return backfill_report(spark, out, publish_run(spark, result, location, out))
 
 
 def resume_backfill(
@@ -227,17 +220,14 @@ def resume_backfill(
     activity_type_id: int = JOIN_TYPE_ID,
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
 ) -> tuple[RunResult, str]:
-    """Run the backfill from the newest published run of ``store`` (or ``base``) and publish the next.
+    """Run the backfill from the run committed last to ``store`` (or ``base``) and commit the next.
 
-    Folders of runs that stopped before their completion marker are ignored,
-    so no contact ever gets a second backfilled Join for the same date.  Only
-    the new activities and links are written; the published tables list the
-    old folders plus the new one.
+    Folders of stopped runs are ignored, so no contact ever gets a second
+    backfilled Join for the same date.  Only the new activities and links are
+    written; the published tables list the old folders plus the new one.
     """
     group_id = member_group(spark, group_id)
-    start, out, seq = next_run(spark, store, base)
-    result = join_backfill(load_tables(spark, start), activity_type_id, group_id, limit)
-    return publish_run(spark, result, start, out, seq, store), out
+    return run_in_store(spark, base, store, lambda tables: join_backfill(tables, activity_type_id, group_id, limit))
 
 
 def backfill_until_done(

@@ -22,6 +22,7 @@ published.
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ from rollcall.operators.ids import next_activity_id, next_ids
 from rollcall.operators.reach import reachable_count as count_reachable
 from rollcall.plans.reasons import subjects
 from rollcall.runtime import fresh_location, freeze, run_timestamp, scalar
-from rollcall.sources.publish import next_run, publish_changes, publish_run, publish_step, read_published
+from rollcall.sources.publish import publish_run, publish_step, read_published, run_in_store
 from rollcall.settings import leave_type_name, member_group
 from rollcall.sources.tables import load_tables
 
@@ -125,6 +126,7 @@ def cleanup(
         first_new_ids={"subscription_history": first_history, "activity": first_activity},
         appended={"subscription_history": new_history, "activity": new_activities},
         additions=additions,
+        regrouped={} if group_id is None else {"group_contact": (group_id, writes.group_after_removal(tables.group_contact, batch, group_id))},
     )
 
 
@@ -177,14 +179,13 @@ def run_and_publish(
 ) -> tuple[RunResult, str]:
     """Run cleanup on ``location`` and publish the result into a fresh folder.
 
-    Tables that only grow are published as their old folders and the new rows, or
-    rewritten if ``whole``.
+    Only what the run changed is written, or every changed table if ``whole``.
     """
     result = cleanup(load_tables(spark, location), group_id, limit, activity_type_name, run_ts)
     out = out_dir or fresh_location(spark, "cleanup")
-    appended = None if whole else result.additions
-    publish_changes(spark, result.tables, result.changed, location, out, appended=appended)
-    return result, out
+    if whole:
+        result = replace(result, additions={}, regrouped={})
+    return publish_run(spark, result, location, out), out
 
 
 def cleanup_job(
@@ -225,20 +226,15 @@ def resume_cleanup(
     activity_type_name: str | None = None,
     run_ts=None,
 ) -> tuple[RunResult, str]:
-    """Run cleanup from the newest published run of ``store`` (or ``base``) and publish the next.
-
-    Folders of runs that stopped before their completion marker are ignored,
-    so a rerun equals one uninterrupted run and never repeats a removal.  The
-    appended tables are published as their old folders plus this run's new
-    rows, so a run writes in proportion to its batch (plus the rewritten
-    memberships); :func:`rollcall.sources.publish.compact` rewrites a long
-    chain whole.
+    """Run cleanup from the run committed last to ``store`` (or ``base``) and commit the next.
+
+    Folders of stopped runs are ignored, so a rerun equals one uninterrupted run
+    and never repeats a removal.  A run writes its new rows and the memberships of
+    its group; :func:`rollcall.sources.publish.compact` rewrites a long chain whole.
     """
     group_id = member_group(spark, group_id)
     activity_type_name = leave_type_name(spark, activity_type_name)
-    start, out, seq = next_run(spark, store, base)
-    result = cleanup(load_tables(spark, start), group_id, limit, activity_type_name, run_ts)
-    return publish_run(spark, result, start, out, seq, store), out
+    return run_in_store(spark, base, store, lambda tables: cleanup(tables, group_id, limit, activity_type_name, run_ts))
 
 
 def cleanup_until_done(

@@ -8,29 +8,38 @@ marker is not published and is never read, so a run that fails part-way
 publishes nothing and leaves its input untouched.
 
 An append-only table may also be published as its parent's folders plus one
-folder holding only the rows this run appended, so a run writes in proportion to
-its batch rather than to the table; the marker then lists every folder of the
-table and readers take their union.  :func:`compact` writes a location's tables
-whole again when such a chain grows long.
-
-A *run store* is a folder of published runs, ``run-<seq>-<id>``.  Jobs that must
-survive a stop start from the published run with the highest sequence number
-(or from the base location when none exists) and publish the next one.
+folder holding only the rows this run appended, and a table of memberships as its
+parent's folders without one group plus one folder of that group's rows.  So a run
+writes in proportion to what it changed rather than to the table; the marker then
+lists every folder of the table and readers take their union.  :func:`compact`
+writes a location's tables whole again when such a chain grows long.
+
+A *run store* is a folder of runs, ``run-<seq>-<id>``, and of commits.  A job starts
+from the run committed last (or from the base location when none is) and commits the
+next one: it links a note of its folder to the next number, which only one run can do.
+A run that comes too late works again on the winner's tables (:func:`run_in_store`), so
+runs may overlap and none loses, repeats or overwrites another's changes.  The file
+system of a store must refuse to rename onto an existing file in one step, as HDFS does.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.model import TABLE_NAMES, RunResult, Tables, schema_of
-from rollcall.sources.tables import read_tables, table_path
+from rollcall.sources.tables import Folder, load_tables, read_tables, table_path
+
+log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
 MARKER_SCHEMA = schema_of(
@@ -44,7 +53,7 @@ class AlreadyExists(FileExistsError):
 
 
 class Overtaken(RuntimeError):
-    """Another run was published in the store since this one started; run it again."""
+    """Another run was committed to the store since this one started; run it again."""
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -72,7 +81,7 @@ def published_marker(spark: SparkSession, location: str):
     return rows[0] if rows else None
 
 
-def published_paths(spark: SparkSession, location: str) -> dict[str, list[str]] | None:
+def published_paths(spark: SparkSession, location: str) -> dict[str, list[Folder]] | None:
     """The folders of each table of a published run, or None for a plain location."""
     marker = published_marker(spark, location)
     if marker is None:
@@ -83,7 +92,7 @@ def published_paths(spark: SparkSession, location: str) -> dict[str, list[str]]
     }
 
 
-def source_paths(spark: SparkSession, location: str) -> dict[str, list[str]]:
+def source_paths(spark: SparkSession, location: str) -> dict[str, list[Folder]]:
     """Table folders of ``location``, published run or plain table folder."""
     paths = published_paths(spark, location)
     if paths is None:
@@ -91,6 +100,51 @@ def source_paths(spark: SparkSession, location: str) -> dict[str, list[str]]:
     return paths
 
 
+def _without_group(folders: list[Folder], group_id: int) -> list[Folder]:
+    """``folders`` of a table of memberships, without the rows of one group."""
+    left = []
+    for folder in folders:
+        folder = {"path": folder} if isinstance(folder, str) else folder
+        if "only" not in folder:
+            left.append(folder | {"without": sorted({*folder.get("without", []), group_id})})
+        elif folder["only"] != group_id:
+            left.append(folder)
+    return left
+
+
+def _commits(spark: SparkSession, store: str) -> list[int]:
+    """Numbers of the runs committed to ``store``."""
+    path, fs = _fs_path(spark, f"{store.rstrip('/')}/commits")
+    return [int(f.getPath().getName()) for f in fs.listStatus(path) if f.getPath().getName().isdigit()] if fs.exists(path) else []
+
+
+def _commit_path(store: str, seq: int) -> str:
+    return f"{store.rstrip('/')}/commits/{seq:09d}"
+
+
+def _commit(spark: SparkSession, store: str, seq: int, location: str) -> None:
+    """Make the run at ``location`` number ``seq`` of the store, unless another run is."""
+    jvm = spark.sparkContext._jvm
+    draft, fs = _fs_path(spark, f"{location}/commit")
+    target, _ = _fs_path(spark, _commit_path(store, seq))
+    stream = fs.create(draft, True)
+    stream.write(location.encode())
+    stream.close()
+    fs.mkdirs(target.getParent())
+    try:
+        if fs.getUri().getScheme() == "file":
+            files, local = jvm.java.nio.file.Files, lambda p: jvm.java.io.File(p.toUri().getPath()).toPath()
+            files.createLink(local(target), local(draft))
+        else:
+            never_overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+            context.rename(draft, target, never_overwrite)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        raise Overtaken(f"run {seq} of {store} was committed while this run worked") from None
+
+
 def publish_changes(
     spark: SparkSession,
     tables: Tables,
@@ -100,23 +154,28 @@ def publish_changes(
     seq: int = 1,
     appended: dict[str, DataFrame] | None = None,
     store: str | None = None,
+    regrouped: dict[str, tuple[int, DataFrame]] | None = None,
 ) -> str:
     """Write the ``changed`` tables into the fresh folder ``out_dir``.
 
     ``parent`` is the location the run read; unchanged tables are taken from
     it.  A changed table found in ``appended`` (its new rows only) is published
-    as the parent's folders plus one folder of those rows; every other changed
-    table is written whole.  The completion marker is written after every
-    table is complete.  An existing ``out_dir`` is an error, and so is a run of
-    ``store`` published meanwhile with this or a later ``seq``: this run did not
-    see its changes.  Returns ``out_dir``.
+    as the parent's folders plus one folder of those rows.  One found in
+    ``regrouped`` (a group and all its rows now) replaces that group alone.  Every
+    other changed table is written whole.  The completion marker is written after
+    every table is complete.  An existing ``out_dir`` is an error.  With a
+    ``store`` the run is also committed as its number ``seq``; if another run
+    already is, this one did not see its changes and :class:`Overtaken` is raised.
+    Returns ``out_dir``.
     """
     out_dir = out_dir.rstrip("/")
     if path_exists(spark, out_dir):
         raise AlreadyExists(f"{out_dir} exists; a publish never overwrites")
+    if store and max(_commits(spark, store), default=0) >= seq:
+        raise Overtaken(f"run {seq} of {store} was committed while this run worked")
     paths = dict(source_paths(spark, parent))
-    appended = appended or {}
-    frames = {name: appended.get(name, df) for name, df in tables.as_dict().items()}
+    appended, regrouped = appended or {}, regrouped or {}
+    frames = tables.as_dict() | appended | {name: rows for name, (_, rows) in regrouped.items()}
     targets = {name: f"{out_dir}/{name}" for name in changed}
 
     def write(name: str) -> None:
@@ -128,10 +187,11 @@ def publish_changes(
         for done in [pool.submit(write, name) for name in targets]:
             done.result()
     for name, target in targets.items():
-        paths[name] = paths[name] + [target] if name in appended else [target]
-    latest = latest_published(spark, store) if store else None
-    if latest is not None and latest["seq"] >= seq:
-        raise Overtaken(f"{latest['location']} was published while this run worked")
+        if name in regrouped:
+            group_id = int(regrouped[name][0])
+            paths[name] = _without_group(paths[name], group_id) + [{"path": target, "only": group_id}]
+        else:
+            paths[name] = paths[name] + [target] if name in appended else [target]
     marker = spark.createDataFrame(
         [
             (
@@ -146,14 +206,36 @@ def publish_changes(
         MARKER_SCHEMA,
     )
     marker.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/{MARKER}")
+    if store:
+        _commit(spark, store, seq, out_dir)
     return out_dir
 
 
 def publish_run(spark: SparkSession, result: RunResult, parent: str, out_dir: str, seq: int = 1, store: str | None = None) -> RunResult:
-    """Publish a run, writing only the new rows of tables that grow; its ``seconds`` then cover that too."""
+    """Publish a run, writing only what it changed; its ``seconds`` then cover that too."""
+    started = time.monotonic()
+    publish_changes(spark, result.tables, result.changed, parent, out_dir, seq, result.additions, store, result.regrouped)
+    result = replace(result, seconds=result.seconds + time.monotonic() - started)
+    log.info("%s: %d contacts in %.1f s", out_dir, result.count, result.seconds)
+    return result
+
+
+def run_in_store(spark: SparkSession, base: str, store: str, job: Callable[[Tables], RunResult]) -> tuple[RunResult, str]:
+    """Run ``job`` on the run committed last to ``store`` (or ``base``) and commit the result as the next.
+
+    If another run is committed meanwhile, the job works again on its tables.  Whenever
+    that happens some run has succeeded, so overlapping runs all finish.  Returns the
+    result, whose ``seconds`` cover everything up to the commit, and the run's folder.
+    """
     started = time.monotonic()
-    publish_changes(spark, result.tables, result.changed, parent, out_dir, seq, result.additions, store)
-    return replace(result, seconds=result.seconds + time.monotonic() - started)
+    while True:
+        start, out, seq = next_run(spark, store, base)
+        try:
+            result = publish_run(spark, job(load_tables(spark, start)), start, out, seq, store)
+        except Overtaken as late:
+            log.info("%s; working again on its tables", late)
+            continue
+        return replace(result, seconds=time.monotonic() - started), out
 
 
 def publish_step(spark: SparkSession, location: str, whole: dict[str, DataFrame], appended: dict[str, DataFrame], out_dir: str) -> Tables:
@@ -175,19 +257,19 @@ def read_published(spark: SparkSession, location: str) -> Tables:
 
 
 def latest_published(spark: SparkSession, store: str):
-    """Marker row of the newest published run in a run store, or None."""
-    rows = _read_markers(spark, f"{store.rstrip('/')}/run-*/{MARKER}")
-    if not rows:
+    """Marker row of the run committed last to a run store, or None."""
+    last = max(_commits(spark, store), default=None)
+    if last is None:
         return None
-    return max(rows, key=lambda r: (r["seq"], r["published_at"]))
+    return published_marker(spark, spark.read.text(_commit_path(store, last)).first()[0])
 
 
 def next_run(spark: SparkSession, store: str, base: str) -> tuple[str, str, int]:
     """Where the next run of a store starts and publishes.
 
-    Returns ``(input_location, output_folder, seq)``: the newest published run
-    (or ``base`` when none exists), a fresh run folder and its sequence number.
-    Folders left by stopped runs lack a marker and are skipped.
+    Returns ``(input_location, output_folder, seq)``: the run committed last
+    (or ``base`` when none is), a fresh run folder and its sequence number.
+    Folders left by stopped runs are not committed and are skipped.
     """
     latest = latest_published(spark, store)
     start, seq = (base, 1) if latest is None else (latest["location"], latest["seq"] + 1)

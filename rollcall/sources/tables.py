@@ -68,16 +68,28 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
+#: A folder of a table: its path, or with the groups whose rows now lie in other folders.
+Folder = str | dict
+
+
+def _read_folder(spark: SparkSession, folder: Folder, table: str) -> DataFrame:
+    if isinstance(folder, str):
+        return conform(spark.read.parquet(folder), table)
+    rows = conform(spark.read.parquet(folder["path"]), table)
+    moved = folder.get("without")
+    return rows.where(F.col("group_id").isNull() | ~F.col("group_id").isin(moved)) if moved else rows
+
+
+def read_table(spark: SparkSession, paths: str | list[Folder], table: str) -> DataFrame:
     """One table from one Parquet file or folder, or the union of several folders.
 
     Each folder may hold the columns in types of its own that widen to the schema's.
     """
     folders = [paths] if isinstance(paths, str) else list(paths)
-    return reduce(DataFrame.unionByName, (conform(spark.read.parquet(f), table) for f in folders))
+    return reduce(DataFrame.unionByName, (_read_folder(spark, f, table) for f in folders))
 
 
-def read_tables(spark: SparkSession, paths: dict[str, str | list[str]], names: tuple[str, ...] = TABLE_NAMES) -> Tables:
+def read_tables(spark: SparkSession, paths: dict[str, str | list[Folder]], names: tuple[str, ...] = TABLE_NAMES) -> Tables:
     """The named tables from their folders, schemas checked.
 
     Reading a schema is a small driver-side step per table; they run

@@ -113,7 +113,7 @@ def test_run_chain_appends_folders_and_compacts(spark):
         if result.count == 0:
             break
     paths = source_paths(spark, out)
-    assert len(paths["subscription_history"]) == 6 and len(paths["group_contact"]) == 1
+    assert len(paths["subscription_history"]) == 6 and len(paths["group_contact"]) == 2
     chained = load_tables(spark, out)
     for name in ("group_contact", "subscription_history", "activity", "activity_contact"):
         assert sorted(map(tuple, getattr(chained, name).collect())) == sorted(
