@@ -68,8 +68,8 @@ def first_added(added: DataFrame, by_group: bool = False) -> DataFrame:
     return added.groupBy(*_by(by_group)).agg(F.min("date").alias("joined_at"))
 
 
-def source_activities(activity: DataFrame, activity_contact: DataFrame, type_id: int) -> DataFrame:
-    """Distinct (activity, contact) pairs of type ``type_id`` in role 2, with the activity time.
+def source_activities(activity: DataFrame, activity_contact: DataFrame, type_id: int, *more: str) -> DataFrame:
+    """Distinct (activity, contact) pairs of type ``type_id`` in role 2, with the activity time and columns ``more``.
 
     Links to missing activities drop out; repeated links give one row.  The
     join is on ``activity_id``, so the distinct that follows needs no shuffle of
@@ -79,7 +79,7 @@ def source_activities(activity: DataFrame, activity_contact: DataFrame, type_id:
         "activity_id", "contact_id"
     )
     acts = activity.where(F.col("activity_type_id") == F.lit(type_id)).select(
-        F.col("id").alias("activity_id"), "activity_date_time"
+        F.col("id").alias("activity_id"), "activity_date_time", *more
     )
     return links.join(acts, "activity_id", "inner").distinct()
 
@@ -89,8 +89,9 @@ def band_matches(
     activities: DataFrame,
     tolerance: int,
     how: str,
+    *more: str,
 ) -> DataFrame:
-    """Join events to activities of the same contact within ``tolerance`` seconds.
+    """Join events to activities (and their columns ``more``) of the same contact within ``tolerance`` seconds.
 
     Activities fall in one bucket of width ``max(2 * tolerance, 1)`` seconds;
     each event probes the one or two buckets its window overlaps.  The join key
@@ -114,6 +115,7 @@ def band_matches(
         "activity_id",
         "activity_date_time",
         F.floor(epoch_seconds("activity_date_time") / width).cast("long").alias("_a_bucket"),
+        *more,
     )
     cond = (
         (F.col("contact_id") == F.col("_a_contact"))

@@ -8,6 +8,8 @@ can use.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,85 +69,79 @@ WHERE date IS NULL OR status IS NULL OR status NOT IN ('Added', 'Removed', 'Pend
 """
 
 
-def count_if(cond: Column) -> Column:
-    """Number of rows where ``cond`` holds."""
-    return F.count(F.when(cond, F.lit(1)))
-
-
-def _check(table: str, check: str, value: DataFrame) -> DataFrame:
-    """One report row from a one-row, one-column count."""
-    return value.select(
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.coalesce(F.col(value.columns[0]), F.lit(0)).cast("long").alias("problem_rows"),
-    )
-
-
-def unknown_references(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """One row: how many of ``rows`` name in ``column`` a key missing from ``keys`` (NULL included).
-
-    Rows are counted per referenced key first, so a key that a third of the
-    rows share reaches the anti-join as a single row.
+QUALITY_CHECKS = (
+    ("contact", "null_flag"),
+    ("contact", "odd_flag"),
+    ("email", "orphan_contact"),
+    ("email", "null_on_hold"),
+    ("group_contact", "orphan_contact"),
+    ("group_contact", "repeated_membership"),
+    ("group_contact", "null_status"),
+    ("subscription_history", "orphan_contact"),
+    ("subscription_history", "repeated_row"),
+    ("subscription_history", "null_date"),
+    ("activity_contact", "orphan_contact"),
+    ("activity_contact", "repeated_row"),
+    ("activity_contact", "orphan_activity"),
+    ("activity", "unknown_campaign"),
+)
+
+
+def _per_key(rows: DataFrame, table: str, key: str, orphan: str, **problems: Column) -> DataFrame:
+    """Per value of ``key``: the rows that name it, and how many ``problems`` they have.
+
+    Rows are counted per key before any join, so a key that a third of them share is one row there.
     """
-    per_key = rows.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    known = keys.select(F.col(keys.columns[0]).alias("_key"))
-    return per_key.join(known, "_key", "left_anti").agg(F.sum("_n").alias("n"))
+    found = F.create_map(*(x for name, count in problems.items() for x in (F.lit(name), count.cast("long")))) if problems else F.expr("map()").cast("map<string, bigint>")
+    return rows.groupBy(F.col(key).alias("key")).agg(F.sum("rows").alias("rows"), found.alias("problems")).select(F.lit(table).alias("table_name"), F.lit(orphan).alias("orphan"), "*")
 
 
-def repeated_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row: rows beyond the first of each distinct key."""
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).alias("n"))
+def _problems(references: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table_name``, ``check_name`` and ``problem_rows``; rows whose key is not among ``keys`` are orphans."""
+    known = keys.select(F.col("id").alias("key"), F.lit(True).alias("known")).distinct()
+    orphans = F.create_map("orphan", F.when(F.col("known").isNull(), F.col("rows")).otherwise(0))
+    checked = references.join(known, "key", "left").select("table_name", F.explode(F.map_concat("problems", orphans)).alias("check_name", "problem_rows"))
+    return checked.groupBy("table_name", "check_name").agg(F.sum("problem_rows").alias("problem_rows"))
 
 
 def table_quality_report(spark: SparkSession, location: str) -> DataFrame:
-    """Count, table by table, the kinds of dirty rows the jobs must survive."""
+    """Count, table by table, the kinds of dirty rows the jobs must survive.
+
+    The contacts that all tables name are looked up in one join, after each table's rows
+    were counted per contact together with its other problems. No table is read more than twice.
+    """
     t = load(spark, location)
-    contacts = t.contact.select("id")
-    flag_null = None
-    flag_odd = None
-    for name in FLAG_COLUMNS:
-        is_null = F.col(name).isNull()
-        is_odd = F.col(name).isNotNull() & ~F.col(name).isin(0, 1)
-        flag_null = is_null if flag_null is None else flag_null | is_null
-        flag_odd = is_odd if flag_odd is None else flag_odd | is_odd
-    checks = [
-        _check("contact", "null_flag", t.contact.agg(count_if(flag_null))),
-        _check("contact", "odd_flag", t.contact.agg(count_if(flag_odd))),
-        _check("email", "orphan_contact", unknown_references(t.email, "contact_id", contacts)),
-        _check("email", "null_on_hold", t.email.agg(count_if(F.col("on_hold").isNull()))),
-        _check("group_contact", "orphan_contact", unknown_references(t.group_contact, "contact_id", contacts)),
-        _check("group_contact", "repeated_membership", repeated_rows(t.group_contact, ["contact_id", "group_id"])),
-        _check("group_contact", "null_status", t.group_contact.agg(count_if(F.col("status").isNull()))),
-        _check(
-            "subscription_history",
-            "orphan_contact",
-            unknown_references(t.subscription_history, "contact_id", contacts),
+    null = lambda column: F.count_if(F.col(column).isNull())
+    each = lambda table, *keys, **extra: table.groupBy(*keys).agg(F.count("*").alias("rows"), *(c.alias(n) for n, c in extra.items()))
+    beyond_first = F.sum(F.col("rows") - 1)
+    one = F.lit(1).cast("long").alias("rows")
+    links = each(t.activity_contact, "activity_id", "contact_id", "record_type_id")
+    named = [
+        _per_key(t.email.select("*", one), "email", "contact_id", "orphan_contact", null_on_hold=null("on_hold")),
+        _per_key(
+            each(t.group_contact, "contact_id", "group_id", nulls=null("status")), "group_contact", "contact_id", "orphan_contact",
+            repeated_membership=beyond_first, null_status=F.sum("nulls"),
         ),
-        _check("subscription_history", "repeated_row", repeated_rows(t.subscription_history, ["id"])),
-        _check("subscription_history", "null_date", t.subscription_history.agg(count_if(F.col("date").isNull()))),
-        _check("activity_contact", "orphan_contact", unknown_references(t.activity_contact, "contact_id", contacts)),
-        _check(
-            "activity_contact",
-            "repeated_row",
-            repeated_rows(t.activity_contact, ["activity_id", "contact_id", "record_type_id"]),
-        ),
-        _check(
-            "activity_contact",
-            "orphan_activity",
-            unknown_references(t.activity_contact, "activity_id", t.activity.select("id")),
-        ),
-        _check(
-            "activity",
-            "unknown_campaign",
-            unknown_references(
-                t.activity.where(F.col("campaign_id").isNotNull()), "campaign_id", t.campaign.select("id")
-            ),
+        _per_key(t.subscription_history.select("*", one), "subscription_history", "contact_id", "orphan_contact", null_date=null("date")),
+        _per_key(links, "activity_contact", "contact_id", "orphan_contact", repeated_row=beyond_first),
+    ]
+    no_flag = reduce(Column.__or__, (F.col(name).isNull() for name in FLAG_COLUMNS))
+    odd_flag = reduce(Column.__or__, (~F.coalesce(F.col(name), F.lit(0)).isin(0, 1) for name in FLAG_COLUMNS))
+    flags = t.contact.agg(F.count_if(no_flag).alias("null_flag"), F.count_if(odd_flag).alias("odd_flag"))
+    copies = each(t.subscription_history, "id").agg(beyond_first.alias("repeated_row"))
+    campaigns = _per_key(t.activity.where("campaign_id IS NOT NULL").select("campaign_id", one), "activity", "campaign_id", "unknown_campaign")
+    found = [
+        _problems(reduce(DataFrame.unionByName, named), t.contact),
+        _problems(_per_key(links, "activity_contact", "activity_id", "orphan_activity"), t.activity),
+        _problems(campaigns, t.campaign),
+        *(
+            totals.unpivot([], totals.columns, "check_name", "problem_rows").select(F.lit(table).alias("table_name"), "*")
+            for table, totals in (("contact", flags), ("subscription_history", copies))
         ),
     ]
-    out = checks[0]
-    for check in checks[1:]:
-        out = out.unionByName(check)
-    return out
+    checks = spark.createDataFrame(QUALITY_CHECKS, "table_name STRING, check_name STRING")
+    counts = reduce(DataFrame.unionByName, found)
+    return checks.join(counts, ["table_name", "check_name"], "left").fillna(0, ["problem_rows"])
 
 
 TABLE_QUALITY_REPORT_SQL = """

@@ -35,7 +35,7 @@ def _key(row):
 
 def duck_rows(sql: str, location: str, tables: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    paths = tables or {name: os.path.join(location, f"{name}.parquet") for name in TABLE_NAMES}
+    paths = tables or {name: os.path.join(location, f"{name}.parquet") for name in (*TABLE_NAMES, "leave_activity")}
     for name, path in paths.items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

@@ -7,7 +7,7 @@ import pytest
 
 from datasets import sf_dir
 from oracle import assert_same
-from rollcall.plans import backfill, cleanup, quality, reach, reasons, subscriptions
+from rollcall.plans import backfill, cleanup, community, quality, reach, reasons, subscriptions
 
 CASES = [
     (reach, "active_members"),
@@ -40,6 +40,11 @@ CASES = [
     (subscriptions, "join_activity_duplicates"),
     (subscriptions, "membership_changes_by_month"),
     (subscriptions, "membership_drift"),
+    (community, "membership_periods"),
+    (community, "retention_by_cohort"),
+    (community, "campaign_recruitment"),
+    (community, "mailing_recipients"),
+    (community, "members_to_win_back"),
     (cleanup, "ensure_activity_types"),
     (backfill, "append_join_activities"),
     (backfill, "link_activity_contacts"),
