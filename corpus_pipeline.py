@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.decontamination import find_leaks
-from rollcall.llm.length_buckets import count_tokens, pack
+from rollcall.llm.length_buckets import encode_documents, pack
 from rollcall.llm.near_duplicates import drop_near_duplicates
 from rollcall.llm.queries import table, tokenizer_path
 from rollcall.llm.site_quality import features, fit_quality, score_quality
@@ -45,8 +45,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences in batches of similar lengths."""
-    return pack(count_tokens(docs, tokenizer_path()))
+    """Token ids of the documents in batches of similar lengths."""
+    return pack(encode_documents(docs, tokenizer_path()))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -89,7 +89,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences in batches of little padding."""
-    return length_buckets.pack(length_buckets.count_tokens(table(spark, folder, "documents"), tokenizer_path()))
+    return length_buckets.pack(length_buckets.encode_documents(table(spark, folder, "documents"), tokenizer_path()))
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,19 +16,16 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled documents to learn from, at most, of each label.
-SAMPLE = 3000
+#: Labelled documents to learn from, and their characters, at most, of each label.
+SAMPLE, SAMPLE_CHARS = 3000, 50_000_000
 #: Beginnings of words that count as features beside the words, for inflected and compound words.
 STEMS = (4, 5)
 #: Log-odds of a sentence without known words, at first: low, as a long document has many.
-HARMLESS = -12.0
-#: Sentences less likely toxic than this say nothing beside a likelier one; else the many
-#: sentences of a long document would add up.
-DOUBT = 0.05
-STEPS, RATE, L1 = 200, 0.7, 2e-4
+HARMLESS = -10.0
+STEPS, RATE, L1 = 200, 1.0, 5e-4
 CACHED_WORDS = 200_000
 SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGES = "\"'`()[]{}<>,;:|*%&$#@~^_+=/\\-"
@@ -76,8 +73,7 @@ class ToxicityModel:
             parts = sentences(text)
             logits = np.array([sum(map(weigh, dict.fromkeys(s.split()))) for s in parts]) + self.bias
             each = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
-            telling = logits[each >= min(DOUBT, each.max())]
-            harmless = -np.logaddexp(0, telling).sum()
+            harmless = -np.logaddexp(0, logits).sum()
             bad = np.flatnonzero(each >= 0.5)
             return float(-np.expm1(harmless)), [{"sentence": int(i), "text": parts[i].strip(), "score": float(each[i])} for i in bad]
 
@@ -123,6 +119,7 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from at most ``sample`` documents of each label, those with the smallest hashes of their ids.
 
+    Of these, the first that have ``SAMPLE_CHARS`` characters together reach the driver.
     Rows without a text or a label teach nothing. Without labels of both kinds nothing is toxic.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
@@ -130,7 +127,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     for toxic in (0, 1):
         part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("chars", so_far)  # a few thousand rows
+    rows = found.where(F.col("chars") <= SAMPLE_CHARS).orderBy("doc_id", "text").collect()
     if len({r["toxic"] for r in rows}) < 2:
         return ToxicityModel({}, HARMLESS)
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from rollcall.llm import chat_template as chat
 from rollcall.llm.components import connected_components
 from rollcall.llm.decontamination import find_leaks
-from rollcall.llm.length_buckets import best_lengths, count_tokens, pack
+from rollcall.llm.length_buckets import best_lengths, encode_documents, pack
 from rollcall.llm.license_scan import NOTICES, license_report
 from rollcall.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from rollcall.llm.site_quality import features, fit_quality, score_quality
 from rollcall.llm.token_store import read_tokens, write_token_store
-from rollcall.llm.toxicity import fit_toxicity, score_toxicity
+from rollcall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rollcall.llm.vector_groups import vector_groups
 from rollcall.llm.web_archive import read_archives, resolve_revisits, write_archives
 
@@ -149,6 +149,15 @@ def test_toxic_sentences_are_found(spark):
     assert harmless.where("toxicity >= 0.5").count() == 0 == score_toxicity(table.limit(0), fit_toxicity(table.limit(0), labels)).count()
 
 
+def test_a_likelier_sentence_never_lowers_the_score():
+    sentences = [f"word{i}." for i in range(60)]
+    scores = []
+    for weight in (0.0, 0.05, 0.5, 1.0, 4.0):
+        model = ToxicityModel({"word7": weight}, -3.0)
+        scores.append(model.scorer(" ".join(sentences))[0])
+    assert scores == sorted(scores) and scores[0] == pytest.approx(1 - (1 - 1 / (1 + np.exp(3.0))) ** 60)
+
+
 @pytest.mark.parametrize("width", [4, 5])
 def test_near_duplicates_match_brute_force(spark, width, monkeypatch):
     monkeypatch.setattr("rollcall.llm.near_duplicates.BLOCK_SHINGLES", 3000)  # so that groups span several blocks
@@ -189,7 +198,7 @@ def test_components_of_chains_and_stars(spark):
 
 def test_batches_hold_every_token_once(spark):
     texts = [(i, " ".join(prose(i, 5 * i % 300))) for i in range(200)] + [(900, None), (901, " ".join(prose(1, 9000))), (901, "again")]
-    lengths = count_tokens(docs(spark, *texts), TOKENIZER)
+    lengths = encode_documents(docs(spark, *texts), TOKENIZER)
     packed = pack(lengths, buckets=4, context=1024, batch_tokens=8192).collect()
     total = {r.doc_id: r.n for r in lengths.groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()}
     assert {k: sum(r.n_tokens for r in packed if r.doc_id == k) for k in total} == total and total[900] == 1
@@ -201,6 +210,14 @@ def test_batches_hold_every_token_once(spark):
     for (bucket, batch), taken in slots.items():
         assert sorted(taken) == list(range(len(taken)))
         assert len(taken) == 8192 // bucket if batch < last[bucket] else len(taken) <= 8192 // bucket
+    from tokenizers import Tokenizer
+
+    tokenizer, found = Tokenizer.from_file(TOKENIZER), {}
+    for r in sorted(packed, key=lambda r: r.first_token):
+        ids = np.frombuffer(r.ids, "<u2")
+        assert len(ids) == r.bucket and not ids[r.n_tokens :].any()
+        found.setdefault(r.doc_id, []).extend(ids[: r.n_tokens].tolist())
+    assert {k: v for k, v in found.items() if k != 901} == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in texts if i != 901}
     assert pack(lengths.limit(0)).count() == 0
 
 
