@@ -2,7 +2,9 @@
 
 Spherical k-means divides the vectors into cells, and blocks of vectors inside a cell are
 compared by matrix products. A vector that lies so near the border of another cell that a
-partner may be behind it visits that cell too, so no link is lost between cells.
+partner may be behind it visits that cell too, if it is one of the nearest ones. So the visits
+of a vector do not grow with the table. A link is lost only if its vectors lie far from all
+centres and in cells that are not near each other.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from rollcall.llm.storage import stored
 COSINE = 0.9
 #: Vectors from which the centres are learned, at most, and rounds of learning.
 SAMPLE, ROUNDS = 20_000, 8
+#: Vectors in a cell, about, while the sample has enough for each centre to learn from.
+CELL, SAMPLED_PER_CELL = 256, 16
+#: Cells that a vector is compared in, at most.
+VISITS = 8
 #: Vectors on either side of one matrix product.
 BLOCK = 2048
 
@@ -46,7 +52,7 @@ def _cells_of(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[
 
     Partners are at most ``sqrt(2 - 2 * cosine)`` apart. If a partner's home is another
     cell, the vector is no farther than that from the plane between the two centres. The
-    vector of the higher cell makes the visit.
+    vector of the higher cell makes the visit, if the other cell is among its ``VISITS`` nearest.
     """
     dots = vectors @ centres.T
     home = dots.argmax(1)
@@ -54,6 +60,8 @@ def _cells_of(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[
     apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * centres @ centres.T, 0))
     near = dots.max(1)[:, None] - dots <= np.sqrt(2 - 2 * cosine) * apart[home] + 1e-7
     near &= np.arange(len(centres)) < home[:, None]
+    if len(centres) > VISITS:
+        near &= dots >= np.partition(dots, -VISITS, 1)[:, -VISITS, None]
     near[np.arange(len(vectors)), home] = True
     row, cell = np.nonzero(near)
     return row, cell, cell == home[row]
@@ -87,6 +95,10 @@ def _links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
 def _compare(vectors: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            lengths = frame["embedding"].map(len)
+            for length in set(lengths) - {centres.shape[1]}:
+                yield frame[lengths == length].assign(cell=-length, home=True)
+            frame = frame[lengths == centres.shape[1]]
             for start in range(0, len(frame), 1000):
                 part = frame.iloc[start : start + 1000]
                 row, cell, home = _cells_of(unit(part["embedding"]), centres, cosine)
@@ -115,22 +127,22 @@ def vector_groups(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Vectors are linked if their cosine, in double precision, is at least ``cosine``.
     ``component_id`` is the smallest id that links lead to; ``kept`` marks that vector.
-    Vectors link with nothing if they are null or zero, hold null or non-finite components,
-    or have another length than most; so do rows without an id. The number of cells grows
-    with the root of the number of vectors. Evenly spread vectors visit most cells: the
-    work then nears that of comparing all blocks.
+    Vectors link with nothing if they are null or zero or hold null or non-finite
+    components; so do rows without an id. Vectors of different lengths have no cosine; those
+    of another length than most share a cell. The number of cells grows with the number of
+    vectors up to ``SAMPLE / SAMPLED_PER_CELL``; larger tables want a larger sample.
     """
     rows = stored(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding")).distinct(), "vectors")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     good = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     length = good.agg(F.mode(F.size("embedding"))).first()[0] or 0
     distinct = stored(
-        good.where(F.size("embedding") == length).groupBy("embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies")), "vectors"
+        good.groupBy("embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies")), "vectors"
     ).select("vec", "copies", "embedding")
-    sample = [r[0] for r in distinct.orderBy(F.xxhash64("vec")).limit(SAMPLE).select("embedding").collect()]
+    sample = [r[0] for r in distinct.where(F.size("embedding") == length).orderBy(F.xxhash64("vec")).limit(SAMPLE).select("embedding").collect()]
     if not sample:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    centres = spherical_kmeans(unit(sample), int(np.ceil(np.sqrt(distinct.count() / 64))))
+    centres = spherical_kmeans(unit(sample), min(-(-distinct.count() // CELL), -(-len(sample) // SAMPLED_PER_CELL)))
     found = stored(_compare(distinct, centres, cosine), "vector-links")
     links = found.groupBy("vec").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("vec", "root")).toDF("vec", "component")

@@ -20,7 +20,7 @@ from rollcall.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from rollcall.llm.site_quality import features, fit_quality, score_quality
 from rollcall.llm.token_store import read_tokens, write_token_store
 from rollcall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from rollcall.llm.vector_groups import vector_groups
+from rollcall.llm.vector_groups import VISITS, _cells_of, spherical_kmeans, vector_groups
 from rollcall.llm.web_archive import read_archives, resolve_revisits, write_archives
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -149,6 +149,23 @@ def test_toxic_sentences_are_found(spark):
     assert harmless.where("toxicity >= 0.5").count() == 0 == score_toxicity(table.limit(0), fit_toxicity(table.limit(0), labels)).count()
 
 
+def test_vectors_visit_few_of_many_cells(spark, monkeypatch):
+    monkeypatch.setattr("rollcall.llm.vector_groups.CELL", 20)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(3000, 32))
+    near = base[::3] + 0.25 * rng.normal(size=(1000, 32))
+    vectors = np.concatenate([base, near])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    row, cell, _ = _cells_of(unit, spherical_kmeans(unit, 200), 0.9)
+    assert np.bincount(row).max() <= VISITS < len(set(cell.tolist())) / 10
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(9000, [1.0, 2.0]), (9001, [2.0, 4.1]), (9002, [1.0, -2.0])]
+    found = {r.vec_id: r for r in vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    linked = (unit @ unit.T >= 0.9).sum(1) - 1
+    mine = np.array([found[i].n_links for i in range(len(vectors))])
+    assert (mine <= linked).all() and mine.sum() >= 0.9 * linked.sum() > 1000
+    assert (found[9001].component_id, found[9001].n_links, found[9002].n_links) == (9000, 1, 0)
+
+
 def test_a_likelier_sentence_never_lowers_the_score():
     sentences = [f"word{i}." for i in range(60)]
     scores = []
