@@ -78,14 +78,14 @@ def find_leaks(
     found = (
         shingles(suspects.select("doc_id", words("text").alias("words")), ["doc_id"], width)
         .join(items, "shingle")
+        .join(candidates, ["doc_id", "item_id"])  # a common phrase pairs a document with items that it does not hold
         .distinct()
         .groupBy("doc_id", "item_id")
         .agg(F.count("*").alias("found_shingles"))
     )
     sizes = items.groupBy("item_id").agg(F.count("*").alias("item_shingles"))
     return (
-        found.join(candidates, ["doc_id", "item_id"])
-        .join(sizes, "item_id")
+        found.join(sizes, "item_id")
         .where(F.col("found_shingles") >= F.lit(containment) * F.col("item_shingles") - F.lit(1e-9))
         .select("doc_id", "item_id", "item_shingles", "found_shingles", (F.col("found_shingles") / F.col("item_shingles")).alias("containment"))
     )
