@@ -22,7 +22,7 @@ CONTEXT = 4096
 BUCKETS = 8
 BATCH_TOKENS = 65_536
 #: Sequences that one task numbers.
-NUMBERED_TOGETHER = 10_000
+NUMBERED_TOGETHER = 2_000
 #: Ids of the token after each document and of those that fill a sequence up.
 END_ID, PAD_ID = 2, 0
 
