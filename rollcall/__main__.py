@@ -1,15 +1,18 @@
-"""Command line: the three membership jobs, as a deployment runs them.
+"""Command line: the membership jobs, as a deployment runs them.
 
     python -m rollcall count   --tables /data/crm [--group 42]
     python -m rollcall cleanup --tables /data/crm --store /data/crm-runs [--group 42] [--limit 100]
     python -m rollcall join    --tables /data/crm --store /data/crm-runs --activity-type-id 57 [--limit 1000]
+    python -m rollcall credit  --tables /data/crm --store /data/crm-runs --activity-type-id 57
     python -m rollcall compact --tables /data/crm-runs/run-000042-... --out /data/crm-compact
+    python -m rollcall changes --tables /data/crm --after /data/crm-runs/run-000042-... --out /data/crm-changes
 
-``cleanup`` and ``join`` start from the newest published run in ``--store`` (the
+``cleanup``, ``join`` and ``credit`` start from the newest published run in ``--store`` (the
 base tables when there is none) and publish the next run there; a run that
 stops part-way publishes nothing and the next call starts over from the same
-place.  ``compact`` rewrites a location's tables whole, one folder each.  Each
-command prints one JSON line: the count (or location) and the elapsed seconds.
+place.  ``compact`` rewrites a location's tables whole, one folder each, and
+``changes`` writes the rows that a live CRM must add or change to take over the
+runs up to ``--after``.  Each command prints one JSON line: the count (or location) and the elapsed seconds.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ import time
 from pyspark.sql import SparkSession
 
 from rollcall.model import BACKFILL_DEFAULT_LIMIT, CLEANUP_DEFAULT_LIMIT
-from rollcall.plans.backfill import resume_backfill
+from rollcall.plans.backfill import resume_backfill, resume_credits
 from rollcall.plans.cleanup import resume_cleanup
 from rollcall.plans.reach import reachable_count
 from rollcall.settings import member_group
+from rollcall.sources.changes import write_change_set
 from rollcall.sources.publish import compact
 
 
@@ -46,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     join.add_argument("--group", type=int)
     join.add_argument("--activity-type-id", type=int, required=True)
     join.add_argument("--limit", type=int, default=BACKFILL_DEFAULT_LIMIT)
+    credit = sub.add_parser("credit", help="credit backfilled activities to campaigns named since")
+    credit.add_argument("--tables", required=True)
+    credit.add_argument("--store", required=True)
+    credit.add_argument("--activity-type-id", type=int, required=True)
+    changes = sub.add_parser("changes", help="write the rows in which two versions of the tables differ")
+    changes.add_argument("--tables", required=True)
+    changes.add_argument("--after", required=True)
+    changes.add_argument("--out", required=True)
     squash = sub.add_parser("compact", help="rewrite a location's tables one folder each")
     squash.add_argument("--tables", required=True)
     squash.add_argument("--out", required=True)
@@ -66,6 +78,11 @@ def main(argv: list[str] | None = None) -> dict:
         out = {"count": result.count, "location": location}
     elif args.command == "compact":
         out = {"location": compact(spark, args.tables, args.out)}
+    elif args.command == "changes":
+        out = {"location": write_change_set(spark, args.tables, args.after, args.out)}
+    elif args.command == "credit":
+        result, location = resume_credits(spark, args.tables, args.store, args.activity_type_id)
+        out = {"count": result.count, "location": location}
     else:
         result, location = resume_backfill(
             spark, args.tables, args.store, member_group(spark, args.group), args.activity_type_id, args.limit

@@ -96,3 +96,8 @@ def petition_source_key(source: str = "source") -> Column:
 def campaign_key(prefix: str, identifier: str = "external_identifier") -> Column:
     """Lower-cased prefix plus identifier; NULL when the identifier is NULL."""
     return F.lower(F.concat(F.lit(prefix), F.col(identifier)))
+
+
+def mailbox(address: str) -> Column:
+    """An address without outer spaces and with A-Z in lower case; other characters as stored."""
+    return F.translate(F.trim(address), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

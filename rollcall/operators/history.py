@@ -15,7 +15,7 @@ history (an import account, say) is split across many join keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import (
@@ -26,7 +26,7 @@ from rollcall.functions.columns import (
     petition_source_key,
     within,
 )
-from rollcall.model import ADDED, BACKFILL_DEFAULT_LIMIT, REMOVED, SOURCE_ROLE, TOLERANCE_SECONDS
+from rollcall.model import ADDED, BACKFILL_DEFAULT_LIMIT, BACKFILL_SUBJECT, REMOVED, SOURCE_ROLE, TOLERANCE_SECONDS
 
 # Width of the time buckets that split one contact's events for the nearest
 # activity search.
@@ -261,15 +261,14 @@ def campaign_keys(campaign: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def attribute_campaign(
+def named_campaign(
     batch: DataFrame, contact: DataFrame, campaign: DataFrame, prefix: str
 ) -> DataFrame:
-    """Add ``campaign_id`` to ``batch`` (which has ``contact_id``).
+    """Add ``campaign_id``, the campaign that the contact's source names, to ``batch``.
 
-    The campaign is the one whose lower-cased ``prefix + external_identifier``
-    equals the contact's lower-cased source.  No contact row, no match, or an
-    id of 0 or less gives NULL.  Two matching campaigns fail the query, but only
-    for contacts of the batch.
+    It is the one whose lower-cased ``prefix + external_identifier`` equals the
+    contact's lower-cased source.  No contact row or no match gives NULL.  Two
+    matching campaigns fail the query, but only for contacts of the batch.
     """
     sources = petition_contacts(contact, prefix).select(
         "contact_id", petition_source_key().alias("_src")
@@ -278,24 +277,56 @@ def attribute_campaign(
     looked_up = batch.join(sources, "contact_id", "left").join(
         keys, F.col("_src") == F.col("_key"), "left"
     )
-    campaign_id = (
-        F.when(
-            F.col("_n") > 1,
-            F.raise_error(
-                F.concat(
-                    F.lit("ambiguous campaign for contact "),
-                    F.col("contact_id").cast("string"),
-                    F.lit(": several campaigns match source "),
-                    F.col("_src"),
-                )
-            ),
-        )
-        .when(F.col("_campaign") > 0, F.col("_campaign"))
-        .cast("long")
-    )
+    campaign_id = F.when(
+        F.col("_n") > 1,
+        F.raise_error(
+            F.concat(
+                F.lit("ambiguous campaign for contact "),
+                F.col("contact_id").cast("string"),
+                F.lit(": several campaigns match source "),
+                F.col("_src"),
+            )
+        ).cast("long"),
+    ).otherwise(F.col("_campaign"))
     return looked_up.select(*batch.columns, campaign_id.alias("campaign_id"))
 
 
+def attribute_campaign(
+    batch: DataFrame, contact: DataFrame, campaign: DataFrame, prefix: str
+) -> DataFrame:
+    """Add ``campaign_id``, the campaign to credit, to ``batch`` (which has ``contact_id``).
+
+    That is the named campaign (:func:`named_campaign`), or NULL if its id is 0 or less.
+    """
+    named = named_campaign(batch, contact, campaign, prefix)
+    return named.withColumn("campaign_id", F.when(F.col("campaign_id") > 0, F.col("campaign_id")))
+
+
+def late_credits(
+    activity: DataFrame, activity_contact: DataFrame, contact: DataFrame, campaign: DataFrame, activity_type_id: int, prefix: str
+) -> DataFrame:
+    """``activity_id`` and ``campaign_id`` of the backfilled activities that can be credited now.
+
+    The source contacts of an activity must name one campaign between them, with an id above 0.
+    """
+    open_ids = activity.where(uncredited(activity_type_id)).select(F.col("id").alias("activity_id")).distinct()
+    people = activity_contact.where(F.col("record_type_id") == SOURCE_ROLE).select("activity_id", "contact_id").distinct()
+    named = named_campaign(people.join(open_ids, "activity_id"), contact, campaign, prefix)
+    return (
+        named.groupBy("activity_id")
+        .agg(F.min("campaign_id").alias("campaign_id"), F.max("campaign_id").alias("other"))
+        .where("campaign_id = other AND campaign_id > 0")
+        .drop("other")
+    )
+
+
+def uncredited(activity_type_id: int) -> Column:
+    """Activities that the backfill created without a campaign."""
+    return (
+        (F.col("activity_type_id") == activity_type_id) & (F.col("subject") == BACKFILL_SUBJECT) & F.col("campaign_id").isNull()
+    )
+
+
 def backfill_limit(limit: int | None) -> int | None:
     """Batch size of one backfill run: None is unlimited and 0 creates nothing."""
     if limit is None:

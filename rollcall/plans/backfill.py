@@ -250,6 +250,47 @@ def backfill_until_done(
     return spark.createDataFrame(runs, "run_no INT, created BIGINT")
 
 
+def credit_joins(tables: Tables, activity_type_id: int, prefix: str = PETITION_PREFIX) -> RunResult:
+    """Credit backfilled activities without a campaign to the one their contact's source names.
+
+    The backfill never returns to a contact that has its Join, so an activity made before its
+    campaign or its contact's source was entered stays without one until this job.  A contact
+    whose source matches two campaigns fails the run before anything is written.
+    """
+    started = time.monotonic()
+    credits = freeze(
+        ops.late_credits(tables.activity, tables.activity_contact, tables.contact, tables.campaign, activity_type_id, prefix)
+    )
+    candidate = F.coalesce(ops.uncredited(activity_type_id), F.lit(False))
+    named = credits.select(F.col("activity_id").alias("id"), F.col("campaign_id").alias("named"))
+    credited = tables.activity.where(candidate).join(named, "id", "left").withColumn("campaign_id", F.col("named"))
+    return RunResult(
+        tables=tables.with_changes(activity=tables.activity.where(~candidate).unionByName(credited.drop("named"))),
+        changed=("activity",),
+        count=credits.count(),
+        seconds=time.monotonic() - started,
+        batch=credits,
+        first_new_ids={},
+        appended={},
+    )
+
+
+def resume_credits(spark: SparkSession, base: str, store: str, activity_type_id: int = JOIN_TYPE_ID) -> tuple[RunResult, str]:
+    """Credit the activities of the run committed last to ``store`` (or ``base``) and commit the next."""
+    return run_in_store(spark, base, store, lambda tables: credit_joins(tables, activity_type_id))
+
+
+def credit_joins_later(
+    spark: SparkSession, location: str, activity_type_id: int = JOIN_TYPE_ID, out_dir: str | None = None
+) -> DataFrame:
+    """Credit backfilled activities that have no campaign, publish, and list those credited."""
+    result = credit_joins(load_tables(spark, location), activity_type_id)
+    out = out_dir or fresh_location(spark, "credits")
+    publish_run(spark, result, location, out)
+    saved = read_published(spark, out).activity.select(F.col("id").alias("activity_id"), "campaign_id")
+    return saved.join(result.batch, ["activity_id", "campaign_id"], "left_semi").distinct()
+
+
 def append_join_activities(
     spark: SparkSession,
     location: str,
@@ -302,6 +343,15 @@ JOIN_BACKFILL_JOB_SQL = (
     "WITH " + BACKFILL_CTE + _BATCH + " SELECT contact_id, joined_at, campaign_id, activity_id FROM made"
 )
 
+CREDIT_JOINS_LATER_SQL = """
+SELECT a.id AS activity_id, min(k.id) AS campaign_id
+FROM activity a JOIN activity_contact ac ON ac.activity_id = a.id AND ac.record_type_id = 2
+JOIN contact c ON c.id = ac.contact_id
+JOIN campaign k ON lower(c.source) = lower('speakout petition ' || k.external_identifier)
+WHERE a.activity_type_id = 57 AND a.subject = 'updateBySQL' AND a.campaign_id IS NULL
+GROUP BY a.id HAVING count(DISTINCT k.id) = 1 AND min(k.id) > 0
+"""
+
 BACKFILL_UNTIL_DONE_SQL = (
     "WITH " + BACKFILL_CTE
     + """, n AS (SELECT count(*) AS k FROM pending)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import month_start
+from rollcall.functions.columns import mailbox, month_start
 from rollcall.model import JOIN_TYPE_ID, REASON_SEPARATOR, TOLERANCE_SECONDS
 from rollcall.operators import history as ops
-from rollcall.operators import periods, reach
+from rollcall.operators import people, periods, reach
 from rollcall.plans.backfill import join_backfill
 from rollcall.plans.cleanup import REPORT_RUN_TS, leave_type, run_and_publish
 from rollcall.plans.subscriptions import BACKFILL_CTE
@@ -100,8 +100,7 @@ def mailing_recipients(spark: SparkSession, location: str, group_id: int | None
         .groupBy("contact_id")
         .agg(F.min_by(F.struct("id", "address"), "id").alias("own"))
     )
-    mailbox = F.translate("own.address", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    boxes = members.join(usable, "contact_id").groupBy(mailbox.alias("mailbox")).agg(
+    boxes = members.join(usable, "contact_id").groupBy(mailbox("own.address").alias("mailbox")).agg(
         F.min(F.struct("contact_id", "own")).alias("first"), F.count("*").alias("members")
     )
     rows = boxes.select("first.contact_id", F.col("first.own.id").alias("email_id"), F.col("first.own.address").alias("address"), "members")
@@ -109,6 +108,12 @@ def mailing_recipients(spark: SparkSession, location: str, group_id: int | None
     return rows.join(names, "contact_id", "left").select("contact_id", "email_id", "address", "display_name", "members")
 
 
+def same_person_contacts(spark: SparkSession, location: str, group_id: int | None = None) -> DataFrame:
+    """Contacts that share email addresses, by person, and how often the group's count includes that person."""
+    t = load_tables(spark, location, "contact", "group_contact", "email")
+    return people.same_person_contacts(t.contact, t.email, reach.reachable_members(t, member_group(spark, group_id)))
+
+
 def members_to_win_back(spark: SparkSession, location: str, group_id: int | None = None, archive: str | None = None) -> DataFrame:
     """People whom earlier cleanups removed for address problems only and who can be reached again.
 
@@ -188,6 +193,19 @@ SELECT contact_id, email_id, address, display_name, count(*) OVER (PARTITION BY
 FROM boxes QUALIFY row_number() OVER (PARTITION BY mailbox ORDER BY contact_id) = 1
 """
 
+SAME_PERSON_CONTACTS_SQL = "WITH RECURSIVE" + _REACHABLE + """, owners AS (
+  SELECT DISTINCT contact_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS mailbox
+  FROM email WHERE trim(email, ' ') != '' AND contact_id IN (SELECT id FROM contact)
+), links AS (
+  SELECT DISTINCT a.contact_id AS one, b.contact_id AS other FROM owners a JOIN owners b USING (mailbox)
+), reached AS (
+  SELECT one, other FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON l.one = r.other
+), persons AS (SELECT one AS contact_id, min(other) AS person_id FROM reached GROUP BY one)
+SELECT contact_id, person_id, count(*) OVER same AS contacts,
+       count(*) FILTER (WHERE contact_id IN (SELECT contact_id FROM members) AND contact_id IN (SELECT id FROM contactable)) OVER same AS counted
+FROM persons WINDOW same AS (PARTITION BY person_id) QUALIFY contacts > 1
+"""
+
 MEMBERS_TO_WIN_BACK_SQL = "WITH" + _REACHABLE + """, last AS (
   SELECT contact_id, activity_date_time AS removed_at, subject FROM leave_activity WHERE activity_date_time IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY activity_date_time DESC, id DESC) = 1

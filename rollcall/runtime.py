@@ -64,6 +64,17 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, kind: str, compression: str = "snappy") -> DataFrame:
+    """``df`` written once as Parquet below the shared root and read back.
+
+    Like :func:`freeze` this cuts the lineage; the size of the files also tells Spark
+    whether the table is small enough to broadcast.
+    """
+    path = fresh_location(df.sparkSession, kind)
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scalar(df: DataFrame, default=None):
     """The single value of a one-row, one-column aggregate (``default`` for NULL)."""
     row = df.first()

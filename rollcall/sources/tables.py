@@ -68,7 +68,8 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-#: A folder of a table: its path, or with the groups whose rows now lie in other folders.
+#: A folder of a table: its path, or with the groups whose rows now lie in other folders
+#: (``without``) or the only groups to read from it (``groups``).
 Folder = str | dict
 
 
@@ -76,6 +77,8 @@ def _read_folder(spark: SparkSession, folder: Folder, table: str) -> DataFrame:
     if isinstance(folder, str):
         return conform(spark.read.parquet(folder), table)
     rows = conform(spark.read.parquet(folder["path"]), table)
+    if "groups" in folder:
+        return rows.where(F.col("group_id").isin(folder["groups"]))
     moved = folder.get("without")
     return rows.where(F.col("group_id").isNull() | ~F.col("group_id").isin(moved)) if moved else rows
 

@@ -4,6 +4,7 @@ import tempfile
 
 from fixtures import backfill_case, cleanup_case, write_location
 from rollcall.__main__ import main
+from rollcall.sources.changes import read_change_set
 
 
 def test_count_cleanup_and_join(spark):
@@ -20,6 +21,10 @@ def test_count_cleanup_and_join(spark):
     runs = f"{scratch}/join-runs"
     args = ["join", "--tables", subscribers, "--store", runs, "--activity-type-id", "57", "--limit", "5"]
     assert [main(args)["count"] for _ in range(3)] == [5, 3, 0]
+    credited = main(["credit", *args[1:7]])
+    assert credited["count"] == 0
+    taken_over = main(["changes", "--tables", subscribers, "--after", credited["location"], "--out", f"{scratch}/changes"])
+    assert read_change_set(spark, taken_over["location"])["activity"].count() == 8
 
 
 def test_compact_command(spark):

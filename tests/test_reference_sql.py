@@ -45,11 +45,13 @@ CASES = [
     (community, "campaign_recruitment"),
     (community, "mailing_recipients"),
     (community, "members_to_win_back"),
+    (community, "same_person_contacts"),
     (cleanup, "ensure_activity_types"),
     (backfill, "append_join_activities"),
     (backfill, "link_activity_contacts"),
     (backfill, "join_backfill_job"),
     (backfill, "backfill_until_done"),
+    (backfill, "credit_joins_later"),
     (quality, "load_tables"),
     (quality, "quarantine_history_rows"),
     (quality, "table_quality_report"),
