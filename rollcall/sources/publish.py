@@ -56,19 +56,20 @@ class Overtaken(RuntimeError):
     """Another run was committed to the store since this one started; run it again."""
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
+    p, fs = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def _read_markers(spark: SparkSession, pattern: str) -> list:
-    p, fs = _fs_path(spark, pattern)
+    p, fs = fs_path(spark, pattern)
     matches = fs.globStatus(p)
     if matches is None or len(matches) == 0:
         return []
@@ -114,7 +115,7 @@ def _without_group(folders: list[Folder], group_id: int) -> list[Folder]:
 
 def _commits(spark: SparkSession, store: str) -> list[int]:
     """Numbers of the runs committed to ``store``."""
-    path, fs = _fs_path(spark, f"{store.rstrip('/')}/commits")
+    path, fs = fs_path(spark, f"{store.rstrip('/')}/commits")
     return [int(f.getPath().getName()) for f in fs.listStatus(path) if f.getPath().getName().isdigit()] if fs.exists(path) else []
 
 
@@ -125,8 +126,8 @@ def _commit_path(store: str, seq: int) -> str:
 def _commit(spark: SparkSession, store: str, seq: int, location: str) -> None:
     """Make the run at ``location`` number ``seq`` of the store, unless another run is."""
     jvm = spark.sparkContext._jvm
-    draft, fs = _fs_path(spark, f"{location}/commit")
-    target, _ = _fs_path(spark, _commit_path(store, seq))
+    draft, fs = fs_path(spark, f"{location}/commit")
+    target, _ = fs_path(spark, _commit_path(store, seq))
     stream = fs.create(draft, True)
     stream.write(location.encode())
     stream.close()

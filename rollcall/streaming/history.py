@@ -5,7 +5,9 @@ written.  Rows may arrive late (dated hours or months before rows stored near
 them) and may be delivered twice with the same id.  Every job keeps its
 progress and operator state in a checkpoint folder below the shared root, and
 every sink is idempotent per micro-batch, so a stopped and restarted stream
-neither skips nor repeats rows.
+neither skips nor repeats rows.  Results are kept as updates and snapshots (see
+:mod:`rollcall.streaming.results`), so reading them costs what their keys cost,
+however long the stream has run.
 
 Late rows are never dropped: no watermark bounds the state.  Operator state is
 keyed by history id (for de-duplication) or by the result's key, so it grows
@@ -34,10 +36,11 @@ from rollcall.operators import history as ops
 from rollcall.operators import writes
 from rollcall.operators.ids import assign_ids, next_activity_id
 from rollcall.plans.subscriptions import BACKFILL_CTE
-from rollcall.runtime import fresh_location
-from rollcall.sources.publish import path_exists, publish_changes, read_published, source_paths
+from rollcall.runtime import freeze, fresh_location
 from rollcall.settings import member_group
+from rollcall.sources.publish import publish_changes, read_published, source_paths
 from rollcall.sources.tables import load_tables
+from rollcall.streaming.results import Results, new_folder, newest
 
 
 def history_source(spark: SparkSession, location: str) -> list[str]:
@@ -80,25 +83,6 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _batch_writer(target: str):
-    """A foreachBatch sink that writes each micro-batch to its own folder.
-
-    A retried batch overwrites its own folder only, so replays after a restart
-    leave exactly one copy of every batch.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    return write
-
-
-def _read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target)
-
-
 # ---------------------------------------------------------------------------
 # Ingest: a clean, de-duplicated copy of the history.
 
@@ -138,7 +122,7 @@ def history_ingest_stream(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Added events per group and day.
 
-DAY_COUNTS_SCHEMA = "group_id BIGINT, day DATE, added_events BIGINT"
+DAY_COUNTS = Results("group_id BIGINT, day DATE, added_events BIGINT", ("group_id", "day"), {"added_events": F.max})
 
 
 def start_added_events_per_day(
@@ -163,7 +147,7 @@ def start_added_events_per_day(
     )
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(target))
+        .foreachBatch(DAY_COUNTS.writer(target))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -172,11 +156,7 @@ def start_added_events_per_day(
 
 def added_events_per_day_view(spark: SparkSession, target: str) -> DataFrame:
     """Current totals from the batches written by :func:`start_added_events_per_day`."""
-    return (
-        _read_batches(spark, target, DAY_COUNTS_SCHEMA)
-        .groupBy("group_id", "day")
-        .agg(F.max("added_events").alias("added_events"))
-    )
+    return DAY_COUNTS.read(spark, target)
 
 
 def added_events_per_day_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -190,9 +170,10 @@ def added_events_per_day_stream(spark: SparkSession, location: str) -> DataFrame
 # ---------------------------------------------------------------------------
 # Latest membership status per contact and group.
 
-LATEST_SCHEMA = (
-    "contact_id BIGINT, group_id BIGINT, "
-    "latest STRUCT<date: TIMESTAMP_NTZ, id: BIGINT, status: STRING>"
+LATEST = Results(
+    "contact_id BIGINT, group_id BIGINT, latest STRUCT<date: TIMESTAMP_NTZ, id: BIGINT, status: STRING>",
+    ("contact_id", "group_id"),
+    {"latest": F.max},
 )
 
 
@@ -217,7 +198,7 @@ def start_latest_membership_status(
     )
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(target))
+        .foreachBatch(LATEST.writer(target))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -226,16 +207,11 @@ def start_latest_membership_status(
 
 def latest_membership_status_view(spark: SparkSession, target: str) -> DataFrame:
     """Current status per contact and group from the written batches."""
-    return (
-        _read_batches(spark, target, LATEST_SCHEMA)
-        .groupBy("contact_id", "group_id")
-        .agg(F.max("latest").alias("latest"))
-        .select(
-            "contact_id",
-            "group_id",
-            F.col("latest.status").alias("status"),
-            F.col("latest.date").alias("changed_at"),
-        )
+    return LATEST.read(spark, target).select(
+        "contact_id",
+        "group_id",
+        F.col("latest.status").alias("status"),
+        F.col("latest.date").alias("changed_at"),
     )
 
 
@@ -250,8 +226,11 @@ def latest_membership_status_stream(spark: SparkSession, location: str) -> DataF
 # ---------------------------------------------------------------------------
 # Continuous Join backfill.
 
-BACKFILL_STATE_SCHEMA = "contact_id BIGINT, joined_at TIMESTAMP_NTZ, covered BOOLEAN"
-ASSIGNED_SCHEMA = "contact_id BIGINT, activity_id BIGINT"
+SUBSCRIBERS = Results(
+    "contact_id BIGINT, joined_at TIMESTAMP_NTZ, covered BOOLEAN, activity_id BIGINT",
+    ("contact_id",),
+    {"joined_at": F.min, "covered": F.max, "activity_id": F.min},
+)
 
 
 def start_backfill_stream(
@@ -269,10 +248,11 @@ def start_backfill_stream(
 
     Each Added event is matched against the given Join activities (a
     stream-static band join on contact and time bucket); per contact the state
-    keeps the earliest date and whether any event was covered.  Each
-    micro-batch writes the contacts it changed to ``work/state`` and gives
-    every contact seen uncovered for the first time an activity id of its own in
-    ``work/assigned``, so a Join keeps its id when a late row moves its date.
+    keeps the earliest date, whether any event was covered, and the times of the
+    first and the latest micro-batch that told of it.  Where these are equal the
+    contact is new and, if uncovered, gets an activity id of its own, so a Join
+    keeps its id when a late row moves its date.  No micro-batch reads what earlier
+    ones wrote, but for the next free id.
     """
     group_id = member_group(spark, group_id)
     acts = ops.source_activities(tables.activity, tables.activity_contact, activity_type_id)
@@ -283,30 +263,23 @@ def start_backfill_stream(
         .select("id", "contact_id", "date")
     )
     matched = ops.band_matches(events, acts, tolerance, "left")
-    per_contact = matched.groupBy("contact_id").agg(
+    per_contact = matched.withColumn("told", F.current_timestamp()).groupBy("contact_id").agg(
         F.min("date").alias("joined_at"),
         F.max(F.col("activity_id").isNotNull()).alias("covered"),
+        (F.min("told") == F.max("told")).alias("new"),
     )
-    state_dir, assigned_dir = f"{work}/state", f"{work}/assigned"
     base_id = next_activity_id(tables.activity, tables.activity_contact)
+    save = SUBSCRIBERS.writer(f"{work}/subscribers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        written = f"{state_dir}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(written)
-        batch = spark.read.schema(BACKFILL_STATE_SCHEMA).parquet(written)
-        earlier = _read_batches(spark, assigned_dir, ASSIGNED_SCHEMA + ", batch_id INT").where(
-            F.col("batch_id") < batch_id
-        )
-        start = max(base_id, int(earlier.agg(F.max("activity_id")).first()[0] or 0) + 1)
-        fresh = (
-            batch.where(~F.col("covered"))
-            .select("contact_id")
-            .join(earlier.select("contact_id"), "contact_id", "left_anti")
-        )
-        numbered = assign_ids(fresh, ["contact_id"], start, "activity_id")
-        numbered.select("contact_id", "activity_id").write.mode("overwrite").parquet(
-            f"{assigned_dir}/batch_id={batch_id}"
-        )
+        batch = freeze(batch)
+        _, last = newest(spark, f"{work}/next-id", batch_id)
+        start = spark.read.json(last).first()["id"] if last else base_id
+        fresh = batch.where("new AND NOT covered").select("contact_id")
+        numbered = assign_ids(fresh, ["contact_id"], start, "activity_id").select("contact_id", "activity_id")
+        save(batch.drop("new").join(numbered, "contact_id", "left"), batch_id)
+        following = numbered.agg((F.coalesce(F.max("activity_id"), F.lit(start - 1)) + 1).alias("id"))
+        following.write.json(new_folder(f"{work}/next-id", batch_id))
 
     writer = (
         per_contact.writeStream.outputMode("update")
@@ -325,15 +298,7 @@ def backfill_stream_view(
     Fails like the batch attribution when a pending contact's source matches
     two campaigns.
     """
-    state = (
-        _read_batches(spark, f"{work}/state", BACKFILL_STATE_SCHEMA)
-        .groupBy("contact_id")
-        .agg(F.min("joined_at").alias("joined_at"), F.max("covered").alias("covered"))
-        .where(~F.col("covered"))
-        .select("contact_id", "joined_at")
-    )
-    assigned = _read_batches(spark, f"{work}/assigned", ASSIGNED_SCHEMA)
-    dated = state.join(assigned, "contact_id", "inner")
+    dated = SUBSCRIBERS.read(spark, f"{work}/subscribers").where(~F.col("covered")).drop("covered")
     return ops.attribute_campaign(dated, tables.contact, tables.campaign, prefix).select(
         "contact_id", "joined_at", "campaign_id", "activity_id"
     )
@@ -394,7 +359,7 @@ def backfill_stream(
 def _published_joins(spark: SparkSession, out: str, tables: Tables, work: str) -> DataFrame:
     """The streamed Join activities as published: contact, date, campaign and id."""
     published = read_published(spark, out)
-    ids = _read_batches(spark, f"{work}/assigned", ASSIGNED_SCHEMA).select("activity_id")
+    ids = SUBSCRIBERS.read(spark, f"{work}/subscribers").select("activity_id")
     made = published.activity.select(
         F.col("id").alias("activity_id"),
         F.col("activity_date_time").alias("joined_at"),

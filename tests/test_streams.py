@@ -9,6 +9,7 @@ arrive.
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from datasets import sf_dir
 from rollcall.plans.subscriptions import preview_of
 from rollcall.sources.tables import load_tables
 from rollcall.streaming import history as st
+from rollcall.streaming.results import LEAST_UPDATES, Results
 
 
 def _stage_history(spark, folder, parts=6):
@@ -110,3 +112,51 @@ def test_stream_reads_every_folder_of_a_published_history(spark):
     assert len(st.history_source(spark, out)) == 2
     ingested = st.history_ingest_stream(spark, out)
     assert _rows(ingested) == _rows(load_tables(spark, out).subscription_history.distinct())
+
+
+def _save(results, spark, target, batches, first=0):
+    for n, rows in enumerate(batches, start=first):
+        results.writer(target)(spark.createDataFrame(rows, results.schema).coalesce(1), n)
+
+
+def test_results_read_no_more_than_their_keys_need(spark, tmp_path, monkeypatch):
+    seen = Results("k BIGINT, n BIGINT", ("k",), {"n": F.max})
+    target = f"{tmp_path}/seen"
+    assert seen.read(spark, target).count() == 0
+    _save(seen, spark, target, [[(k, n) for k in range(5)] for n in range(LEAST_UPDATES - 1)])
+    assert len(seen.current(spark, target)[1]) == LEAST_UPDATES - 1
+
+    # The first snapshot is stopped after some of its files were written.
+    def stopped(self, spark, paths):
+        os.makedirs(f"{target}/snapshots/{LEAST_UPDATES - 1:012d}-0")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Results, "_merged", stopped)
+        with pytest.raises(InterruptedError):
+            _save(seen, spark, target, [[(0, 100)]], LEAST_UPDATES - 1)
+    assert _rows(seen.read(spark, target)) == [(0, 100)] + [(k, LEAST_UPDATES - 2) for k in range(1, 5)]
+
+    # The stream repeats that micro-batch and goes on for long.
+    _save(seen, spark, target, [[(0, 100)]] + [[(1, n)] for n in range(200, 230)], LEAST_UPDATES - 1)
+    snapshot, updates = seen.current(spark, target)
+    assert len(snapshot) == 1 and len(updates) < LEAST_UPDATES
+    assert _rows(seen.read(spark, target)) == [(0, 100), (1, 229)] + [(k, LEAST_UPDATES - 2) for k in range(2, 5)]
+
+
+def test_backfill_ids_stay_when_a_batch_is_repeated(spark, tmp_path):
+    _, staged = _stage_history(spark, str(tmp_path))
+    tables = load_tables(spark, sf_dir("odd"))
+    source, work = f"{tmp_path}/source", f"{tmp_path}/backfill"
+    _arrive(staged[:3], source, 0)
+    st._run(st.start_backfill_stream(spark, tables, source, work, max_files_per_trigger=1))
+    before = dict(st.backfill_stream_view(spark, tables, work).select("contact_id", "activity_id").collect())
+    for name in ("2", ".2.crc"):  # as if stopped just before the last micro-batch was committed
+        os.rename(f"{work}/checkpoint/commits/{name}", f"{tmp_path}/lost{name}")
+    _arrive(staged[3:], source, 3)
+    st._run(st.start_backfill_stream(spark, tables, source, work, max_files_per_trigger=1))
+    view = st.backfill_stream_view(spark, tables, work)
+    assert _rows(view.drop("activity_id")) == _rows(preview_of(tables, 42, 57))
+    after = dict(view.select("contact_id", "activity_id").collect())
+    assert len(set(after.values())) == len(after)
+    assert all(after[contact] == number for contact, number in before.items() if contact in after)
