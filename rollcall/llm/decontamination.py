@@ -9,6 +9,8 @@ so no leak is missed. The exact share of shingles is then counted for the pairs
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,20 @@ def shingles(df: DataFrame, keys: list[str], width: int) -> DataFrame:
     )
 
 
+def benchmark_shingles(benchmark: DataFrame, width: int) -> DataFrame:
+    """``item_id``, ``shingle``: those of each item; one of fewer than ``width`` words is a single shingle."""
+    texts = benchmark.where("item_id is not null").select("item_id", words("text").alias("words"))
+    short = texts.where(F.size("words").between(1, width - 1))
+    whole = short.select("item_id", F.xxhash64(*(F.get("words", F.lit(i)) for i in range(width))).alias("shingle"))  # nulls add nothing
+    return shingles(texts, ["item_id"], width).unionByName(whole).distinct()
+
+
+def document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """``doc_id``, ``shingle``: the runs of each of the given numbers of words."""
+    split = texts.select("doc_id", words("text").alias("words"))
+    return reduce(DataFrame.unionByName, (shingles(split, ["doc_id"], width) for width in widths))
+
+
 def item_sketches(items: DataFrame, containment: float) -> DataFrame:
     """``item_id``, ``shingle``: the smallest hashes of each item, by size partition.
 
@@ -57,18 +73,17 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, ``item_shingles``, ``found_shingles`` and
     ``containment``, a row for each pair. Letter case, punctuation and spacing do not
-    matter. Items of fewer than ``width`` words are too short to prove a leak and match
-    nothing, like null and empty texts. Rows that share a ``doc_id`` or an ``item_id``
+    matter. An item of fewer than ``width`` words is found where all its words stand in a
+    row. Null and empty texts match nothing. Rows that share a ``doc_id`` or an ``item_id``
     count as one text's parts; rows without an id match nothing.
     """
-    items = stored(
-        shingles(benchmark.where("item_id is not null").select("item_id", words("text").alias("words")), ["item_id"], width).distinct(),
-        "benchmark",
-    )
+    items = stored(benchmark_shingles(benchmark, width), "benchmark")
+    lengths = benchmark.select(F.least(F.size(words("text")), F.lit(width)).alias("n")).distinct().where("n > 0")
+    widths = sorted({width, *(row.n for row in lengths.collect())})  # at most ``width`` of them
     sketches = stored(item_sketches(items, containment), "benchmark")
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     candidates = stored(
-        shingles(texts.select("doc_id", words("text").alias("words")), ["doc_id"], width)
+        document_shingles(texts, widths)
         .join(sketches, "shingle")
         .select("doc_id", "item_id")
         .distinct(),
@@ -76,7 +91,7 @@ def find_leaks(
     )
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     found = (
-        shingles(suspects.select("doc_id", words("text").alias("words")), ["doc_id"], width)
+        document_shingles(suspects, widths)
         .join(items, "shingle")
         .join(candidates, ["doc_id", "item_id"])  # a common phrase pairs a document with items that it does not hold
         .distinct()

@@ -74,12 +74,35 @@ def test_leaks_in_long_documents(spark):
         (1, " ".join(long[:9000] + [w.upper() + "," for w in item] + long[9000:])), (2, " ".join(edited)), (3, " ".join(item[:21])),
         (4, None), (5, ""), (6, " ".join(long)), (7, "pre " + "\n".join(short)), (None, " ".join(item)), (1, " ".join(item)),
     ]
-    benchmark = spark.createDataFrame([(10, " ".join(item)), (11, " ".join(short)), (12, "too short"), (13, None), (None, " ".join(item))], "item_id long, text string")
+    benchmark = spark.createDataFrame([(10, " ".join(item)), (11, " ".join(short)), (12, "too short"), (13, None), (14, "..."), (None, " ".join(item))], "item_id long, text string")
+    texts.append((8, "much too short; too. Short"))
     found = {(r.doc_id, r.item_id): r.found_shingles for r in find_leaks(docs(spark, *texts), benchmark).collect()}
-    assert found == {(1, 10): 20, (3, 10): 17, (7, 11): 5}
+    assert found == {(1, 10): 20, (3, 10): 17, (7, 11): 5, (8, 12): 1}
     assert find_leaks(docs(spark), benchmark).count() == 0 == find_leaks(docs(spark, *texts), benchmark.limit(0)).count()
 
 
+def test_leaks_equal_those_of_a_full_comparison(spark):
+    rng = random.Random(5)
+    items = {i: [rng.choice("abc") for _ in range(rng.choice([1, 2, 3, 4, 5, 7, 12, 30]))] for i in range(40)}
+    texts = {i: [rng.choice("abc") for _ in range(rng.randint(0, 120))] for i in range(40)}
+    for i in range(30):  # most items stand in some document, with a word changed
+        copy = list(items[i])
+        copy[rng.randrange(len(copy))] = rng.choice("abcd")
+        texts[i][rng.randint(0, len(texts[i])) : 0] = copy
+    runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+    expected = set()
+    for item_id, item in items.items():
+        wanted = runs(item, min(5, len(item)))
+        for doc_id, text in texts.items():
+            found = len(wanted & runs(text, min(5, len(item))))
+            if 10 * found >= 8 * len(wanted):
+                expected.add((doc_id, item_id, len(wanted), found))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    leaks = find_leaks(docs(spark, *((i, " ".join(words)) for i, words in texts.items())), benchmark)
+    got = [tuple(r)[:4] for r in leaks.collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 100
+
+
 def test_licenses(spark):
     apache = NOTICES[0][0].split()
     edited = " ".join(apache[:12] + ["kindly"] + apache[12:])
