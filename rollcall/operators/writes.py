@@ -6,7 +6,7 @@ Each function returns new rows (or a whole rewritten table for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.model import (
@@ -77,6 +77,11 @@ def freeze_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
     return rank_batch(batch.dropDuplicates(keys), keys)
 
 
+def run_of(limit: int) -> Column:
+    """Number, from 1, of the run that handles a row of a ranked batch dealt out by ``limit``."""
+    return (F.floor(F.col(RANK) / limit) + 1).cast("int")
+
+
 def run_summary(batch: DataFrame) -> DataFrame:
     """One row, ``count``: how many contacts (or group and contact pairs) a run handled."""
     return batch.agg(F.count(F.lit(1)).alias("count"))

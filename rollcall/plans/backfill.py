@@ -15,6 +15,7 @@ the two changed tables into a fresh folder and report from what was published.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ from rollcall.operators import writes
 from rollcall.operators.ids import next_activity_id
 from rollcall.plans.cleanup import activities_since
 from rollcall.plans.subscriptions import BACKFILL_CTE, pending_of
-from rollcall.runtime import fresh_location, freeze, scalar
-from rollcall.sources.publish import publish_run, read_published, run_in_store
+from rollcall.runtime import fresh_location, freeze, scalar, stored_parts
+from rollcall.sources.publish import Series, publish_run, publish_series, read_published, run_in_store, run_until_done
 from rollcall.settings import member_group
 from rollcall.sources.tables import load_tables
 
@@ -82,16 +83,40 @@ def join_backfill(
     """
     started = time.monotonic()
     ops.backfill_limit(limit)
+    batch = _pending_batch(tables, activity_type_id, group_id, limit, prefix, tolerance)
+    return _append(tables, batch, activity_type_id, started)
+
+
+def _pending_batch(
+    tables: Tables, activity_type_id: int, group_id: int, limit: int | None, prefix: str = PETITION_PREFIX, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """The frozen and ranked batch of one backfill: contacts, first Added dates and campaigns."""
     added = ops.added_events(tables.subscription_history, group_id)
     picked = ops.backfill_batch(pending_of(tables, group_id, activity_type_id, tolerance), limit)
     dated = picked.join(ops.first_added(added), "contact_id", "inner")
-    batch = writes.freeze_batch(
+    return writes.freeze_batch(
         ops.attribute_campaign(dated, tables.contact, tables.campaign, prefix).select(
             "contact_id", "joined_at", "campaign_id"
         ),
         ["contact_id"],
     )
-    return _append(tables, batch, activity_type_id, started)
+
+
+def backfill_series(tables: Tables, folder: str, activity_type_id: int, group_id: int, limit: int) -> Series:
+    """All pending contacts, dealt to runs of ``limit`` in ascending id.
+
+    A Join made for one contact never covers another, so each run handles the contacts that
+    :func:`join_backfill` would pick from the tables of the run before it.
+    """
+    batch = _pending_batch(tables, activity_type_id, group_id, None)
+    part = stored_parts(batch.withColumn("run", writes.run_of(limit)), "run", f"{folder}/batches")
+    first_activity = next_activity_id(tables.activity, tables.activity_contact)
+
+    def rows(run: int) -> dict[str, DataFrame]:
+        made = writes.append_join_activities(part(run), activity_type_id, first_activity)
+        return {"activity": writes.activity_rows(made), "activity_contact": writes.link_activity_contacts(made)}
+
+    return Series(int(scalar(writes.run_summary(batch), 0)), limit, rows)
 
 
 def _skipped_groups(edges: DataFrame) -> DataFrame | None:
@@ -238,16 +263,22 @@ def backfill_until_done(
     limit: int | None = BACKFILL_DEFAULT_LIMIT,
     store: str | None = None,
 ) -> DataFrame:
-    """Repeat backfill runs, each on the previous published run, until one creates nothing."""
+    """Repeat backfill runs, each on the previous published run, until one creates nothing.
+
+    The pending contacts are found once and then handled run by run; the last run looks for
+    more in the published tables.  A pending contact whose source matches two campaigns fails
+    the job before its first run.
+    """
     group_id = member_group(spark, group_id)
     store = store or fresh_location(spark, "backfill-runs")
-    runs = []
-    while True:
-        result, _ = resume_backfill(spark, location, store, group_id, activity_type_id, limit)
-        runs.append((len(runs) + 1, result.count))
-        if result.count == 0:
-            break
-    return spark.createDataFrame(runs, "run_no INT, created BIGINT")
+
+    def series() -> Iterator[int]:
+        if not ops.backfill_limit(limit):
+            return iter(())
+        return publish_series(spark, location, store, lambda tables, folder: backfill_series(tables, folder, activity_type_id, group_id, limit))
+
+    counts = run_until_done(series, lambda: resume_backfill(spark, location, store, group_id, activity_type_id, limit)[0])
+    return spark.createDataFrame(list(enumerate(counts, 1)), "run_no INT, created BIGINT")
 
 
 def credit_joins(tables: Tables, activity_type_id: int, prefix: str = PETITION_PREFIX) -> RunResult:

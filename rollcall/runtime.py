@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -75,6 +76,13 @@ def stored(df: DataFrame, kind: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_parts(df: DataFrame, column: str, path: str) -> Callable[[int], DataFrame]:
+    """Write ``df`` to ``path`` with a part for each value of ``column``; the result reads one part."""
+    df.write.partitionBy(column).parquet(path)
+    schema = df.drop(column).schema
+    return lambda value: df.sparkSession.read.schema(schema).parquet(f"{path}/{column}={value}")
+
+
 def scalar(df: DataFrame, default=None):
     """The single value of a one-row, one-column aggregate (``default`` for NULL)."""
     row = df.first()

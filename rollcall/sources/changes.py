@@ -22,13 +22,17 @@ MARKER = "_CHANGES"
 
 
 def _lacking(folders: list[Folder], others: list[Folder]) -> list[Folder]:
-    """What of ``folders`` is not in ``others``: whole folders, or groups that ``others`` leave out."""
+    """What of ``folders`` is not in ``others``: whole folders, or groups or runs that ``others`` leave out."""
     theirs = {f["path"]: f for f in ({"path": f} if isinstance(f, str) else f for f in others)}
     left = []
     for folder in folders:
         folder = {"path": folder} if isinstance(folder, str) else folder
         if folder["path"] not in theirs:
             left.append(folder)
+        elif "runs" in folder:
+            (first, last), (their_first, their_last) = folder["runs"], theirs[folder["path"]]["runs"]
+            parts = [first, min(last, their_first - 1)], [max(first, their_last + 1), last]
+            left += [folder | {"runs": part} for part in parts if part[0] <= part[1]]
         elif groups := set(theirs[folder["path"]].get("without", [])) - set(folder.get("without", [])):
             left.append({"path": folder["path"], "groups": sorted(groups)})
     return left

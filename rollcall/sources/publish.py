@@ -14,6 +14,10 @@ writes in proportion to what it changed rather than to the table; the marker the
 lists every folder of the table and readers take their union.  :func:`compact`
 writes a location's tables whole again when such a chain grows long.
 
+A job that needs very many small runs publishes them as a *series* (:func:`publish_series`):
+the rows of all its runs lie in one folder per table with a part for each run, and a marker
+says up to which run to read, so that neither markers nor reads grow with the runs before.
+
 A *run store* is a folder of runs, ``run-<seq>-<id>``, and of commits.  A job starts
 from the run committed last (or from the base location when none is) and commits the
 next one: it links a note of its folder to the next number, which only one run can do.
@@ -28,9 +32,9 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
@@ -56,6 +60,28 @@ class Overtaken(RuntimeError):
     """Another run was committed to the store since this one started; run it again."""
 
 
+@dataclass(frozen=True)
+class Series:
+    """All the work of a job over fixed tables, dealt to runs of ``limit`` contacts each.
+
+    ``count`` is the number of contacts in all and ``rows`` gives the rows that a run,
+    numbered from 1, writes by table.  They are appended, but for a table in ``waiting``:
+    that names a group and the folder of its rows as they were, in parts ``run=<n>`` by the
+    run that rewrites them; rows that no run rewrites are in a part after the last run.
+    ``whole`` holds tables that the first run writes anew.
+    """
+
+    count: int
+    limit: int
+    rows: Callable[[int], dict[str, DataFrame]]
+    waiting: dict[str, tuple[int, str]] = field(default_factory=dict)
+    whole: dict[str, DataFrame] = field(default_factory=dict)
+
+    @property
+    def runs(self) -> int:
+        return -(-self.count // self.limit)
+
+
 def fs_path(spark: SparkSession, path: str):
     """``path`` and its file system, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
@@ -146,6 +172,37 @@ def _commit(spark: SparkSession, store: str, seq: int, location: str) -> None:
         raise Overtaken(f"run {seq} of {store} was committed while this run worked") from None
 
 
+def _write_marker(spark: SparkSession, out_dir: str, seq: int, parent: str, paths: dict[str, list[Folder]], changed: list[str]) -> None:
+    """Mark the run at ``out_dir`` as complete; the marker appears in one step."""
+    marker = {
+        "seq": int(seq),
+        "location": out_dir,
+        "parent": parent,
+        "tables": json.dumps(paths, sort_keys=True),
+        "changed": json.dumps(changed),
+        "published_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
+    }
+    draft, fs = fs_path(spark, f"{out_dir}/marker")
+    target, _ = fs_path(spark, f"{out_dir}/{MARKER}/marker.json")
+    stream = fs.create(draft, True)
+    stream.write(json.dumps(marker).encode())
+    stream.close()
+    fs.mkdirs(target.getParent())
+    if not fs.rename(draft, target):
+        raise OSError(f"could not write the marker of {out_dir}")
+
+
+def _write_tables(frames: dict[str, DataFrame], targets: dict[str, str]) -> None:
+    """Write each frame to its target.
+
+    The tables are independent jobs; submitting them together lets the scheduler
+    overlap them.  Any failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        for done in [pool.submit(frames[name].write.mode("errorifexists").parquet, target) for name, target in targets.items()]:
+            done.result()
+
+
 def publish_changes(
     spark: SparkSession,
     tables: Tables,
@@ -178,35 +235,14 @@ def publish_changes(
     appended, regrouped = appended or {}, regrouped or {}
     frames = tables.as_dict() | appended | {name: rows for name, (_, rows) in regrouped.items()}
     targets = {name: f"{out_dir}/{name}" for name in changed}
-
-    def write(name: str) -> None:
-        frames[name].write.mode("errorifexists").parquet(targets[name])
-
-    # The tables are independent jobs; submitting them together lets the
-    # scheduler overlap them.  Any failure propagates before the marker.
-    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
-        for done in [pool.submit(write, name) for name in targets]:
-            done.result()
+    _write_tables(frames, targets)
     for name, target in targets.items():
         if name in regrouped:
             group_id = int(regrouped[name][0])
             paths[name] = _without_group(paths[name], group_id) + [{"path": target, "only": group_id}]
         else:
             paths[name] = paths[name] + [target] if name in appended else [target]
-    marker = spark.createDataFrame(
-        [
-            (
-                int(seq),
-                out_dir,
-                parent,
-                json.dumps(paths, sort_keys=True),
-                json.dumps(list(changed)),
-                datetime.now(timezone.utc).isoformat(timespec="seconds"),
-            )
-        ],
-        MARKER_SCHEMA,
-    )
-    marker.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/{MARKER}")
+    _write_marker(spark, out_dir, seq, parent, paths, list(changed))
     if store:
         _commit(spark, store, seq, out_dir)
     return out_dir
@@ -239,6 +275,61 @@ def run_in_store(spark: SparkSession, base: str, store: str, job: Callable[[Tabl
         return replace(result, seconds=time.monotonic() - started), out
 
 
+def _series_paths(shared: dict[str, list[Folder]], series: Series, folder: str, run: int, names: list[str]) -> dict[str, list[Folder]]:
+    """Folders of each table after a run of ``series``; ``shared`` are those before the first one."""
+    paths = shared | {name: [f"{folder}/{name}"] for name in series.whole}
+    for name in names:
+        written = {"path": f"{folder}/{name}", "runs": [1, run]}
+        if name in series.waiting:
+            group_id, waiting = series.waiting[name]
+            left = {"path": waiting, "runs": [run + 1, series.runs + 1], "only": group_id}
+            paths[name] = _without_group(shared[name], group_id) + [left, written | {"only": group_id}]
+        else:
+            paths[name] = shared[name] + [written]
+    return paths
+
+
+def publish_series(spark: SparkSession, base: str, store: str, plan: Callable[[Tables, str], Series]) -> Iterator[int]:
+    """Publish and commit the runs of a series one after another; yields each run's contacts.
+
+    ``plan`` gets the tables of the run committed last to ``store`` (or ``base``) and a fresh
+    folder of the store.  It must deal out the work so that a run would find the same contacts
+    on the tables of the run before it.  That holds as long as no other run is committed
+    between; the series ends when one is, and what is left must be planned again.
+    """
+    start, out, seq = next_run(spark, store, base)
+    folder = f"{store.rstrip('/')}/series-{uuid.uuid4().hex[:12]}"
+    series = plan(load_tables(spark, start), folder)
+    shared = source_paths(spark, start)
+    if series.runs:
+        _write_tables(series.whole, {name: f"{folder}/{name}" for name in series.whole})
+    for run in range(1, series.runs + 1):
+        rows = series.rows(run)
+        _write_tables(rows, {name: f"{folder}/{name}/run={run}" for name in rows})
+        changed = [*rows, *(series.whole if run == 1 else ())]
+        _write_marker(spark, out, seq, start, _series_paths(shared, series, folder, run, list(rows)), changed)
+        try:
+            _commit(spark, store, seq, out)
+        except Overtaken as late:
+            log.info("%s; the rest of the series is planned again", late)
+            return
+        yield min(series.limit, series.count - (run - 1) * series.limit)
+        start, seq = out, seq + 1
+        out = run_folder(store, seq)
+
+
+def run_until_done(series: Callable[[], Iterator[int]], single: Callable[[], RunResult]) -> list[int]:
+    """Contacts of each run until one finds none.
+
+    ``single`` is one run over the tables published last.  It follows each series, finds what
+    others may have left to do meanwhile, and ends the job when that is nothing.
+    """
+    counts = []
+    while not counts or counts[-1]:
+        counts += [*series(), single().count]
+    return counts
+
+
 def publish_step(spark: SparkSession, location: str, whole: dict[str, DataFrame], appended: dict[str, DataFrame], out_dir: str) -> Tables:
     """Publish one step of a job over ``location`` and read all tables back.
 
@@ -265,6 +356,11 @@ def latest_published(spark: SparkSession, store: str):
     return published_marker(spark, spark.read.text(_commit_path(store, last)).first()[0])
 
 
+def run_folder(store: str, seq: int) -> str:
+    """A fresh folder for run ``seq`` of a store."""
+    return f"{store.rstrip('/')}/run-{seq:06d}-{uuid.uuid4().hex[:12]}"
+
+
 def next_run(spark: SparkSession, store: str, base: str) -> tuple[str, str, int]:
     """Where the next run of a store starts and publishes.
 
@@ -274,8 +370,7 @@ def next_run(spark: SparkSession, store: str, base: str) -> tuple[str, str, int]
     """
     latest = latest_published(spark, store)
     start, seq = (base, 1) if latest is None else (latest["location"], latest["seq"] + 1)
-    out = f"{store.rstrip('/')}/run-{seq:06d}-{uuid.uuid4().hex[:12]}"
-    return start, out, seq
+    return start, run_folder(store, seq), seq
 
 
 def compact(spark: SparkSession, location: str, out_dir: str, seq: int = 1) -> str:

@@ -69,14 +69,18 @@ def table_path(location: str, table: str) -> str:
 
 
 #: A folder of a table: its path, or with the groups whose rows now lie in other folders
-#: (``without``) or the only groups to read from it (``groups``).
+#: (``without``) or the only groups to read from it (``groups``), and with the first and last
+#: part ``run=<n>`` to read (``runs``).
 Folder = str | dict
 
 
 def _read_folder(spark: SparkSession, folder: Folder, table: str) -> DataFrame:
     if isinstance(folder, str):
         return conform(spark.read.parquet(folder), table)
-    rows = conform(spark.read.parquet(folder["path"]), table)
+    rows = spark.read.parquet(folder["path"])
+    if "runs" in folder:
+        rows = rows.where(F.col("run").between(*folder["runs"]))
+    rows = conform(rows, table)
     if "groups" in folder:
         return rows.where(F.col("group_id").isin(folder["groups"]))
     moved = folder.get("without")

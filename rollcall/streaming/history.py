@@ -49,10 +49,14 @@ def history_source(spark: SparkSession, location: str) -> list[str]:
     A file source needs a folder or a glob; bracketing the first letter of the
     last path element gives a glob that matches exactly that entry, whether it
     is a single file or a folder of files.  A published table may span several
-    folders; each becomes one source of the stream.
+    folders; each becomes one source of the stream, and so do the runs of a series.
     """
     globs = []
     for path in source_paths(spark, location)["subscription_history"]:
+        if isinstance(path, dict):
+            first, last = path["runs"]
+            globs.append(f"{path['path']}/run={{{','.join(map(str, range(first, last + 1)))}}}")
+            continue
         parent, _, name = path.rstrip("/").rpartition("/")
         globs.append(f"{parent}/[{name[0]}]{name[1:]}")
     return globs

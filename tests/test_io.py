@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from datasets import sf_dir
-from fixtures import cleanup_case, write_location
+from fixtures import backfill_case, cleanup_case, write_location
 from rollcall.operators.ids import assign_ids
+from rollcall.plans import backfill as backfill_plans
 from rollcall.plans.cleanup import cleanup, resume_cleanup
 from rollcall.sources import publish
 from rollcall.sources.tables import SchemaMismatch, conform, load_tables, table_sizes
@@ -124,6 +125,29 @@ def test_run_chain_appends_folders_and_compacts(spark):
     assert load_tables(spark, compacted).activity.count() == chained.activity.count()
 
 
+def _same_tables(found, expected):
+    for name, df in expected.as_dict().items():
+        assert sorted(map(repr, found.as_dict()[name].collect())) == sorted(map(repr, df.collect())), name
+
+
+def _searches(monkeypatch, module, name) -> list:
+    """Gets an entry whenever the plan looks through the tables for contacts to handle."""
+    found, search = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args: found.append(name) or search(*args))
+    return found
+
+
+def test_backfill_until_done_finds_pending_contacts_once(spark, tmp_path, monkeypatch):
+    base, store = write_location(backfill_case(spark), f"{tmp_path}/base"), f"{tmp_path}/store"
+    full = backfill_plans.join_backfill(load_tables(spark, base), 57, 42, None)
+    searches = _searches(monkeypatch, backfill_plans, "pending_of")
+    counts = [r.created for r in backfill_plans.backfill_until_done(spark, base, limit=2, store=store).orderBy("run_no").collect()]
+    assert sum(counts) == full.count > 4 and set(counts[:-2]) == {2} and counts[-1] == 0
+    assert len(searches) == 2  # before the first run, and in the one that finds nobody
+    assert publish.latest_published(spark, store)["seq"] == len(counts)
+    _same_tables(load_tables(spark, publish.latest_published(spark, store)["location"]), full.tables)
+
+
 def test_load_rejects_a_table_missing_a_column(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/broken"
     tables = cleanup_case(spark)
