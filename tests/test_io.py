@@ -13,6 +13,7 @@ from rollcall.operators.ids import assign_ids
 from rollcall.plans import backfill as backfill_plans
 from rollcall.plans.cleanup import cleanup, resume_cleanup
 from rollcall.sources import publish
+from rollcall.sources.changes import changes_between
 from rollcall.sources.tables import SchemaMismatch, conform, load_tables, table_sizes
 
 RUN_TS = "2024-06-01 12:00:00"
@@ -148,6 +149,47 @@ def test_backfill_until_done_finds_pending_contacts_once(spark, tmp_path, monkey
     _same_tables(load_tables(spark, publish.latest_published(spark, store)["location"]), full.tables)
 
 
+def test_cleanup_until_done_finds_candidates_once(spark, tmp_path, monkeypatch):
+    from rollcall.plans import cleanup as cleanup_plans
+    from rollcall.streaming.history import history_source, history_stream
+
+    base, store = write_location(cleanup_case(spark), f"{tmp_path}/base"), f"{tmp_path}/store"
+    full = cleanup(load_tables(spark, base), 42, None, run_ts=RUN_TS)
+    searches = _searches(monkeypatch, cleanup_plans, "subjects")
+    counts = [r.removed for r in cleanup_plans.cleanup_until_done(spark, base, limit=2, store=store).orderBy("run_no").collect()]
+    assert sum(counts) == full.count > 4 and set(counts[:-2]) == {2} and counts[-1] == 0
+    assert len(searches) == 2  # before the first run, and in the one that finds nobody
+    runs = [spark.read.text(f"{store}/commits/{n:09d}").first()[0] for n in range(1, len(counts) + 1)]
+    _same_tables(load_tables(spark, runs[-1]), full.tables)
+
+    # Each run was published with the removals up to it.
+    for n, run in enumerate(runs, 1):
+        removed = load_tables(spark, run).subscription_history.where(F.col("date") == F.lit(RUN_TS).cast("timestamp_ntz"))
+        assert removed.count() == sum(counts[:n])
+    _same_tables(load_tables(spark, runs[1]), cleanup(load_tables(spark, base), 42, 4, run_ts=RUN_TS).tables)
+    changes = changes_between(spark, runs[0], runs[1])
+    assert changes["subscription_history"].count() == 2
+    assert {r.change for r in changes["group_contact"].collect()} == {"update"}
+
+    stream = history_stream(spark, history_source(spark, runs[1])).writeStream.format("memory").queryName("series_history")
+    stream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress").start().awaitTermination()
+    assert sorted(map(repr, spark.table("series_history").collect())) == sorted(map(repr, load_tables(spark, runs[1]).subscription_history.collect()))
+
+
+def test_series_ends_when_another_run_is_committed(spark, tmp_path):
+    from rollcall.plans.cleanup import cleanup_series
+
+    base, store = write_location(cleanup_case(spark), f"{tmp_path}/base"), f"{tmp_path}/store"
+    full = cleanup(load_tables(spark, base), 42, None, run_ts=RUN_TS)
+    series = publish.publish_series(spark, base, store, lambda tables, folder: cleanup_series(tables, folder, 42, 2, "Leave", RUN_TS))
+    assert next(series) == 2
+    between, _ = resume_cleanup(spark, base, store, 42, 2, run_ts=RUN_TS)
+    assert list(series) == [] and between.count == 2
+    rest, out = resume_cleanup(spark, base, store, 42, None, run_ts=RUN_TS)
+    assert rest.count == full.count - 4
+    _same_tables(load_tables(spark, out), full.tables)
+
+
 def test_load_rejects_a_table_missing_a_column(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/broken"
     tables = cleanup_case(spark)
