@@ -11,14 +11,14 @@ from rollcall.runtime import stored
 def _tangled(edges: DataFrame) -> bool:
     """Whether a node hangs on two others, or on one that hangs itself."""
     twice = edges.groupBy("a").count().where("count > 1").select("a")
-    hung = edges.select(F.col("b").alias("a")).distinct().join(edges, "a", "left_semi")
+    hung = edges.select(F.col("b").alias("a")).distinct().join(edges.hint("merge"), "a", "left_semi")
     return bool(twice.unionByName(hung).take(1))
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """Columns ``u``, ``v``: adds ``m``, the smallest of ``u`` and its neighbours ``v``."""
     smallest = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-    return pairs.join(smallest, "u")
+    return pairs.join(smallest.hint("merge"), "u")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     matter. Each pass hangs the larger neighbours of every node, then the smaller ones,
     on the smallest (large-star and small-star). A node with very many neighbours is only
     ever a key of a pre-aggregated minimum and of a join, never a group in one task. The
-    number of passes grows with the logarithm of the longest path.
+    number of passes grows with the logarithm of the longest path. Every pass joins by
+    shuffles, since broadcasts would send the edges through the driver again and again.
     """
     a, b = edges.columns
     current = stored(

@@ -16,9 +16,9 @@ def address_links(contact: DataFrame, email: DataFrame) -> DataFrame:
     """
     people = contact.select(F.col("id").alias("contact_id")).distinct()
     owners = email.select("contact_id", mailbox("email").alias("mailbox")).where("mailbox != ''").distinct()
-    owners = owners.join(people, "contact_id", "left_semi")
+    owners = owners.join(people.hint("merge"), "contact_id", "left_semi")
     shared = owners.groupBy("mailbox").agg(F.min("contact_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return owners.join(shared, "mailbox").select("contact_id", "first").where("contact_id != first").distinct()
+    return owners.join(shared.hint("merge"), "mailbox").select("contact_id", "first").where("contact_id != first").distinct()
 
 
 def same_person_contacts(contact: DataFrame, email: DataFrame, counted: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def same_person_contacts(contact: DataFrame, email: DataFrame, counted: DataFram
 
     ``person_id`` is the person's lowest contact id, ``contacts`` its number of contacts and
     ``counted`` how many of those are in the table ``counted`` (distinct ``contact_id``).
+    All tables here grow with the contacts, so none is broadcast.
     """
     people = connected_components(address_links(contact, email)).toDF("contact_id", "person_id")
-    marked = people.join(counted.select("contact_id", F.lit(1).alias("one")), "contact_id", "left")
+    marked = people.join(counted.select("contact_id", F.lit(1).alias("one")).hint("merge"), "contact_id", "left")
     sizes = marked.groupBy("person_id").agg(F.count("*").alias("contacts"), F.count("one").alias("counted"))
-    return people.join(sizes, "person_id").select("contact_id", "person_id", "contacts", "counted")
+    return people.join(sizes.hint("merge"), "person_id").select("contact_id", "person_id", "contacts", "counted")

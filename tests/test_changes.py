@@ -104,3 +104,12 @@ def test_contacts_linked_through_a_chain_are_one_person(spark):
     found = people.same_person_contacts(contact, email, counted)
     assert rows(found) == Counter([(i, 1, 3, 2) for i in (1, 2, 3)] + [(i, 100, 200, 0) for i in range(100, 300)])
     assert people.same_person_contacts(contact, email.where("false"), counted).count() == 0
+
+
+def test_linked_contacts_are_not_broadcast(spark):
+    # Made-up addresses: two contacts share one.
+    contact = frame(spark, "contact", [{"id": 1}, {"id": 2}])
+    email = frame(spark, "email", [{"id": i, "contact_id": i, "email": "a@x.org"} for i in (1, 2)])
+    found = people.same_person_contacts(contact, email, spark.createDataFrame([(2,)], "contact_id long"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == Counter([(1, 1, 2, 1), (2, 1, 2, 1)])
